@@ -62,11 +62,15 @@ def first_row_per_entity(df: DataFrame, key: str, order: str = "src_order") -> D
 
 
 def adults(first_rows: DataFrame, min_age: float = 18, unit: str = "Years") -> DataFrame:
-    """Split ``AGE`` into ``age`` and ``age_mea``; keep rows in ``unit`` with age at least ``min_age``."""
+    """Split ``AGE`` into ``age_num`` and ``age_mea``; keep rows in ``unit`` with age at least ``min_age``.
+
+    The number is kept as ``age_num``: Spark matches column names without regard
+    to case, so a column ``age`` would replace ``AGE``. Outputs rename it.
+    """
     age, age_mea = text.split_at_last_space("AGE")
     return (
-        first_rows.withColumns({"age": age, "age_mea": age_mea})
-        .filter((F.col("age_mea") == unit) & (F.col("age") >= min_age))
+        first_rows.withColumns({"age_num": age, "age_mea": age_mea})
+        .filter((F.col("age_mea") == unit) & (F.col("age_num") >= min_age))
     )
 
 

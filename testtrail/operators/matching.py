@@ -264,21 +264,23 @@ def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0)
     """Match treated rows to controls without replacement until no eligible pair is left.
 
     ``checkpoint`` materialises a DataFrame and returns it (e.g. ``df.checkpoint()``
-    into the cluster's shared checkpoint folder); it cuts the lineage between
-    rounds so a lost executor recomputes one round, not all of them.
+    into the cluster's shared checkpoint folder). Each round writes its pairs and
+    the pairs so far; the rows still open are the inputs minus those pairs, so
+    the lineage of a round never grows and a lost executor recomputes one round.
     """
-    treated = checkpoint(scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score"))
-    controls = checkpoint(scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score"))
+    treated0 = checkpoint(scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score"))
+    controls0 = checkpoint(scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score"))
     cal = checkpoint(cal)
     matched = None
     round_no = 0
+    treated, controls = treated0, controls0
     while True:
         pairs = checkpoint(match_round(treated, controls, cal, seed + round_no))
         if pairs.isEmpty():
             break
         matched = pairs if matched is None else checkpoint(matched.unionByName(pairs))
-        treated = checkpoint(treated.join(pairs.select(F.col("treat_id").alias("PERSON_ID")), "PERSON_ID", "left_anti"))
-        controls = checkpoint(controls.join(pairs.select(F.col("control_id").alias("PERSON_ID")), "PERSON_ID", "left_anti"))
+        treated = treated0.join(matched.select(F.col("treat_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
+        controls = controls0.join(matched.select(F.col("control_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
         round_no += 1
     if matched is None:
         return scored.sparkSession.createDataFrame(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from testtrail.operators import cleaning
 from testtrail.operators import matching as M
-from testtrail.session import checkpoint_dir
+from testtrail.session import materialize
 from testtrail.sources import tables
 
 COVARIATES = ["RESULT_num"]
@@ -21,8 +21,7 @@ DEFAULT_SEED = 2020
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise into the session's shared checkpoint folder and cut the lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def vaccination_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,26 +20,34 @@ from testtrail import config
 from testtrail.functions import covariates as C
 from testtrail.operators import stats as S
 from testtrail.plans import repositivity as R
+from testtrail.session import materialize
 
 COMPARISONS = ("liberal", "conservative")
 GROUP_OF = {"liberal": "patterns1", "conservative": "patterns2"}
 
 
 def covariates_from(cohort: DataFrame) -> DataFrame:
-    """One row per cohort person with cleaned demographics, comorbidities and outcome indicators."""
-    df = C.null_tokens(cohort).withColumnsRenamed({"GENDER": "gender_raw", "ISCHEMIC": "Ischemic"})
+    """One row per cohort person with cleaned demographics, comorbidities and outcome indicators.
+
+    Takes the cohort with ``age_num``; the cleaned BMI is ``bmi_val`` beside the
+    raw ``BMI`` (Spark matches names without regard to case).
+    """
+    df = (
+        C.null_tokens(cohort).drop("AGE")
+        .withColumnsRenamed({"age_num": "age", "GENDER": "gender_raw", "ISCHEMIC": "Ischemic"})
+    )
     flags = {name: C.yes_no("Ischemic" if col == "ISCHEMIC" else col) for col, name in config.COMORBIDITIES}
     df = df.withColumns({
         "age_cat": C.age_band("age"),
         "gender": C.gender_clean("gender_raw"),
-        "bmi": C.bmi_clean("BMI", "HEIGHT", "WEIGHT"),
+        "bmi_val": C.bmi_clean("BMI", "HEIGHT", "WEIGHT"),
         **flags,
     })
     flag_cols = [F.col(n) for n in flags]
     df = df.withColumns({
         "gender_num": C.gender_code("gender"),
-        "bmi_cat": C.bmi_band2("bmi"),
-        "bmi_cat3": C.bmi_band4("bmi"),
+        "bmi_cat": C.bmi_band2("bmi_val"),
+        "bmi_cat3": C.bmi_band4("bmi_val"),
         "comorbid_num": C.any_flag(flag_cols),
         "number_comorbid_num": C.flag_count(flag_cols),
         "patterns1_num": C.outcome_indicator("patterns1"),
@@ -49,12 +57,21 @@ def covariates_from(cohort: DataFrame) -> DataFrame:
 
 
 def _covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return covariates_from(R.repositive_cohort(spark, data_dir))
+    """Covariates of the cohort, written once: every report table reads this copy."""
+    return materialize(covariates_from(R.cohort_table(spark, data_dir)))
+
+
+def _index_and_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The index table (written once) and the cohort joined from it."""
+    index = materialize(R.repositive_index_table(spark, data_dir))
+    return index, R.cohort_from(index, R._adults(spark, data_dir))
 
 
 def bmi_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, derived and banded body-mass index per cohort person."""
-    return _covariates(spark, data_dir).select("PERSON_ID", "BMI", "HEIGHT", "WEIGHT", "bmi", "bmi_cat", "bmi_cat3")
+    return _covariates(spark, data_dir).select(
+        "PERSON_ID", "BMI", "HEIGHT", "WEIGHT", F.col("bmi_val").alias("bmi"), "bmi_cat", "bmi_cat3",
+    )
 
 
 def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +85,7 @@ def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's covariate table, one row per cohort person."""
     return _covariates(spark, data_dir).select(
-        "PERSON_ID", "age", "age_cat", "gender", "gender_num", "Ischemic", "bmi",
+        "PERSON_ID", "age", "age_cat", "gender", "gender_num", "Ischemic", F.col("bmi_val").alias("bmi"),
         "number_comorbid_num", "number_comorbid_cat3",
         "patterns1", "patterns2", "patterns1_num", "patterns2_num",
     )
@@ -184,8 +201,8 @@ def prevalence_from(index: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share labelled Abnormal with a 95% Wilson interval, both labels, on index table and cohort."""
-    index = R.repositive_index_table(spark, data_dir)
-    return prevalence_from(index, R.repositive_cohort(spark, data_dir))
+    index, cohort = _index_and_cohort(spark, data_dir)
+    return prevalence_from(index, cohort)
 
 
 def comparison_table_from(cov: DataFrame) -> DataFrame:
@@ -229,9 +246,9 @@ def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every table of the report, keyed by name."""
-    cohort = R.repositive_cohort(spark, data_dir)
-    index = R.repositive_index_table(spark, data_dir)
-    cov = covariates_from(cohort)
+    index, cohort = _index_and_cohort(spark, data_dir)
+    cohort = materialize(cohort)
+    cov = materialize(covariates_from(cohort))
     return {
         "covariates": cov,
         "prevalence": prevalence_from(index, cohort),

@@ -15,6 +15,7 @@ from testtrail import config
 from testtrail.functions import recode
 from testtrail.operators import cleaning, history as H
 from testtrail.operators import entity as E
+from testtrail.plans import sql_fragments as Q
 from testtrail.sources import tables
 
 SLICE = config.ROWS_PER_SLICE
@@ -220,7 +221,7 @@ def _adults(spark: SparkSession, data_dir: str) -> DataFrame:
 def adult_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults by their first registry record, with the age text split into number and unit."""
     return _adults(spark, data_dir).select(
-        "PERS_ID", "src_order", "AGE", "age", "age_mea", "GENDER", "BMI",
+        "PERS_ID", "src_order", "AGE", F.col("age_num").alias("age"), "age_mea", "GENDER", "BMI",
     )
 
 
@@ -231,23 +232,38 @@ def adults_without_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_RISK_COLUMNS = [
-    "AGE", "age", "age_mea", "GENDER", "BMI", "HEIGHT", "WEIGHT",
+    "AGE", "age_num", "age_mea", "GENDER", "BMI", "HEIGHT", "WEIGHT",
     "DM", "CAD", "HTN", "CKD", "ISCHEMIC", "ESRD",
 ]
 
 
 def cohort_from(index: DataFrame, adults: DataFrame) -> DataFrame:
-    """Index rows joined one to one with adult risk factors; null id matches null id."""
+    """Index rows joined one to one with adult risk factors; null id matches null id.
+
+    The parsed age stays ``age_num`` here (see :func:`cohort_columns`).
+    """
     joined = index.join(adults, index["PERSON_ID"].eqNullSafe(adults["PERS_ID"]), "inner")
     return joined.select(*[index[c] for c in LONG_COLUMNS], *[adults[c] for c in COHORT_RISK_COLUMNS])
 
 
-def repositive_cohort(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
-    """Flagship: the adult cohort of ever-positive people with both labels and their risk factors."""
+def cohort_columns(cohort: DataFrame) -> DataFrame:
+    """The published cohort columns, with the parsed age named ``age``."""
+    return cohort.select(
+        *LONG_COLUMNS, *[F.col(c).alias("age") if c == "age_num" else F.col(c) for c in COHORT_RISK_COLUMNS],
+    )
+
+
+def cohort_table(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+    """The cohort with the parsed age as ``age_num``, for jobs that derive more columns."""
     index = repositive_index_table(spark, data_dir, rows_per_slice)
     return cohort_from(index, _adults(spark, data_dir))
 
 
+def repositive_cohort(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+    """Flagship: the adult cohort of ever-positive people with both labels and their risk factors."""
+    return cohort_columns(cohort_table(spark, data_dir, rows_per_slice))
+
+
 def cohort_tests(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
     """Part-file test rows of cohort people, valid or not (null id only if the cohort has one)."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
@@ -295,3 +311,163 @@ def repositive_gaps_person(spark: SparkSession, data_dir: str, rows_per_slice: i
     return _gaps_index(spark, data_dir, "PERSON_ID", rows_per_slice).select(
         "PERSON_ID", "ENCNTR_ID", *GAP_COLUMNS,
     ).withColumn("flag", F.col("flag").cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+TYPED_LAB_TESTS_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT src_order, file_name, part, PERSON_ID, ENCNTR_ID, DATE_COLLECTED, RESULT_PERFORMED_DT,
+       RESULT_VERIFY_DATE, RESULT, ASSAY, RESULT_num, ASSAY_num FROM typed
+"""
+
+PART_FILE_TESTS_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT src_order, file_name, part, PERSON_ID, ENCNTR_ID, DATE_COLLECTED, RESULT, ASSAY, RESULT_num, ASSAY_num
+FROM typed WHERE {Q.PART_FILE}
+"""
+
+RESULT_RECODE_INCLUSIVE_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT src_order, RESULT,
+  CASE WHEN RESULT IN ('2019-nCoV NOT DETECTED', 'NEG', 'Not Detected') THEN 0
+       WHEN RESULT IN ('2019-nCoV DETECTED', 'Presumptive Positive', 'Presumptive POSITIVE') THEN 1 END
+    AS RESULT_num_inclusive,
+  RESULT_num AS RESULT_num_strict
+FROM typed
+"""
+
+VALID_TESTS_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT src_order, PERSON_ID, ENCNTR_ID, DATE_COLLECTED, RESULT_num, ASSAY_num, part
+FROM typed WHERE {Q.VALID_WHERE}
+"""
+
+REJECTED_TESTS_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT src_order, PERSON_ID,
+  CASE WHEN ASSAY_num IS DISTINCT FROM 1 THEN 'assay' WHEN RESULT_num IS NULL THEN 'result' ELSE 'time' END AS reason,
+  RESULT, ASSAY, DATE_COLLECTED_raw
+FROM typed WHERE NOT coalesce({Q.VALID_WHERE}, false)
+"""
+
+DEDUP_BY_TIMESTAMP_SQL = f"""
+WITH {Q.histories()}
+SELECT src_order, PERSON_ID, ENCNTR_ID, DATE_COLLECTED, RESULT_num FROM dedup
+"""
+
+RUNNING_POSITIVE_COUNT_SQL = f"""
+WITH {Q.histories()}
+SELECT src_order, PERSON_ID, DATE_COLLECTED, RESULT_num, CAST(flag AS BIGINT) AS flag FROM flagged
+"""
+
+ANCHORED_HISTORIES_SQL = f"""
+WITH {Q.histories()}
+SELECT src_order, PERSON_ID, ENCNTR_ID, DATE_COLLECTED, RESULT_num, CAST(flag AS BIGINT) AS flag FROM anchored
+"""
+
+PERSON_RESULT_SIGNATURE_SQL = f"""
+WITH {Q.histories()}
+SELECT PERSON_ID, flag_seq, n_tests FROM labels
+"""
+
+CLASSIFY_LIBERAL_SQL = f"""
+WITH {Q.histories()}
+SELECT PERSON_ID, flag_seq, patterns FROM classes
+"""
+
+CLASSIFY_CONSERVATIVE_SQL = f"""
+WITH {Q.histories()}
+SELECT PERSON_ID, flag_seq, patterns2 FROM classes
+"""
+
+STATE_TRANSITIONS_SQL = f"""
+WITH {Q.histories()}
+SELECT src_order, PERSON_ID, DATE_COLLECTED, RESULT_num, CAST(step AS INTEGER) AS step FROM steps
+"""
+
+RUN_LENGTH_ENCODING_SQL = f"""
+WITH {Q.histories()},
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_result IS DISTINCT FROM RESULT_num THEN 1 ELSE 0 END)
+              OVER (PARTITION BY PERSON_ID ORDER BY DATE_COLLECTED, src_order ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM anchored
+)
+SELECT PERSON_ID, CAST(run_no AS INTEGER) AS run_no, CAST(min(RESULT_num) AS INTEGER) AS value,
+       CAST(count(*) AS BIGINT) AS length, min(DATE_COLLECTED) AS first_time, max(DATE_COLLECTED) AS last_time
+FROM numbered GROUP BY PERSON_ID, run_no
+"""
+
+NEGATIVE_SPELL_GAPS_SQL = f"""
+WITH {Q.histories()}
+SELECT PERSON_ID, spell_no, spell_start, spell_end, gap_days FROM spells
+"""
+
+GAP_EXTREMES_SQL = f"""
+WITH {Q.histories()}
+SELECT l.PERSON_ID, l.flag_seq, max(s.gap_days) AS diff_max, min(s.gap_days) AS diff_min
+FROM labels l LEFT JOIN spells s ON l.PERSON_ID IS NOT DISTINCT FROM s.PERSON_ID
+GROUP BY l.PERSON_ID, l.flag_seq
+"""
+
+
+def _gap_job_sql(key: str, other: str) -> str:
+    return f"""
+WITH {Q.histories(key)}
+SELECT a.{key}, a.{other}, a.src_order, a.DATE_COLLECTED, a.RESULT_num, a.ASSAY_num, CAST(a.flag AS BIGINT) AS flag,
+       c.flag_seq, c.patterns, g.diff_max, g.diff_min
+FROM anchored a
+JOIN classes c ON a.{key} IS NOT DISTINCT FROM c.{key}
+LEFT JOIN (SELECT {key}, max(gap_days) AS diff_max, min(gap_days) AS diff_min FROM spells GROUP BY {key}) g
+  ON a.{key} IS NOT DISTINCT FROM g.{key}
+WHERE a.flag = 1 AND a.RESULT_num = 1 AND c.patterns = 'Abnormal'
+"""
+
+
+REPOSITIVE_GAPS_ENCOUNTER_SQL = _gap_job_sql("ENCNTR_ID", "PERSON_ID")
+REPOSITIVE_GAPS_PERSON_SQL = _gap_job_sql("PERSON_ID", "ENCNTR_ID")
+
+_LONG = f"""
+{Q.histories(part_files=True)},
+long AS (
+  SELECT a.src_order, a.PERSON_ID, a.ENCNTR_ID, a.part, a.DATE_COLLECTED, a.RESULT_num, a.ASSAY_num,
+         CAST(a.flag AS BIGINT) AS flag, c.flag_seq, c.patterns AS patterns1, c.patterns2
+  FROM anchored a JOIN classes c ON a.PERSON_ID IS NOT DISTINCT FROM c.PERSON_ID
+  WHERE c.n_tests >= 3
+),
+idx AS (SELECT * FROM long WHERE flag = 1 AND RESULT_num = 1),
+{Q.ADULTS},
+cohort AS (
+  SELECT i.*, a.AGE, a.age_num, a.age_mea, a.GENDER, a.BMI, a.HEIGHT, a.WEIGHT,
+         a.DM, a.CAD, a.HTN, a.CKD, a.ISCHEMIC, a.ESRD
+  FROM idx i JOIN adults a ON i.PERSON_ID IS NOT DISTINCT FROM a.PERS_ID
+)"""
+
+REPOSITIVE_LONG_TABLE_SQL = f"WITH {_LONG} SELECT * FROM long"
+REPOSITIVE_INDEX_TABLE_SQL = f"WITH {_LONG} SELECT * FROM idx"
+REPOSITIVE_COHORT_SQL = f"""WITH {_LONG}
+SELECT src_order, PERSON_ID, ENCNTR_ID, part, DATE_COLLECTED, RESULT_num, ASSAY_num, flag, flag_seq,
+       patterns1, patterns2, AGE, age_num AS age, age_mea, GENDER, BMI, HEIGHT, WEIGHT,
+       DM, CAD, HTN, CKD, ISCHEMIC, ESRD
+FROM cohort"""
+
+COHORT_TESTS_SQL = f"""
+WITH {_LONG}
+SELECT src_order, PERSON_ID, DATE_COLLECTED, RESULT_num, ASSAY_num FROM typed t
+WHERE {Q.PART_FILE} AND EXISTS (SELECT 1 FROM cohort c WHERE c.PERSON_ID IS NOT DISTINCT FROM t.PERSON_ID)
+"""
+
+RISK_FACTORS_FIRST_ROW_SQL = f"""
+WITH {Q.ADULTS}
+SELECT PERS_ID, src_order, AGE, GENDER, BMI, HEIGHT, WEIGHT, DM, CAD, HTN, CKD, ISCHEMIC, ESRD FROM first_rf
+"""
+
+ADULT_RISK_FACTORS_SQL = f"""
+WITH {Q.ADULTS}
+SELECT PERS_ID, src_order, AGE, age_num AS age, age_mea, GENDER, BMI FROM adults
+"""
+
+ADULTS_WITHOUT_TESTS_SQL = f"""
+WITH {Q.ADULTS}
+SELECT PERS_ID FROM adults EXCEPT SELECT PERSON_ID FROM lab_tests
+"""

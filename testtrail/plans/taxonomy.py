@@ -17,13 +17,14 @@ from testtrail.operators import entity as E
 from testtrail.operators import history as H
 from testtrail.operators import patterns as P
 from testtrail.plans import repositivity as R
+from testtrail.session import materialize
 from testtrail.sources import tables
 
 
 def cohort_histories(spark: SparkSession, data_dir: str, rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
     """Labelled histories of cohort people, from their part-file tests only."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
-    ids = R.repositive_cohort(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id"))
+    ids = materialize(R.repositive_cohort(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id")))
     restricted = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
     return H.histories(cleaning.valid_tests(restricted), key="PERSON_ID", rows_per_slice=rows_per_slice)
 
@@ -67,7 +68,7 @@ def pattern_taxonomy(spark: SparkSession, data_dir: str, total: int | None = Non
 
 def pattern_tables(spark: SparkSession, data_dir: str, total: int | None = None) -> dict[str, DataFrame]:
     """The two published tables: ``Summary`` and ``All`` (detail counts)."""
-    pats = person_patterns(spark, data_dir)
+    pats = materialize(person_patterns(spark, data_dir))
     return {"Summary": summary_table(pats, total), "All": P.detail_counts(pats)}
 
 

@@ -70,3 +70,13 @@ def local_session(cores: int = 8, app: str = "testtrail", shuffle_partitions: in
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     return spark
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate table (a cohort, a scored risk set) feeds several
+    outputs: it is computed once, and a lost executor recomputes from the copy.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
