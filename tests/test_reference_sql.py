@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from testtrail.plans import exploration as X
+from testtrail.plans import matching as M
 from testtrail.plans import repositivity as R
+from testtrail.plans import taxonomy as T
 from tests.reference import compare
 
 CASES = [
@@ -30,6 +33,24 @@ CASES = [
     ("risk_factors_first_row", R.risk_factors_first_row, R.RISK_FACTORS_FIRST_ROW_SQL),
     ("adult_risk_factors", R.adult_risk_factors, R.ADULT_RISK_FACTORS_SQL),
     ("adults_without_tests", R.adults_without_tests, R.ADULTS_WITHOUT_TESTS_SQL),
+    ("encounter_result_signature", X.encounter_result_signature, X.ENCOUNTER_RESULT_SIGNATURE_SQL),
+    ("sequence_frequency_strict", X.sequence_frequency_strict, X.SEQUENCE_FREQUENCY_STRICT_SQL),
+    ("sequence_frequency_inclusive", X.sequence_frequency_inclusive, X.SEQUENCE_FREQUENCY_INCLUSIVE_SQL),
+    ("sequence_frequency_by_assay_strict", X.sequence_frequency_by_assay_strict, X.SEQUENCE_FREQUENCY_BY_ASSAY_STRICT_SQL),
+    ("sequence_frequency_by_assay_inclusive", X.sequence_frequency_by_assay_inclusive,
+     X.SEQUENCE_FREQUENCY_BY_ASSAY_INCLUSIVE_SQL),
+    ("vaccination_entry_dates", M.vaccination_entry_dates, M.VACCINATION_ENTRY_DATES_SQL),
+    ("treatment_arms", M.treatment_arms, M.TREATMENT_ARMS_SQL),
+    ("median_collection_date", M.median_collection_date, M.MEDIAN_COLLECTION_DATE_SQL),
+    ("dedup_by_day", M.dedup_by_day, M.DEDUP_BY_DAY_SQL),
+    ("study_origin", M.study_origin, M.STUDY_ORIGIN_SQL),
+    ("person_day_panel", M.person_day_panel, M.PERSON_DAY_PANEL_SQL),
+    ("rolling_risk_set", M.rolling_risk_set, M.ROLLING_RISK_SET_SQL),
+    ("propensity_scores", M.propensity_scores, M.PROPENSITY_SCORES_SQL),
+    ("person_patterns", T.person_patterns, T.PERSON_PATTERNS_SQL),
+    ("pattern_detail_counts", T.pattern_detail_counts, T.PATTERN_DETAIL_COUNTS_SQL),
+    ("pattern_hierarchy_counts", T.pattern_hierarchy_counts, T.PATTERN_HIERARCHY_COUNTS_SQL),
+    ("pattern_taxonomy", T.pattern_taxonomy, T.PATTERN_TAXONOMY_SQL),
 ]
 
 

@@ -189,6 +189,10 @@ def propensity_scores(rows: DataFrame, covariates: list[str], label: str = "trea
     """
     assembler = VectorAssembler(inputCols=covariates, outputCol="_x", handleInvalid="skip")
     data = assembler.transform(rows.withColumn("_y", F.col(label).cast("double")))
+    arms = data.groupBy("_y").count().collect()
+    if len(arms) < 2:
+        # No model can be fitted without both arms; every score is undefined.
+        return data.drop("_x", "_y").withColumn("score", F.lit(None).cast("double"))
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="_x", labelCol="_y",
         linkPredictionCol="score", maxIter=50, tol=1e-10, regParam=0.0,

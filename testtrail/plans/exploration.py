@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from testtrail import config
 from testtrail.functions import recode
 from testtrail.operators import patterns as P
+from testtrail.plans import sql_fragments as Q
 from testtrail.sources import tables
 
 MIN_TESTS = 3
@@ -93,3 +94,50 @@ def sequence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_SEQ = f"""
+typed AS ({Q.TYPED}),
+coded AS (
+  SELECT *, CASE WHEN RESULT IN ('2019-nCoV NOT DETECTED', 'NEG', 'Not Detected') THEN 0
+                 WHEN RESULT IN ('2019-nCoV DETECTED', 'Presumptive Positive', 'Presumptive POSITIVE') THEN 1 END AS RESULT_inc,
+    lag(RESULT_num) OVER w AS p_res, lag(ASSAY_num) OVER w AS p_as, row_number() OVER w AS rn
+  FROM typed WINDOW w AS (PARTITION BY ENCNTR_ID ORDER BY DATE_COLLECTED NULLS LAST, src_order)
+),
+coded2 AS (
+  SELECT *, lag(RESULT_inc) OVER (PARTITION BY ENCNTR_ID ORDER BY DATE_COLLECTED NULLS LAST, src_order) AS p_inc
+  FROM coded
+),
+seqs AS (
+  SELECT ENCNTR_ID,
+    string_agg(CASE WHEN rn = 1 OR RESULT_num IS NULL OR p_res IS NULL OR RESULT_num <> p_res
+                    THEN coalesce(CAST(RESULT_num AS VARCHAR), 'NA') END, '' ORDER BY DATE_COLLECTED NULLS LAST, src_order) AS PCR_seq,
+    string_agg(CASE WHEN rn = 1 OR RESULT_inc IS NULL OR p_inc IS NULL OR RESULT_inc <> p_inc
+                    THEN coalesce(CAST(RESULT_inc AS VARCHAR), 'NA') END, '' ORDER BY DATE_COLLECTED NULLS LAST, src_order) AS PCR_seq_inc,
+    string_agg(CASE WHEN rn = 1 OR ASSAY_num IS NULL OR p_as IS NULL OR ASSAY_num <> p_as
+                    THEN coalesce(CAST(ASSAY_num AS VARCHAR), 'NA') END, '' ORDER BY DATE_COLLECTED NULLS LAST, src_order) AS ASSAY_seq,
+    CAST(count(*) AS BIGINT) AS n_tests
+  FROM coded2 GROUP BY ENCNTR_ID
+)"""
+
+
+def _freq_sql(seq_col: str, by_assay: bool) -> str:
+    keys = "ASSAY_seq, " if by_assay else ""
+    part = "PARTITION BY ASSAY_seq" if by_assay else ""
+    return f"""
+WITH {_SEQ},
+counted AS (
+  SELECT {keys}{seq_col} AS PCR_seq, CAST(count(*) AS BIGINT) AS n FROM seqs WHERE n_tests >= 3 GROUP BY ALL
+),
+totals AS (SELECT *, CAST(sum(n) OVER ({part}) AS BIGINT) AS total FROM counted)
+SELECT {keys}PCR_seq, n, {Q.half_even_percent('n', 'total')} AS pct FROM totals
+"""
+
+
+ENCOUNTER_RESULT_SIGNATURE_SQL = f"WITH {_SEQ} SELECT ENCNTR_ID, PCR_seq, ASSAY_seq, n_tests FROM seqs"
+SEQUENCE_FREQUENCY_STRICT_SQL = _freq_sql("PCR_seq", False)
+SEQUENCE_FREQUENCY_INCLUSIVE_SQL = _freq_sql("PCR_seq_inc", False)
+SEQUENCE_FREQUENCY_BY_ASSAY_STRICT_SQL = _freq_sql("PCR_seq", True)
+SEQUENCE_FREQUENCY_BY_ASSAY_INCLUSIVE_SQL = _freq_sql("PCR_seq_inc", True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from testtrail.operators import cleaning
 from testtrail.operators import matching as M
+from testtrail.plans import sql_fragments as Q
 from testtrail.session import materialize
 from testtrail.sources import tables
 
@@ -144,3 +145,69 @@ def matched_cohort_mock_entry(spark: SparkSession, data_dir: str, seed: int = DE
     return matched_cohort(spark, data_dir, mock_entry_dates(spark, data_dir, seed))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+VACCINATION_ENTRY_DATES_SQL = """
+SELECT PERSON_ID, min(CASE WHEN DOSE_NUMBER = 1 THEN DOSE_DATE END) AS dose1_date FROM vaccinations GROUP BY PERSON_ID
+"""
+
+TREATMENT_ARMS_SQL = """
+SELECT l.PERSON_ID, CAST(CASE WHEN v.PERSON_ID IS NULL THEN 0 ELSE 1 END AS INTEGER) AS treat
+FROM (SELECT DISTINCT PERSON_ID FROM lab_tests) l
+LEFT JOIN (SELECT DISTINCT PERSON_ID FROM vaccinations) v ON l.PERSON_ID = v.PERSON_ID
+"""
+
+MEDIAN_COLLECTION_DATE_SQL = f"""
+WITH typed AS ({Q.TYPED})
+SELECT PERSON_ID,
+  CASE WHEN count(*) = count(DATE_COLLECTED)
+       THEN CAST(make_timestamp(CAST(floor(median(epoch_us(DATE_COLLECTED))) AS BIGINT)) AS DATE) END AS median_date
+FROM typed GROUP BY PERSON_ID
+"""
+
+_PANEL = f"""
+typed AS ({Q.TYPED}),
+daily AS (
+  SELECT src_order, PERSON_ID, DATE_COLLECTED, CAST(DATE_COLLECTED AS DATE) AS collected_day, RESULT_num
+  FROM typed WHERE {Q.VALID_WHERE} AND year(DATE_COLLECTED) >= 2020
+  QUALIFY row_number() OVER (PARTITION BY PERSON_ID, CAST(DATE_COLLECTED AS DATE)
+                             ORDER BY DATE_COLLECTED, src_order) = 1
+),
+entry AS (
+  SELECT PERSON_ID, min(CASE WHEN DOSE_NUMBER = 1 THEN DOSE_DATE END) AS d FROM vaccinations GROUP BY PERSON_ID
+),
+armed AS (
+  SELECT t.*, CAST(CASE WHEN e.PERSON_ID IS NULL THEN 0 ELSE 1 END AS INTEGER) AS treat,
+         CASE WHEN e.d > DATE '2020-01-01' THEN e.d END AS dose1_date
+  FROM daily t LEFT JOIN entry e ON t.PERSON_ID = e.PERSON_ID
+),
+origin AS (SELECT min(dose1_date) AS origin FROM armed WHERE treat = 1),
+rows AS (
+  SELECT a.*, CAST(datediff('day', o.origin, a.collected_day) + 1 AS INTEGER) AS time0,
+         CAST(CASE WHEN a.treat = 1 THEN datediff('day', o.origin, a.dose1_date) + 1
+                   ELSE datediff('day', o.origin, a.collected_day) + 2 END AS INTEGER) AS entry_time
+  FROM armed a, origin o
+),
+panel AS (SELECT * FROM rows WHERE time0 > 0 AND entry_time IS NOT NULL AND entry_time > 0),
+treated_day AS (SELECT * FROM panel WHERE treat = 1 AND time0 = entry_time - 1)"""
+
+DEDUP_BY_DAY_SQL = f"WITH {_PANEL} SELECT src_order, PERSON_ID, DATE_COLLECTED, collected_day, RESULT_num FROM daily"
+STUDY_ORIGIN_SQL = f"WITH {_PANEL} SELECT origin FROM origin"
+PERSON_DAY_PANEL_SQL = f"""WITH {_PANEL}
+SELECT src_order, PERSON_ID, collected_day, RESULT_num, treat, dose1_date, time0, entry_time FROM panel"""
+ROLLING_RISK_SET_SQL = f"""WITH {_PANEL}
+SELECT src_order, PERSON_ID, RESULT_num, treat, time0, entry_time FROM treated_day
+UNION ALL
+SELECT src_order, PERSON_ID, RESULT_num, treat, time0, entry_time FROM panel
+WHERE treat = 0 AND time0 IN (SELECT time0 FROM treated_day)"""
+PROPENSITY_SCORES_SQL = f"""WITH {_PANEL},
+risk AS (
+  SELECT src_order, PERSON_ID, RESULT_num, treat, time0 FROM treated_day
+  UNION ALL
+  SELECT src_order, PERSON_ID, RESULT_num, treat, time0 FROM panel WHERE treat = 0 AND time0 IN (SELECT time0 FROM treated_day)
+)
+SELECT src_order, PERSON_ID, treat, time0, RESULT_num,
+  ln(sum(treat) OVER (PARTITION BY RESULT_num) / sum(1 - treat) OVER (PARTITION BY RESULT_num)) AS score
+FROM risk"""

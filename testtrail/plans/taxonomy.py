@@ -17,6 +17,7 @@ from testtrail.operators import entity as E
 from testtrail.operators import history as H
 from testtrail.operators import patterns as P
 from testtrail.plans import repositivity as R
+from testtrail.plans import sql_fragments as Q
 from testtrail.session import materialize
 from testtrail.sources import tables
 
@@ -72,3 +73,57 @@ def pattern_tables(spark: SparkSession, data_dir: str, total: int | None = None)
     return {"Summary": summary_table(pats, total), "All": P.detail_counts(pats)}
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+_PATTERNS = f"""
+{R._LONG},
+runs AS (
+  SELECT PERSON_ID, run_no, min(RESULT_num) AS v, count(*) AS len FROM (
+    SELECT *, sum(CASE WHEN p IS DISTINCT FROM RESULT_num THEN 1 ELSE 0 END)
+                OVER (PARTITION BY PERSON_ID ORDER BY DATE_COLLECTED, src_order ROWS UNBOUNDED PRECEDING) AS run_no
+    FROM (
+      SELECT l.*, lag(RESULT_num) OVER (PARTITION BY PERSON_ID ORDER BY DATE_COLLECTED, src_order) AS p
+      FROM long l WHERE EXISTS (SELECT 1 FROM cohort c WHERE c.PERSON_ID IS NOT DISTINCT FROM l.PERSON_ID)
+    )
+  ) GROUP BY PERSON_ID, run_no
+),
+tokens AS (SELECT *, '{{' || v || ':' || CASE WHEN len = 1 THEN '1' ELSE '≥2' END || '}}' AS tok FROM runs),
+shape AS (
+  SELECT PERSON_ID, count(*) AS nr, arg_min(v, run_no) AS fv, arg_max(v, run_no) AS lv,
+         arg_min(tok, run_no) AS ft, arg_max(tok, run_no) AS lt, string_agg(tok, ' ' ORDER BY run_no) AS M3
+  FROM tokens GROUP BY PERSON_ID
+),
+pats AS (
+  SELECT PERSON_ID,
+    CASE WHEN fv = 1 THEN '1;' || lv ELSE 'Not Defined' END AS M1,
+    CASE WHEN fv <> 1 THEN 'Not Defined' WHEN nr = 1 THEN '1,1' WHEN nr = 2 THEN '1,0' ELSE '1,x,' || lv END AS M2,
+    M3,
+    CASE WHEN nr >= 3 AND fv = 1 THEN ft || ' x ' || lt ELSE M3 END AS M4
+  FROM shape
+),
+hier AS (
+  SELECT M1, M2, M4, CAST(count(*) AS BIGINT) AS n_M4 FROM pats GROUP BY M1, M2, M4
+),
+hier2 AS (
+  SELECT M1, M2, M4, CAST(sum(n_M4) OVER (PARTITION BY M1) AS BIGINT) AS n_M1,
+         CAST(sum(n_M4) OVER (PARTITION BY M2) AS BIGINT) AS n_M2, n_M4 FROM hier
+)"""
+
+PERSON_PATTERNS_SQL = f"WITH {_PATTERNS} SELECT PERSON_ID, M1, M2, M3, M4 FROM pats"
+PATTERN_DETAIL_COUNTS_SQL = f"""WITH {_PATTERNS}
+SELECT M1, M2, min(M4) AS M4, M3, CAST(count(*) AS BIGINT) AS n_M3 FROM pats GROUP BY M1, M2, M3"""
+PATTERN_HIERARCHY_COUNTS_SQL = f"WITH {_PATTERNS} SELECT M1, M2, M4, n_M1, n_M2, n_M4 FROM hier2"
+
+
+def _count_pct(c: str) -> str:
+    return (
+        f"format('{{:,}}', {c}) || ' (' || "
+        + Q.half_even_percent(c, "(SELECT count(*) FROM pats)", 0).replace("|| '%'", "")
+        + " || '%)'"
+    )
+
+
+PATTERN_TAXONOMY_SQL = f"""WITH {_PATTERNS}
+SELECT M1, M2, M4, {_count_pct('n_M1')} AS n_M1, {_count_pct('n_M2')} AS n_M2, {_count_pct('n_M4')} AS n_M4 FROM hier2"""
