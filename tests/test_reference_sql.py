@@ -4,6 +4,7 @@ import pytest
 
 from testtrail.plans import exploration as X
 from testtrail.plans import matching as M
+from testtrail.plans import report as P
 from testtrail.plans import repositivity as R
 from testtrail.plans import taxonomy as T
 from tests.reference import compare
@@ -51,6 +52,13 @@ CASES = [
     ("pattern_detail_counts", T.pattern_detail_counts, T.PATTERN_DETAIL_COUNTS_SQL),
     ("pattern_hierarchy_counts", T.pattern_hierarchy_counts, T.PATTERN_HIERARCHY_COUNTS_SQL),
     ("pattern_taxonomy", T.pattern_taxonomy, T.PATTERN_TAXONOMY_SQL),
+    ("concordant_cohort", P.concordant_cohort, P.CONCORDANT_COHORT_SQL),
+    ("bmi_clean", P.bmi_clean, P.BMI_CLEAN_SQL),
+    ("comorbidity_flags", P.comorbidity_flags, P.COMORBIDITY_FLAGS_SQL),
+    ("cohort_covariates", P.cohort_covariates, P.COHORT_COVARIATES_SQL),
+    ("continuous_summary", P.continuous_summary, P.CONTINUOUS_SUMMARY_SQL),
+    ("categorical_summary", P.categorical_summary, P.CATEGORICAL_SUMMARY_SQL),
+    ("cohort_prevalence", P.cohort_prevalence, P.COHORT_PREVALENCE_SQL),
 ]
 
 

@@ -274,3 +274,114 @@ def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     comp = t["comparison"].select(F.lit("comparison").alias("section"), "*")
     return prev.unionByName(comp)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+
+def _nt(c: str) -> str:
+    return f"CASE WHEN {c} NOT IN ('N/A', '', 'NA') THEN {c} END"
+
+
+def _yn(c: str) -> str:
+    return f"CAST(CASE {_nt(c)} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER)"
+
+
+_FLAGS = {"DM": "diabetes_num", "CAD": "cad_num", "HTN": "htn_num", "CKD": "ckd_num",
+          "ISCHEMIC": "ischemic_num", "ESRD": "esrd_num"}
+
+_COV = f"""
+{R._LONG},
+cov0 AS (
+  SELECT PERSON_ID, patterns1, patterns2, age_num AS age, BMI, {_nt('HEIGHT')} AS HEIGHT, {_nt('WEIGHT')} AS WEIGHT,
+    {_nt('GENDER')} AS gender_raw,
+    {", ".join(f"{_nt(c)} AS {'Ischemic' if c == 'ISCHEMIC' else c}" for c in _FLAGS)},
+    {", ".join(f"{_yn(c)} AS {n}" for c, n in _FLAGS.items())},
+    TRY_CAST(nullif(regexp_extract({_nt('HEIGHT')}, '\\d+\\.*\\d+', 0), '') AS DOUBLE) AS h,
+    TRY_CAST(nullif(regexp_extract({_nt('WEIGHT')}, '\\d+\\.*\\d+', 0), '') AS DOUBLE) AS w
+  FROM cohort
+),
+cov AS (
+  SELECT *,
+    CASE WHEN age < 50 THEN '< 50 years' WHEN age >= 50 THEN '>= 50 years' END AS age_cat,
+    CASE WHEN gender_raw IN ('Female', 'Male') THEN gender_raw END AS gender,
+    CAST(CASE gender_raw WHEN 'Female' THEN 1 WHEN 'Male' THEN 0 END AS INTEGER) AS gender_num,
+    CASE WHEN BMI IN (-10000, 0) OR BMI > 1000 THEN NULL
+         WHEN BMI IS NULL THEN CASE WHEN h <> 0 THEN w / ((h / 100) * (h / 100)) END
+         ELSE BMI END AS bmi_v,
+    CAST(CASE WHEN {' OR '.join(f'{n} = 1' for n in _FLAGS.values())} THEN 1
+              WHEN {' AND '.join(f'{n} = 0' for n in _FLAGS.values())} THEN 0 END AS INTEGER) AS comorbid_num,
+    CAST({' + '.join(_FLAGS.values())} AS INTEGER) AS number_comorbid_num,
+    CAST(CASE WHEN patterns1 IS NULL THEN NULL WHEN patterns1 = 'Abnormal' THEN 1 ELSE 0 END AS INTEGER) AS patterns1_num,
+    CAST(CASE WHEN patterns2 IS NULL THEN NULL WHEN patterns2 = 'Abnormal' THEN 1 ELSE 0 END AS INTEGER) AS patterns2_num
+  FROM cov0
+),
+cov2 AS (
+  SELECT *,
+    CASE WHEN number_comorbid_num = 0 THEN '0' WHEN number_comorbid_num = 1 THEN '1'
+         WHEN number_comorbid_num >= 2 THEN '>= 2' END AS number_comorbid_cat3,
+    CASE WHEN bmi_v < 30 THEN '< 30' WHEN bmi_v >= 30 THEN '>= 30' END AS bmi_cat,
+    CASE WHEN bmi_v < 20 THEN 'Underweight' WHEN bmi_v BETWEEN 20 AND 25 THEN 'Normal'
+         WHEN bmi_v BETWEEN 25.01 AND 29.999 THEN 'Overweight' WHEN bmi_v >= 30 THEN 'Obeise' END AS bmi_cat3
+  FROM cov
+),
+comparisons AS (
+  SELECT 'liberal' AS comparison, patterns1 AS grp, * FROM cov2 WHERE patterns1 IN ('Abnormal', 'Normal')
+  UNION ALL
+  SELECT 'conservative', patterns2, * FROM cov2
+  WHERE patterns2 IN ('Abnormal', 'Normal') AND (patterns2 = 'Abnormal' OR patterns1 = 'Normal')
+)"""
+
+CONCORDANT_COHORT_SQL = f"""WITH {R._LONG}
+SELECT PERSON_ID, patterns1, patterns2 FROM cohort
+WHERE patterns2 = 'Abnormal' OR (patterns2 = 'Normal' AND patterns1 = 'Normal')"""
+
+BMI_CLEAN_SQL = f"""WITH {_COV}
+SELECT PERSON_ID, BMI, HEIGHT, WEIGHT, bmi_v AS bmi, bmi_cat, bmi_cat3 FROM cov2"""
+
+COMORBIDITY_FLAGS_SQL = f"""WITH {_COV}
+SELECT PERSON_ID, {", ".join(_FLAGS.values())}, comorbid_num, number_comorbid_num, number_comorbid_cat3 FROM cov2"""
+
+COHORT_COVARIATES_SQL = f"""WITH {_COV}
+SELECT PERSON_ID, age, age_cat, gender, gender_num, Ischemic, bmi_v AS bmi, number_comorbid_num,
+       number_comorbid_cat3, patterns1, patterns2, patterns1_num, patterns2_num FROM cov2"""
+
+CONTINUOUS_SUMMARY_SQL = f"""WITH {_COV}
+SELECT comparison, 'age' AS variable, grp, CAST(count(age) AS BIGINT) AS n, avg(age) AS mean,
+       CASE WHEN count(age) >= 2 THEN stddev_samp(age) END AS sd
+FROM comparisons GROUP BY comparison, grp"""
+
+_CATS = ["gender", "DM", "HTN", "CAD", "CKD", "ESRD", "Ischemic", "number_comorbid_num", "number_comorbid_cat3"]
+
+CATEGORICAL_SUMMARY_SQL = f"""WITH {_COV},
+longf AS (
+  {" UNION ALL ".join(f"SELECT comparison, grp, '{v}' AS variable, CAST({v} AS VARCHAR) AS level FROM comparisons WHERE {v} IS NOT NULL" for v in _CATS)}
+),
+levels AS (SELECT DISTINCT comparison, variable, level FROM longf),
+cells AS (SELECT l.*, g.grp FROM levels l, (SELECT 'Abnormal' AS grp UNION ALL SELECT 'Normal') g),
+counts AS (SELECT comparison, variable, level, grp, count(*) AS n FROM longf GROUP BY ALL),
+full_ AS (
+  SELECT c.comparison, c.variable, c.level, c.grp, CAST(coalesce(k.n, 0) AS BIGINT) AS n
+  FROM cells c LEFT JOIN counts k USING (comparison, variable, level, grp)
+)
+SELECT comparison, variable, level, grp, n,
+  CASE WHEN sum(n) OVER (PARTITION BY comparison, variable, grp) > 0
+       THEN n * 100.0 / sum(n) OVER (PARTITION BY comparison, variable, grp) END AS pct
+FROM full_"""
+
+COHORT_PREVALENCE_SQL = f"""WITH {_COV},
+bases AS (
+  SELECT 'liberal' AS definition, 'index' AS base, patterns1 AS p FROM idx
+  UNION ALL SELECT 'liberal', 'cohort', patterns1 FROM cohort
+  UNION ALL SELECT 'conservative', 'index', patterns2 FROM idx
+  UNION ALL SELECT 'conservative', 'cohort', patterns2 FROM cohort
+    WHERE patterns2 = 'Abnormal' OR (patterns2 = 'Normal' AND patterns1 = 'Normal')
+),
+agg AS (
+  SELECT definition, base, CAST(count(p) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE p = 'Abnormal') AS BIGINT) AS n_abnormal
+  FROM bases GROUP BY definition, base
+),
+z AS (SELECT *, 1.959963984540054 AS z, n_abnormal * 1.0 / n AS ph FROM agg)
+SELECT definition, base, n, n_abnormal, ph AS prevalence,
+  greatest(0.0, (ph + z * z / (2 * n)) / (1 + z * z / n) - (z / (1 + z * z / n)) * sqrt(ph * (1 - ph) / n + z * z / (4.0 * n * n))) AS lower,
+  least(1.0, (ph + z * z / (2 * n)) / (1 + z * z / n) + (z / (1 + z * z / n)) * sqrt(ph * (1 - ph) / n + z * z / (4.0 * n * n))) AS upper
+FROM z"""
