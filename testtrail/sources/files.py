@@ -89,8 +89,12 @@ def read_part_files(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headed CSV parts, null written ``NA``, no row names."""
-    df.write.mode(mode).option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+    """Headed CSV parts, null written ``NA``, no row names; text is written as it is (no trimming)."""
+    (
+        df.write.mode(mode).option("header", True).option("nullValue", "NA").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_named_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet", mode: str = "overwrite") -> None:

@@ -67,9 +67,23 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer input splits than cores.
+
+    A table stored as a few large row groups is read by a few tasks, and every
+    projection and filter of the scan stage then runs there. With fewer splits
+    than ``defaultParallelism`` the rows are redistributed round-robin first;
+    with many input files the scan is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with a declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(_table_path(data_dir, name))
+    return spread(spark.read.schema(schema).parquet(_table_path(data_dir, name)))
 
 
 def read_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
