@@ -17,6 +17,7 @@ from testtrail import config
 from testtrail.functions import recode
 from testtrail.operators import patterns as P
 from testtrail.plans import sql_fragments as Q
+from testtrail.session import materialize
 from testtrail.sources import tables
 
 MIN_TESTS = 3
@@ -79,8 +80,12 @@ def sequence_tables(seqs: DataFrame) -> dict[str, DataFrame]:
 
 
 def sequence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four tables in one, told apart by ``coding`` and ``table_name``."""
-    seqs = _encounter_sequences(spark, data_dir)
+    """All four tables in one, told apart by ``coding`` and ``table_name``.
+
+    The per-encounter sequences (one row per encounter) are written once and
+    the four tables read that copy.
+    """
+    seqs = materialize(_encounter_sequences(spark, data_dir))
     parts = []
     for name, df in sequence_tables(seqs).items():
         coding, table_name = name.split("/")

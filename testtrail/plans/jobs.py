@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from testtrail.plans import exploration, matching, report, repositivity, taxonomy
+from testtrail.session import materialize
 from testtrail.sources import files
 
 
@@ -65,7 +66,7 @@ def run_repositive_gaps(spark: SparkSession, data_dir: str, out_dir: str, key: s
 
 def run_sequence_report(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """The four sequence tables, published as ``<coding>/PCR_All`` and ``<coding>/PCR_By_ASSAY``."""
-    tables = exploration.sequence_tables(exploration._encounter_sequences(spark, data_dir))
+    tables = exploration.sequence_tables(materialize(exploration._encounter_sequences(spark, data_dir)))
     files.write_named_tables(tables, out_dir, fmt)
     return {n: os.path.join(out_dir, n) for n in tables}
 
