@@ -27,6 +27,8 @@ CASES = [
     ("gap_extremes", R.gap_extremes, R.GAP_EXTREMES_SQL),
     ("repositive_gaps_encounter", R.repositive_gaps_encounter, R.REPOSITIVE_GAPS_ENCOUNTER_SQL),
     ("repositive_gaps_person", R.repositive_gaps_person, R.REPOSITIVE_GAPS_PERSON_SQL),
+    ("repositive_gaps_long_encounter", R.repositive_gaps_long_encounter, R.REPOSITIVE_GAPS_LONG_ENCOUNTER_SQL),
+    ("repositive_gaps_long_person", R.repositive_gaps_long_person, R.REPOSITIVE_GAPS_LONG_PERSON_SQL),
     ("repositive_long_table", R.repositive_long_table, R.REPOSITIVE_LONG_TABLE_SQL),
     ("repositive_index_table", R.repositive_index_table, R.REPOSITIVE_INDEX_TABLE_SQL),
     ("repositive_cohort", R.repositive_cohort, R.REPOSITIVE_COHORT_SQL),

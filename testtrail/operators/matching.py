@@ -134,8 +134,9 @@ def panel_rows(
     """Daily tests with arm, entry date, study period and entry period, before the final filter.
 
     ``daily`` has one row per person and UTC day (``collected_day``). The study
-    origin is the earliest entry date among treated test rows: one aggregated
-    row, attached by a broadcast.
+    origin is the earliest entry date among treated test rows: one date,
+    computed first and carried as a constant. ``daily`` is read twice, so
+    callers pass a materialised table.
     """
     marks = entry.select(F.col("PERSON_ID").alias("_id"), F.col("dose1_date").alias("_d"))
     j = daily.join(marks, daily["PERSON_ID"] == marks["_id"], "left")
@@ -145,14 +146,13 @@ def panel_rows(
         treat.alias("treat"),
         F.when(treat == 1, F.when(F.col("_d") > F.lit(entry_after).cast("date"), F.col("_d"))).alias("dose1_date"),
     )
-    origin = rows.filter(F.col("treat") == 1).agg(F.min("dose1_date").alias("_origin"))
-    # The origin is a single aggregated row.
-    with_origin = rows.crossJoin(F.broadcast(origin))
-    time0 = (F.datediff("collected_day", "_origin") + 1).cast("int")
+    first = rows.filter(F.col("treat") == 1).agg(F.min("dose1_date")).first()
+    origin = F.lit(first[0] if first else None).cast("date")
+    time0 = (F.datediff("collected_day", origin) + 1).cast("int")
     entry_time = F.when(
-        F.col("treat") == 1, (F.datediff("dose1_date", "_origin") + 1).cast("int"),
+        F.col("treat") == 1, (F.datediff("dose1_date", origin) + 1).cast("int"),
     ).otherwise(time0 + 1)
-    return with_origin.withColumns({"time0": time0, "entry_time": entry_time}).drop("_origin")
+    return rows.withColumns({"time0": time0, "entry_time": entry_time})
 
 
 def study_origin(rows_before_filter: DataFrame) -> DataFrame:
@@ -209,10 +209,11 @@ def caliper(scored: DataFrame, width: float = 0.2) -> DataFrame:
     ).select((F.lit(width) * F.sqrt((F.col("_vt") + F.col("_vc")) / 2)).alias("caliper"))
 
 
-def _nearest_control_bucket(treated: DataFrame, controls: DataFrame, cal: DataFrame) -> DataFrame:
+def _nearest_control_bucket(treated: DataFrame, controls: DataFrame, cal: float | None) -> DataFrame:
     """For each treated (time0, score) bucket, the nearest control score of the same period within the caliper.
 
     A sort of the buckets of each period; ties go to the lower control score.
+    A null caliper admits no pair.
     """
     tb = treated.groupBy("time0", "score").agg(F.lit(1).alias("_t"))
     cb = controls.groupBy("time0", "score").agg(F.lit(0).alias("_t"))
@@ -223,7 +224,7 @@ def _nearest_control_bucket(treated: DataFrame, controls: DataFrame, cal: DataFr
         "_below": F.last("_cs", ignorenulls=True).over(up),
         "_above": F.first("_cs", ignorenulls=True).over(down),
     }).filter(F.col("_t") == 1)
-    near = near.crossJoin(F.broadcast(cal))  # one row: the caliper
+    near = near.withColumn("caliper", F.lit(cal).cast("double"))
     d_below = F.col("score") - F.col("_below")
     d_above = F.col("_above") - F.col("score")
     ok_below = F.col("_below").isNotNull() & (d_below <= F.col("caliper"))
@@ -235,7 +236,7 @@ def _nearest_control_bucket(treated: DataFrame, controls: DataFrame, cal: DataFr
     return near.select("time0", F.col("score").alias("score_t"), chosen.alias("score_c")).filter(F.col("score_c").isNotNull())
 
 
-def match_round(treated: DataFrame, controls: DataFrame, cal: DataFrame, seed: int = 0) -> DataFrame:
+def match_round(treated: DataFrame, controls: DataFrame, cal: float | None, seed: int = 0) -> DataFrame:
     """One round of pairing; returns pairs ``time0, treat_id, control_id, score_t, score_c, difference``.
 
     Within a period, the treated rows linked to a control bucket are ranked by
@@ -264,33 +265,48 @@ def match_round(treated: DataFrame, controls: DataFrame, cal: DataFrame, seed: i
     )
 
 
+def caliper_value(cal: DataFrame) -> float | None:
+    """The caliper as a number, from the one-row table :func:`caliper` returns."""
+    row = cal.first()
+    return None if row is None else row[0]
+
+
 def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0) -> DataFrame:
     """Match treated rows to controls without replacement until no eligible pair is left.
 
-    ``checkpoint`` materialises a DataFrame and returns it (e.g. ``df.checkpoint()``
-    into the cluster's shared checkpoint folder). Each round writes its pairs and
-    the pairs so far; the rows still open are the inputs minus those pairs, so
-    the lineage of a round never grows and a lost executor recomputes one round.
+    ``scored`` should already be materialised (it is read once per round).
+    ``cal`` is the one-row caliper table. ``checkpoint`` materialises a
+    DataFrame and returns it (e.g. ``df.checkpoint()`` into the cluster's
+    shared checkpoint folder). Each round's pairs are written once; the rows
+    still open are the inputs minus the pairs so far, a union of written
+    tables, so the lineage of a round never grows and a lost executor
+    recomputes one round.
     """
-    treated0 = checkpoint(scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score"))
-    controls0 = checkpoint(scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score"))
-    cal = checkpoint(cal)
-    matched = None
-    round_no = 0
+    width = caliper_value(cal)
+    treated0 = scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score")
+    controls0 = scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score")
+    rounds: list[DataFrame] = []
     treated, controls = treated0, controls0
     while True:
-        pairs = checkpoint(match_round(treated, controls, cal, seed + round_no))
+        pairs = checkpoint(match_round(treated, controls, width, seed + len(rounds)))
         if pairs.isEmpty():
             break
-        matched = pairs if matched is None else checkpoint(matched.unionByName(pairs))
+        rounds.append(pairs)
+        matched = _union_all(rounds)
         treated = treated0.join(matched.select(F.col("treat_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
         controls = controls0.join(matched.select(F.col("control_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
-        round_no += 1
-    if matched is None:
+    if not rounds:
         return scored.sparkSession.createDataFrame(
             [], "time0 int, treat_id bigint, control_id bigint, score_t double, score_c double, difference double",
         )
-    return matched
+    return _union_all(rounds)
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def balance(scored: DataFrame, pairs: DataFrame, covariates: list[str]) -> DataFrame:

@@ -62,7 +62,9 @@ def mock_entry_dates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def _daily_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = tables.type_lab_tests(tables.read_lab_tests(spark, data_dir))
-    return cleaning.dedup_by_day(cleaning.valid_tests(typed)).select(
+    # Only the columns the panel uses ride through the per-day aggregate.
+    valid = cleaning.valid_tests(typed).select("src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num")
+    return cleaning.dedup_by_day(valid).select(
         "src_order", "PERSON_ID", "DATE_COLLECTED", "collected_day", "RESULT_num",
     )
 
@@ -75,7 +77,9 @@ def dedup_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def _panel_rows(spark: SparkSession, data_dir: str, entry: DataFrame | None = None) -> DataFrame:
     if entry is None:
         entry = vaccination_entry_dates(spark, data_dir)
-    return M.panel_rows(_daily_tests(spark, data_dir), entry)
+    # The daily table feeds the study origin and every part of the risk set; it is
+    # computed from the raw tests once and written to the shared checkpoint folder.
+    return M.panel_rows(_checkpoint(_daily_tests(spark, data_dir)), entry)
 
 
 def study_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,10 @@ def rolling_risk_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, entry: DataFrame | None = None) -> DataFrame:
     panel = M.keep_panel_rows(_panel_rows(spark, data_dir, entry))
-    return M.propensity_scores(M.risk_set(panel), COVARIATES)
+    # The model fit passes over the risk set once per iteration: it is written once
+    # to the shared checkpoint folder instead of being recomputed from the raw tests.
+    risk = _checkpoint(M.risk_set(panel))
+    return M.propensity_scores(risk, COVARIATES)
 
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

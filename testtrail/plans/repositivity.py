@@ -313,6 +313,20 @@ def repositive_gaps_person(spark: SparkSession, data_dir: str, rows_per_slice: i
     ).withColumn("flag", F.col("flag").cast("long"))
 
 
+def repositive_gaps_long_encounter(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+    """Abnormal encounters: every anchored test with signature, label and spell-gap extremes."""
+    return gaps_long_table(spark, data_dir, "ENCNTR_ID", rows_per_slice).select(
+        "ENCNTR_ID", "PERSON_ID", *GAP_COLUMNS,
+    ).withColumn("flag", F.col("flag").cast("long"))
+
+
+def repositive_gaps_long_person(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+    """Abnormal people: every anchored test with signature, label and spell-gap extremes."""
+    return gaps_long_table(spark, data_dir, "PERSON_ID", rows_per_slice).select(
+        "PERSON_ID", "ENCNTR_ID", *GAP_COLUMNS,
+    ).withColumn("flag", F.col("flag").cast("long"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
 
 TYPED_LAB_TESTS_SQL = f"""
@@ -411,7 +425,9 @@ GROUP BY l.PERSON_ID, l.flag_seq
 """
 
 
-def _gap_job_sql(key: str, other: str) -> str:
+def _gap_job_sql(key: str, other: str, index: bool = True) -> str:
+    """Abnormal entities' anchored rows with gap extremes: the first positive only, or all (the long table)."""
+    first = "a.flag = 1 AND a.RESULT_num = 1 AND " if index else ""
     return f"""
 WITH {Q.histories(key)}
 SELECT a.{key}, a.{other}, a.src_order, a.DATE_COLLECTED, a.RESULT_num, a.ASSAY_num, CAST(a.flag AS BIGINT) AS flag,
@@ -420,12 +436,14 @@ FROM anchored a
 JOIN classes c ON a.{key} IS NOT DISTINCT FROM c.{key}
 LEFT JOIN (SELECT {key}, max(gap_days) AS diff_max, min(gap_days) AS diff_min FROM spells GROUP BY {key}) g
   ON a.{key} IS NOT DISTINCT FROM g.{key}
-WHERE a.flag = 1 AND a.RESULT_num = 1 AND c.patterns = 'Abnormal'
+WHERE {first}c.patterns = 'Abnormal'
 """
 
 
 REPOSITIVE_GAPS_ENCOUNTER_SQL = _gap_job_sql("ENCNTR_ID", "PERSON_ID")
 REPOSITIVE_GAPS_PERSON_SQL = _gap_job_sql("PERSON_ID", "ENCNTR_ID")
+REPOSITIVE_GAPS_LONG_ENCOUNTER_SQL = _gap_job_sql("ENCNTR_ID", "PERSON_ID", index=False)
+REPOSITIVE_GAPS_LONG_PERSON_SQL = _gap_job_sql("PERSON_ID", "ENCNTR_ID", index=False)
 
 _LONG = f"""
 {Q.histories(part_files=True)},

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,10 +74,21 @@ def local_session(cores: int = 8, app: str = "testtrail", shuffle_partitions: in
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
     Used where one intermediate table (a cohort, a scored risk set) feeds several
-    outputs: it is computed once, and a lost executor recomputes from the copy.
+    outputs or an iterative fit: it is computed once, and a lost executor
+    recomputes from the copy. The copy is a Parquet table under
+    ``spark.checkpoint.dir``, read back with the same schema; the plan runs
+    once (a ``DataFrame.checkpoint`` would run it a second time to write it).
+    Columns are stored under positional names, so names that differ only in
+    case (``AGE``, ``age``) survive the file format.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    names = df.columns
+    stored = [f"_c{i}" for i in range(len(names))]
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    renamed = df.toDF(*stored)
+    renamed.write.parquet(path)
+    return spark.read.schema(renamed.schema).parquet(path).toDF(*names)
