@@ -79,8 +79,10 @@ def materialize(df):
     Used where one intermediate table (a cohort, a scored risk set) feeds several
     outputs or an iterative fit: it is computed once, and a lost executor
     recomputes from the copy. The copy is a Parquet table under
-    ``spark.checkpoint.dir``, read back with the same schema; the plan runs
-    once (a ``DataFrame.checkpoint`` would run it a second time to write it).
+    ``spark.checkpoint.dir``, read back with the same schema: compressed and
+    columnar, so later reads prune columns, and written by the job that
+    computes it (``DataFrame.checkpoint`` runs the plan's last stage again to
+    write serialized rows).
     Columns are stored under positional names, so names that differ only in
     case (``AGE``, ``age``) survive the file format.
     """
