@@ -27,7 +27,7 @@ from testtrail import config
 from testtrail.operators import cleaning
 from testtrail.operators import history as H
 from testtrail.plans import repositivity as R
-from testtrail.session import checkpoint_dir, path_exists
+from testtrail.session import materialize, path_exists
 from testtrail.sources import tables
 
 BUCKET = "_bucket"
@@ -66,8 +66,8 @@ def merge_people(
 ) -> None:
     """Recompute the rows of ``touched_ids`` from ``all_typed`` and rewrite their buckets.
 
-    The new content of the touched buckets is checkpointed before the overwrite,
-    so the write never reads the files it replaces.
+    The new content of the touched buckets is written to the shared checkpoint
+    folder before the overwrite, so the write never reads the files it replaces.
     """
     ids = touched_ids.select("PERSON_ID").distinct()
     their_tests = all_typed.join(ids, all_typed["PERSON_ID"].eqNullSafe(ids["PERSON_ID"]), "left_semi")
@@ -78,8 +78,7 @@ def merge_people(
         current.join(buckets, BUCKET, "left_semi")
         .join(ids, current["PERSON_ID"].eqNullSafe(ids["PERSON_ID"]), "left_anti")
     )
-    checkpoint_dir(spark)
-    new_content = kept.unionByName(fresh.select(*INDEX_SCHEMA.fieldNames())).checkpoint(eager=True)
+    new_content = materialize(kept.unionByName(fresh.select(*INDEX_SCHEMA.fieldNames())))
     (
         new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(table_dir)
