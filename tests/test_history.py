@@ -107,8 +107,13 @@ def test_gap_from_first_negative(spark):
 
 def test_split_and_plain_layouts_agree_on_one_large_entity(spark):
     seq = [1, 0, 0, 1, 1, 0, 1, 0, 0, 0, 1, 1, 1, 0, 1] * 4
-    for rps in (None, 3, 7):
-        hist = H.histories(valid_rows(spark, {1: seq, 2: [0, 1, 0]}, step_hours=5), rows_per_slice=rps)
+    valid = valid_rows(spark, {1: seq, 2: [0, 1, 0]}, step_hours=5)
+    # A superset of the keys, as the raw table is: person 2 looks large there but is not.
+    sizes = valid.select("PERSON_ID").unionByName(
+        spark.createDataFrame([(2,)] * 10 + [(None,)] * 2, "PERSON_ID long"),
+    )
+    for rps, counted in ((None, None), (3, None), (7, None), (7, sizes), (3, sizes), (1000, sizes)):
+        hist = H.histories(valid, rows_per_slice=rps, sizes=counted)
         rows = hist.filter("_anch").select("src_order", "flag", "run_no", "_pos").orderBy("src_order").collect()
         if rps is None:
             ref = rows

@@ -80,6 +80,7 @@ def assign_slices(
     time: str,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
     max_split: int = config.MAX_SPLIT_ENTITIES,
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, Layout]:
     """Add ``_slice``: 0 for ordinary entities, a time-slice number for large ones.
 
@@ -88,12 +89,35 @@ def assign_slices(
     the driver and broadcast whatever the input size. When it is empty the
     layout is per entity and no stitching is planned; ``rows_per_slice=None``
     skips the check.
+
+    ``sizes`` (with ``(_kn, _kv)``) is an optional cheaper table to count on,
+    such as the key column of the raw table ``df`` is derived from: its count
+    per entity must be at least the entity's count in ``df``. Only entities over
+    the threshold there are then counted and bounded in ``df``, so when no
+    entity is large the check reads one column and parses nothing.
     """
     if rows_per_slice is None:
         return df.withColumns({SLICE: F.lit(0).cast("long"), SPLIT: F.lit(False)}), Layout(split=False)
     t = F.unix_micros(F.col(time).cast("timestamp"))
+    candidates = df
+    if sizes is not None:
+        heavy = (
+            sizes.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > rows_per_slice)
+            .orderBy(F.col("_n").desc())
+            .limit(max_split)
+            .collect()
+        )
+        if not heavy:
+            return df.withColumns({SLICE: F.lit(0).cast("long"), SPLIT: F.lit(False)}), Layout(split=False)
+        key_schema = T.StructType([
+            T.StructField(KN, T.BooleanType(), False),
+            T.StructField(KV, df.schema[KV].dataType, False),
+        ])
+        keys = df.sparkSession.createDataFrame([(r[KN], r[KV]) for r in heavy], key_schema)
+        candidates = df.join(F.broadcast(keys), on=ENTITY, how="left_semi")
     big_rows = (
-        df.groupBy(*ENTITY)
+        candidates.groupBy(*ENTITY)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
         .filter(F.col("_n") > rows_per_slice)
         .orderBy(F.col("_n").desc())

@@ -53,9 +53,15 @@ def prepare(
     time: str = TIME,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
     max_split: int = config.MAX_SPLIT_ENTITIES,
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, E.Layout]:
-    """Attach the entity key pair and time slices to a table of tests."""
-    return E.assign_slices(E.with_entity(df, key), time, rows_per_slice, max_split)
+    """Attach the entity key pair and time slices to a table of tests.
+
+    ``sizes`` optionally holds ``key`` for a superset of the rows (e.g. the raw
+    table); large entities are then found by counting there.
+    """
+    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
+    return E.assign_slices(E.with_entity(df, key), time, rows_per_slice, max_split, sizes=counted)
 
 
 def dedup_first_per_time(
@@ -146,13 +152,15 @@ def histories(
     k: int = config.CONSERVATIVE_RUN,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
     max_split: int = config.MAX_SPLIT_ENTITIES,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Valid tests to labelled, de-duplicated history rows (anchored or not).
 
     Rows keep their input columns and gain the annotations of :func:`annotate`
     and the labels of :func:`label`. Filter on ``_anch`` for the anchored history.
+    ``sizes`` is passed to :func:`prepare`.
     """
-    sliced, layout = prepare(valid, key, rows_per_slice=rows_per_slice, max_split=max_split)
+    sliced, layout = prepare(valid, key, rows_per_slice=rows_per_slice, max_split=max_split, sizes=sizes)
     return label(annotate(dedup_first_per_time(sliced, layout), layout, k=k), layout)
 
 

@@ -81,14 +81,18 @@ def split_half(ids: DataFrame, key: str, seed: int, fraction: float = 0.5, hash_
     return ranked.select(key, (F.col("_rank") <= k).cast("int").alias("treat"))
 
 
-def median_collection_day(typed: DataFrame, key: str = "PERSON_ID", rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
+def median_collection_day(
+    typed: DataFrame, key: str = "PERSON_ID", rows_per_slice: int | None = config.ROWS_PER_SLICE,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """UTC day of each entity's exact median collection time; null if any of its times is null.
 
     Whole-row repeats count once. Positions come from the ordered entity scan, so
     a very large entity is handled in time slices; only the one or two middle
     rows are averaged.
     """
-    sliced, layout = E.assign_slices(E.with_entity(typed, key), "DATE_COLLECTED", rows_per_slice)
+    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
+    sliced, layout = E.assign_slices(E.with_entity(typed, key), "DATE_COLLECTED", rows_per_slice, sizes=counted)
     order = H.history_order()
     w = E.entity_window(layout, order)
     distinct = sliced.withColumn(

@@ -41,15 +41,18 @@ def entity_sequences(
     time: str = "DATE_COLLECTED",
     tie: str = "src_order",
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Collapsed code sequences per entity over all its records.
 
     ``codes`` maps an output name (e.g. ``PCR_seq``) to an integer code column.
     Rows are ordered by ``time`` (nulls last), then ``tie``; repeats of a source
     line (equal ``tie``) count once. Returns ``key``, one string per code and
-    ``n_tests``.
+    ``n_tests``. ``sizes`` optionally holds ``key`` for a superset of the rows,
+    where large entities are counted (see :func:`entity.assign_slices`).
     """
-    sliced, layout = E.assign_slices(E.with_entity(typed, key), time, rows_per_slice)
+    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
+    sliced, layout = E.assign_slices(E.with_entity(typed, key), time, rows_per_slice, sizes=counted)
     order = H.history_order(time, tie)
     w = E.entity_window(layout, order)
     distinct = (

@@ -32,7 +32,7 @@ def _encounter_sequences(spark: SparkSession, data_dir: str, rows_per_slice: int
     return P.entity_sequences(
         typed, "ENCNTR_ID",
         {"PCR_seq": "RESULT_num", "PCR_seq_inclusive": "RESULT_num_inclusive", "ASSAY_seq": "ASSAY_num"},
-        rows_per_slice=rows_per_slice,
+        rows_per_slice=rows_per_slice, sizes=tables.lab_test_keys(spark, data_dir, "ENCNTR_ID"),
     )
 
 

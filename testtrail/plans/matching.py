@@ -44,7 +44,7 @@ def cohort_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 def median_collection_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of each person's median collection time over all raw records; null if any time is missing."""
     typed = tables.type_lab_tests(tables.read_lab_tests(spark, data_dir))
-    return M.median_collection_day(typed)
+    return M.median_collection_day(typed, sizes=tables.lab_test_keys(spark, data_dir))
 
 
 def approx_median_collection_date(spark: SparkSession, data_dir: str) -> DataFrame:

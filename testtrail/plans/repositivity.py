@@ -78,12 +78,18 @@ def person_histories(
     rows_per_slice: int | None = SLICE,
 ) -> DataFrame:
     """Labelled, de-duplicated valid history rows per ``key`` (internal columns kept)."""
-    return H.histories(_valid(spark, data_dir, part_files), key=key, rows_per_slice=rows_per_slice)
+    return H.histories(
+        _valid(spark, data_dir, part_files), key=key, rows_per_slice=rows_per_slice,
+        sizes=tables.lab_test_keys(spark, data_dir, key),
+    )
 
 
 def dedup_by_timestamp(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
     """First valid test, by ``src_order``, per person and collection time."""
-    sliced, layout = H.prepare(_valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice)
+    sliced, layout = H.prepare(
+        _valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice,
+        sizes=tables.lab_test_keys(spark, data_dir),
+    )
     return H.dedup_first_per_time(sliced, layout).select(
         "src_order", "PERSON_ID", "ENCNTR_ID", "DATE_COLLECTED", "RESULT_num",
     )
@@ -91,7 +97,10 @@ def dedup_by_timestamp(spark: SparkSession, data_dir: str, rows_per_slice: int |
 
 def running_positive_count(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
     """Positives so far at each de-duplicated valid test, this one included."""
-    sliced, layout = H.prepare(_valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice)
+    sliced, layout = H.prepare(
+        _valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice,
+        sizes=tables.lab_test_keys(spark, data_dir),
+    )
     deduped = H.dedup_first_per_time(sliced, layout)
     counted = E.scan(
         deduped, layout, H.history_order(),

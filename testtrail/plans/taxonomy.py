@@ -27,7 +27,10 @@ def cohort_histories(spark: SparkSession, data_dir: str, rows_per_slice: int | N
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
     ids = materialize(R.repositive_cohort(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id")))
     restricted = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
-    return H.histories(cleaning.valid_tests(restricted), key="PERSON_ID", rows_per_slice=rows_per_slice)
+    return H.histories(
+        cleaning.valid_tests(restricted), key="PERSON_ID", rows_per_slice=rows_per_slice,
+        sizes=tables.lab_test_keys(spark, data_dir),
+    )
 
 
 def patterns_from_histories(hist: DataFrame, min_tests: int = config.MIN_ANCHORED_TESTS) -> DataFrame:
