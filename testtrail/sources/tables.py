@@ -134,13 +134,16 @@ def type_lab_tests(raw: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     )
 
 
-def distinct_source_lines(df: DataFrame, key: str = "src_order") -> DataFrame:
+def distinct_source_lines(df: DataFrame) -> DataFrame:
     """One row per source line: whole-row repeats share ``src_order`` and collapse to one.
 
-    A hash aggregate on ``src_order``; copies are equal in every column, so the
-    row kept does not matter.
+    Copies of a source line are equal in every column, and every column here is
+    derived from the line alone, so a distinct over all columns keeps exactly
+    one row per ``src_order``. It plans as a hash aggregate (copies dropped
+    map-side, no sort), where keeping one row per ``src_order`` with the other
+    columns as values would fall back to a sort-based aggregate.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def typed_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
