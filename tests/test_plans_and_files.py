@@ -52,3 +52,15 @@ def test_csv_round_trip_and_part_files(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     files.write_named_tables({"Summary": df, "All": df}, os.path.join(scratch, "named"))
     assert spark.read.parquet(os.path.join(scratch, "named", "All")).count() == 2
+
+
+def test_materialize_round_trip_keeps_names_types_and_rows(spark):
+    from testtrail.session import materialize
+
+    rows = [("45 Years", 45.0, dt.datetime(2020, 3, 1, 8, 0), None), (None, None, None, 2), ("1 Days", 0.0, None, 3)]
+    df = spark.createDataFrame(rows, "AGE string, age double, t timestamp, n int")
+    copy = materialize(df)
+    assert copy.columns == df.columns
+    assert copy.schema.simpleString() == df.schema.simpleString()
+    assert sorted(map(repr, copy.collect())) == sorted(map(repr, df.collect()))
+    assert "Scan parquet" in _plan(copy) or "FileScan" in _plan(copy)
