@@ -75,8 +75,14 @@ def spread(df: DataFrame) -> DataFrame:
     than ``defaultParallelism`` the rows are redistributed round-robin first;
     with many input files the scan is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a JVM-side context (Spark Connect) cannot count input
+        # splits; the scan is left as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
