@@ -37,12 +37,13 @@ def pack(
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         names = ["id", "start", "length", "ids", "doc_tokens"]
         for part in parts:
             rows, held = [], 0
-            for key, text in zip(part.column(0).to_pylist(), part.column(1)):
-                ids, start = encode(text.as_py(), (end_id,)), 0
+            texts = (x.as_py() for x in part.column(1))
+            for key, ids in zip(part.column(0).to_pylist(), encode_all(texts, (end_id,))):
+                start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append((key, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
                     start += length

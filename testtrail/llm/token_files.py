@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     """Tokenize whole texts and write their ids to ``path`` in ascending order of ``id_col``."""
 
     def written(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part_no, before = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode_all, part_no, before = encoder(tokenizer).encode_all, TaskContext.get().partitionId(), 0
         keys, ids, held = [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -121,10 +121,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
 
         known = []
         for part in parts:
-            for key, text in zip(part.column(0).to_pylist(), part.column(1)):
+            texts = (x.as_py() for x in part.column(1))
+            for key, found in zip(part.column(0).to_pylist(), encode_all(texts, (end_id,))):
                 keys.append(key or 0)
                 known.append(key is not None)
-                ids.append(encode(text.as_py(), (end_id,)))
+                ids.append(found)
                 held += len(ids[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield segment()

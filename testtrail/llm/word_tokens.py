@@ -10,13 +10,14 @@ tokens. What is kept is bounded: when the newer half is full, the older half is
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 
 #: Pieces kept in each of two halves, and the longest piece that is kept.
-STORED_PIECES, STORED_LENGTH = 250_000, 40
+STORED_PIECES, STORED_LENGTH = 400_000, 40
+TOGETHER = 1 << 20
 WORD_END = "</w>"
 
 
@@ -35,28 +36,41 @@ class PieceEncoder:
 
     def encode(self, text: str | None, end: Sequence[int] = ()) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; ``end`` is appended. A null text counts as empty."""
-        pieces = text.replace("\n", " ").split(" ") if isinstance(text, str) else []
+        return next(self.encode_all([text], end))
+
+    def encode_all(self, texts: Iterable[str | None], end: Sequence[int] = ()) -> Iterator[bytes]:
+        """The ids of each text in turn; new pieces of about ``TOGETHER`` characters of text are learned at once."""
+        tail, some, size = np.asarray(end, dtype="<u4").tobytes(), [], 0
+        for text in texts:
+            some.append(text.replace("\n", " ").split(" ") if isinstance(text, str) else [])
+            size += len(text or "")
+            if size > TOGETHER:
+                yield from self._encode(some, tail)
+                some, size = [], 0
+        yield from self._encode(some, tail)
+
+    def _encode(self, texts: list[list[str]], tail: bytes) -> Iterator[bytes]:
         if len(self.known) > STORED_PIECES:
             self.known, self.older = {"": b""}, self.known
-        new = set(pieces).difference(self.known)
+        new = set().union(*texts).difference(self.known)
         if new:
             self._learn(new)
-        out = b"".join(map(self.known.__getitem__, pieces)) + np.asarray(end, dtype="<u4").tobytes()
+        for pieces in texts:
+            yield b"".join(map(self.known.__getitem__, pieces)) + tail
         for piece in new:
             if len(piece) > STORED_LENGTH:
                 del self.known[piece]
-        return out
 
     def _learn(self, new: Iterable[str]) -> None:
         known, older = self.known, self.older
-        words, cut = set(), []
+        words, cut, odd = set(), [], []
         for piece in new:
             if (ids := older.get(piece)) is not None:
                 known[piece] = ids
                 continue
             word, mark = (piece[:-1], piece[-1]) if piece[-1] in ".,;:!?" else (piece, "")
             if not word.isalpha() or "Σ" in word or len(word) > STORED_LENGTH:  # a final Σ has two lower forms
-                known[piece] = self._ids([piece])[0]
+                odd.append(piece)
                 continue
             cut.append((piece, word := word.lower(), mark))
             if word not in known:
@@ -65,6 +79,7 @@ class PieceEncoder:
                 else:
                     known[word] = ids
         known.update(self._words(list(words)))
+        known.update(zip(odd, self._ids(odd)))
         for piece, word, mark in cut:
             if mark and mark not in known:
                 known[mark] = self._ids([mark])[0]
