@@ -107,18 +107,26 @@ def compiled(thresholds: tuple, of: Column) -> Column:
     return met
 
 
+def failed(m: Column) -> Column:
+    """Too short, or mostly repeated: such texts fail whatever the table says."""
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+
+
+def accepted(m: Column, thresholds: tuple = THRESHOLDS) -> Column:
+    """The verdict on a struct of measures."""
+    return ~failed(m) & compiled(thresholds, m)
+
+
 def with_quality_rules(docs: DataFrame, text_col: str = "text", thresholds: tuple = THRESHOLDS) -> DataFrame:
     """``docs`` with its measures, base_failed (too short, or mostly repeated) and kept."""
     judged = let(measures(F.col(text_col)), lambda m: F.struct(
-        m.alias("m"),
-        ((m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])).alias("base_failed"),
-        compiled(thresholds, m).alias("met"),
+        m.alias("m"), failed(m).alias("base_failed"), accepted(m, thresholds).alias("kept"),
     ))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *(t[0] for t in thresholds)]
     out = docs.withColumn("_judged", judged)
     return out.withColumns({
         **{n: F.col("_judged")["m"][n] for n in names},
-        "base_failed": F.col("_judged")["base_failed"], "kept": ~F.col("_judged")["base_failed"] & F.col("_judged")["met"],
+        "base_failed": F.col("_judged")["base_failed"], "kept": F.col("_judged")["kept"],
     }).drop("_judged")
 
 
