@@ -27,7 +27,7 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def accept_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that meet every rule on length, symbols, stop words and lines."""
-    verdict = quality_rules.let(quality_rules.measures(F.col("text")), quality_rules.accepted)
+    verdict = quality_rules.let(quality_rules.measures(F.col("text")), lambda m: quality_rules.accepted(m))
     return docs.where(verdict)
 
 
