@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from testtrail.llm import words
 from testtrail.session import materialize
 
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
+#: Shards for each shuffle partition: a shard is held in memory at once.
+SHARDS = 4
 PRIOR = 50.0
 END = np.uint64(0x5851F42D4C957F2D)
 _U32 = np.uint64(32)
@@ -289,7 +291,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     Columns: ``id_col``, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (single words) and score (word pairs), both as log10 probabilities.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     chunks = materialize(texts.mapInPandas(_chunked, CHUNKS))
     all_tokens = chunks.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
