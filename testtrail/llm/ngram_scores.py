@@ -250,13 +250,14 @@ def _answered(rows: pd.DataFrame, hot: np.ndarray) -> pd.DataFrame:
     seen, place = np.unique(pairs[learned > 0], return_inverse=True)
     trie = Trie(seen, np.bincount(place, weights=learned[learned > 0], minlength=len(seen)), len(names))
     totals = np.bincount(of, weights=learned, minlength=len(names)).astype(np.uint64)
+    codes = trie.find(of, np.concatenate(successors))
+    trie.close()
     out, a, c = [], 0, 0
     for i, (these, asked) in enumerate(zip(contexts, successors)):
         b, d = a + len(these), c + len(asked)
         stats = (int(totals.sum()), int(np.count_nonzero(totals[~np.isin(names, hot)]))) if i == 0 else (0, 0)
-        out.append((rows["shard"].iloc[i], rows["chunk"].iloc[i], trie.find(of[c:d], asked).tobytes(), totals[number[a:b]].tobytes(), *stats))
+        out.append((rows["shard"].iloc[i], rows["chunk"].iloc[i], codes[c:d].tobytes(), totals[number[a:b]].tobytes(), *stats))
         a, c = b, d
-    trie.close()
     return pd.DataFrame(out, columns=[x.split(" ")[0] for x in ANSWERED.split(", ")])
 
 
