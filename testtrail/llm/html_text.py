@@ -45,6 +45,10 @@ LABELLED_PAGES = (
     # one paragraph alone
     [(0, 40, 0.0, 1)],
     [(0, 15, 0.0, 1), (0, 18, 0.0, 1)],
+    # short titles between links and paragraphs
+    [(0, 1, 1.0, 0), (0, 2, 0.0, 1), (0, 40, 0.0, 1), (0, 50, 0.0, 1), (0, 1, 1.0, 0)],
+    [(0, 3, 1.0, 0), (0, 4, 0.0, 1), (0, 70, 0.0, 1), (0, 2, 1.0, 0), (0, 3, 0.0, 0), (0, 2, 1.0, 0)],
+    [(0, 2, 1.0, 0), (0, 3, 0.0, 1), (0, 25, 0.1, 1), (0, 45, 0.0, 1), (0, 4, 1.0, 0), (0, 1, 0.0, 0)],
     # a copyright line after links
     [(0, 90, 0.0, 1), (0, 2, 1.0, 0), (0, 3, 1.0, 0), (0, 6, 0.0, 0)],
 )
