@@ -56,5 +56,3 @@ ENTRY_AFTER = "2020-01-01"
 
 # Entities with more rows than this are split into time slices for ordered work.
 ROWS_PER_SLICE = 1_000_000
-# At most this many entities are split; the split table is broadcast.
-MAX_SPLIT_ENTITIES = 10_000

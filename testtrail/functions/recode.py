@@ -15,6 +15,7 @@ _WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 # M/D/YYYY H:MM with optional :SS, followed by the UTC offset the parser appends.
 _TIMESTAMP_PATTERN = "M/d/yyyy H:mm[:ss] Z"
+_TIMESTAMP_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +40,9 @@ def parse_collection_time(c: Column | str, cleaned: bool = False) -> Column:
     trimmed with missing tokens nulled.
     """
     t = _col(c) if cleaned else clean_text(c)
-    return F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(_TIMESTAMP_PATTERN))
+    # The parser alone would take more digits than the layout has.
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(_TIMESTAMP_PATTERN))
+    return F.when(t.rlike(_TIMESTAMP_LAYOUT), parsed)
 
 
 def recode_values(c: Column | str, codes: dict[str, int]) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _LAST_SPACE_SPLIT = r"^(.*)\s(\S*)$"
 # The first run of at least two digits, optionally with dots and more digits.
 _NUMBER = r"\d+\.*\d+"
+# A plain decimal; a cast would also take NaN, Infinity and type suffixes such as 45d.
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +28,7 @@ def split_at_last_space(c: Column | str) -> tuple[Column, Column]:
     ok = t.rlike(_LAST_SPACE_SPLIT)
     before = F.regexp_replace(F.regexp_extract(t, _LAST_SPACE_SPLIT, 1), r"^\s+|\s+$", "")
     after = F.regexp_extract(t, _LAST_SPACE_SPLIT, 2)
-    number = F.when(ok, before.try_cast("double"))
+    number = F.when(ok & before.rlike(_DECIMAL), before.try_cast("double"))
     unit = F.when(ok, after)
     return number, unit
 

@@ -79,13 +79,12 @@ def assign_slices(
     df: DataFrame,
     time: str,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    max_split: int = config.MAX_SPLIT_ENTITIES,
     sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, Layout]:
     """Add ``_slice``: 0 for ordinary entities, a time-slice number for large ones.
 
     Needs ``(_kn, _kv)``. The split table lists the largest entities over
-    ``rows_per_slice`` rows, at most ``max_split`` of them, so it is brought to
+    ``rows_per_slice`` rows, one at most for so many rows of input; it is brought to
     the driver and broadcast whatever the input size. When it is empty the
     layout is per entity and no stitching is planned; ``rows_per_slice=None``
     skips the check.
@@ -104,8 +103,6 @@ def assign_slices(
         heavy = (
             sizes.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > rows_per_slice)
-            .orderBy(F.col("_n").desc())
-            .limit(max_split)
             .collect()
         )
         if not heavy:
@@ -120,8 +117,6 @@ def assign_slices(
         candidates.groupBy(*ENTITY)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
         .filter(F.col("_n") > rows_per_slice)
-        .orderBy(F.col("_n").desc())
-        .limit(max_split)
         .collect()
     )
     if not big_rows:

@@ -52,7 +52,6 @@ def prepare(
     key: str,
     time: str = TIME,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    max_split: int = config.MAX_SPLIT_ENTITIES,
     sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, E.Layout]:
     """Attach the entity key pair and time slices to a table of tests.
@@ -61,7 +60,7 @@ def prepare(
     table); large entities are then found by counting there.
     """
     counted = None if sizes is None else E.with_entity(sizes.select(key), key)
-    return E.assign_slices(E.with_entity(df, key), time, rows_per_slice, max_split, sizes=counted)
+    return E.assign_slices(E.with_entity(df, key), time, rows_per_slice, sizes=counted)
 
 
 def dedup_first_per_time(
@@ -151,7 +150,6 @@ def histories(
     key: str = "PERSON_ID",
     k: int = config.CONSERVATIVE_RUN,
     rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    max_split: int = config.MAX_SPLIT_ENTITIES,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Valid tests to labelled, de-duplicated history rows (anchored or not).
@@ -160,7 +158,7 @@ def histories(
     and the labels of :func:`label`. Filter on ``_anch`` for the anchored history.
     ``sizes`` is passed to :func:`prepare`.
     """
-    sliced, layout = prepare(valid, key, rows_per_slice=rows_per_slice, max_split=max_split, sizes=sizes)
+    sliced, layout = prepare(valid, key, rows_per_slice=rows_per_slice, sizes=sizes)
     return label(annotate(dedup_first_per_time(sliced, layout), layout, k=k), layout)
 
 

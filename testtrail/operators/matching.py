@@ -297,8 +297,8 @@ def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0)
             break
         rounds.append(pairs)
         matched = _union_all(rounds)
-        treated = treated0.join(matched.select(F.col("treat_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
-        controls = controls0.join(matched.select(F.col("control_id").alias("PERSON_ID")), "PERSON_ID", "left_anti")
+        treated = _without(treated0, matched, "treat_id")
+        controls = _without(controls0, matched, "control_id")
     if not rounds:
         return scored.sparkSession.createDataFrame(
             [], "time0 int, treat_id bigint, control_id bigint, score_t double, score_c double, difference double",
@@ -306,6 +306,12 @@ def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0)
     return _union_all(rounds)
 
 
+def _without(rows: DataFrame, matched: DataFrame, key: str) -> DataFrame:
+    """Rows of people not yet matched; the null id is one person like any other."""
+    used = matched.select(F.col(key).alias("_used"))
+    return rows.join(used, rows["PERSON_ID"].eqNullSafe(used["_used"]), "left_anti")
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -321,10 +327,9 @@ def balance(scored: DataFrame, pairs: DataFrame, covariates: list[str]) -> DataF
     """
     t_ids = pairs.select("time0", F.col("treat_id").alias("PERSON_ID"))
     c_ids = pairs.select("time0", F.col("control_id").alias("PERSON_ID"))
-    matched = scored.join(t_ids.unionByName(c_ids), ["time0", "PERSON_ID"], "left_semi")
-    flagged = scored.join(
-        t_ids.unionByName(c_ids).withColumn("_m", F.lit(1)), ["time0", "PERSON_ID"], "left",
-    )
+    both = t_ids.unionByName(c_ids).select(F.col("time0").alias("_t"), F.col("PERSON_ID").alias("_p"), F.lit(1).alias("_m"))
+    flagged = scored.join(both, (F.col("time0") == F.col("_t")) & F.col("PERSON_ID").eqNullSafe(F.col("_p")), "left").drop("_t", "_p")
+    matched = flagged.filter(F.col("_m") == 1)
     stats = []
     for cov in covariates:
         stats += [F.avg(cov).alias(f"{cov}_mean"), F.stddev_samp(cov).alias(f"{cov}_sd")]

@@ -113,6 +113,12 @@ def categorical_counts(df: DataFrame, variables: list[str], group: str) -> DataF
     )
 
 
+def for_each_variable(results: DataFrame, variables: list[str]) -> DataFrame:
+    """A row for every variable, with nulls where nobody had a value."""
+    named = results.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    return named.join(results, "variable", "left")
+
+
 def welch_t_test(df: DataFrame, variables: list[str], group: str) -> DataFrame:
     """Welch's two-sample t-test per variable, Abnormal minus Normal.
 
@@ -122,7 +128,7 @@ def welch_t_test(df: DataFrame, variables: list[str], group: str) -> DataFrame:
     s = continuous_summary(df, variables, group)
     a = s.filter(F.col("grp") == GROUPS[0]).select("variable", F.col("n").alias("n1"), F.col("mean").alias("m1"), F.col("sd").alias("s1"))
     b = s.filter(F.col("grp") == GROUPS[1]).select("variable", F.col("n").alias("n2"), F.col("mean").alias("m2"), F.col("sd").alias("s2"))
-    j = a.join(b, "variable", "full")
+    j = for_each_variable(a.join(b, "variable", "full"), variables)
     v1 = F.col("s1") * F.col("s1") / F.col("n1")
     v2 = F.col("s2") * F.col("s2") / F.col("n2")
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & ((v1 + v2) > 0)

@@ -17,6 +17,7 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from testtrail.plans import exploration, matching, report, repositivity, taxonomy
 from testtrail.session import materialize
@@ -30,20 +31,22 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
-def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """A written table with its own types: signatures such as ``101`` stay text."""
     if fmt == "csv":
-        return files.read_inferred_csv(spark, path)
+        return spark.read.options(**files.QUOTED).option("nullValue", "NA").schema(schema).csv(path)
     return spark.read.parquet(path)
 
 
 def run_repositive_cohort(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Long table, index table, adult cohort and the audit of adults without tests."""
     paths = {n: os.path.join(out_dir, n) for n in ("long_table", "index_table", "cohort", "adults_without_tests")}
-    _write(repositivity.repositive_long_table(spark, data_dir), paths["long_table"], fmt)
-    long = spark.read.parquet(paths["long_table"]) if fmt != "csv" else repositivity.repositive_long_table(spark, data_dir)
+    rows = repositivity.repositive_long_table(spark, data_dir)
+    _write(rows, paths["long_table"], fmt)
+    long = _read(spark, paths["long_table"], fmt, rows.schema)
     index = repositivity.index_from_long(long).select(*repositivity.LONG_COLUMNS)
     _write(index, paths["index_table"], fmt)
-    index_back = spark.read.parquet(paths["index_table"]) if fmt != "csv" else index
+    index_back = _read(spark, paths["index_table"], fmt, index.schema)
     cohort = repositivity.cohort_from(index_back, repositivity._adults(spark, data_dir))
     # File sinks reject column names that differ only in case (AGE, age) in a
     # case-insensitive session, so the written cohort names the parsed age age_years.
@@ -58,8 +61,9 @@ def run_repositive_gaps(spark: SparkSession, data_dir: str, out_dir: str, key: s
     paths = {n: os.path.join(out_dir, n) for n in ("long_table", "index_table")}
     long = repositivity.gaps_long_table(spark, data_dir, key)
     cols = [key, "ENCNTR_ID" if key == "PERSON_ID" else "PERSON_ID", *repositivity.GAP_COLUMNS]
-    _write(long.select(*cols), paths["long_table"], fmt)
-    back = _read(spark, paths["long_table"], fmt)
+    long = long.select(*cols)
+    _write(long, paths["long_table"], fmt)
+    back = _read(spark, paths["long_table"], fmt, long.schema)
     _write(back.filter("flag = 1 AND RESULT_num = 1"), paths["index_table"], fmt)
     return paths
 

@@ -53,11 +53,19 @@ def approx_median_collection_date(spark: SparkSession, data_dir: str) -> DataFra
     return M.approx_median_collection_day(typed)
 
 
+def _mock_arm(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The seeded treated half with the median day of their tests, null where a time is missing.
+
+    People without a date stay treated; the panel then drops their rows.
+    """
+    split = cohort_split(spark, data_dir, seed).filter((F.col("treat") == 1) & F.col("PERSON_ID").isNotNull())
+    med = median_collection_date(spark, data_dir)
+    return split.join(med, "PERSON_ID", "left").select("PERSON_ID", F.col("median_date").alias("dose1_date"))
+
+
 def mock_entry_dates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stand-in entry dates: the seeded treated half, each at the median day of their tests."""
-    split = cohort_split(spark, data_dir, seed).filter((F.col("treat") == 1) & F.col("PERSON_ID").isNotNull())
-    med = median_collection_date(spark, data_dir).filter(F.col("median_date").isNotNull())
-    return split.join(med, "PERSON_ID").select("PERSON_ID", F.col("median_date").alias("dose1_date"))
+    return _mock_arm(spark, data_dir, seed).filter(F.col("dose1_date").isNotNull())
 
 
 def _daily_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +149,10 @@ def matched_cohort(spark: SparkSession, data_dir: str, entry: DataFrame | None =
                       F.col("src_order").alias("src_order_t"))
     c = scored.select("time0", F.col("PERSON_ID").alias("control_id"), F.col("RESULT_num").alias("result_c"),
                       F.col("src_order").alias("src_order_c"))
-    return pairs.join(t, ["time0", "treat_id"]).join(c, ["time0", "control_id"]).select(
+    # A control may be the person without an id.
+    c = c.toDF("_time0", "_control_id", *c.columns[2:])
+    same = (F.col("time0") == F.col("_time0")) & F.col("control_id").eqNullSafe(F.col("_control_id"))
+    return pairs.join(t, ["time0", "treat_id"]).join(c, same).select(
         "time0", "treat_id", "control_id", "src_order_t", "src_order_c",
         "result_t", "result_c", "score_t", "score_c", "difference",
     )
@@ -149,7 +160,7 @@ def matched_cohort(spark: SparkSession, data_dir: str, entry: DataFrame | None =
 
 def matched_cohort_mock_entry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The matching job with stand-in entry dates instead of the dose registry."""
-    return matched_cohort(spark, data_dir, mock_entry_dates(spark, data_dir, seed))
+    return matched_cohort(spark, data_dir, _mock_arm(spark, data_dir, seed))
 
 
 

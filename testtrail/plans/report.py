@@ -20,7 +20,7 @@ from testtrail import config
 from testtrail.functions import covariates as C
 from testtrail.operators import stats as S
 from testtrail.plans import repositivity as R
-from testtrail.session import materialize
+from testtrail.session import case_sensitive, materialize
 
 COMPARISONS = ("liberal", "conservative")
 GROUP_OF = {"liberal": "patterns1", "conservative": "patterns2"}
@@ -69,7 +69,7 @@ def _index_and_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def bmi_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, derived and banded body-mass index per cohort person."""
-    return _covariates(spark, data_dir).select(
+    return _covariates(case_sensitive(spark), data_dir).select(
         "PERSON_ID", "BMI", "HEIGHT", "WEIGHT", F.col("bmi_val").alias("bmi"), "bmi_cat", "bmi_cat3",
     )
 
@@ -100,7 +100,7 @@ def concordant(df: DataFrame) -> DataFrame:
 
 def concordant_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort without people who are abnormal only under the liberal rule."""
-    return concordant(R.repositive_cohort(spark, data_dir)).select("PERSON_ID", "patterns1", "patterns2")
+    return concordant(R.cohort_table(spark, data_dir)).select("PERSON_ID", "patterns1", "patterns2")
 
 
 def comparison_frames(cov: DataFrame) -> dict[str, DataFrame]:
@@ -138,8 +138,11 @@ def t_test_from(cov: DataFrame) -> DataFrame:
 
 
 def chi_square_from(cov: DataFrame) -> DataFrame:
+    variables = list(config.CATEGORICAL_VARIABLES)
     return _per_comparison(
-        cov, lambda d: S.chi_square_test(S.categorical_counts(d, list(config.CATEGORICAL_VARIABLES), "grp_label")),
+        cov, lambda d: S.for_each_variable(
+            S.chi_square_test(S.categorical_counts(d, variables, "grp_label")), variables,
+        ),
     ).select("comparison", "variable", "statistic", "dof", "p_value")
 
 

@@ -16,6 +16,7 @@ from testtrail.functions import recode
 from testtrail.operators import cleaning, history as H
 from testtrail.operators import entity as E
 from testtrail.plans import sql_fragments as Q
+from testtrail.session import case_sensitive
 from testtrail.sources import tables
 
 SLICE = config.ROWS_PER_SLICE
@@ -229,7 +230,7 @@ def _adults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adult_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults by their first registry record, with the age text split into number and unit."""
-    return _adults(spark, data_dir).select(
+    return _adults(case_sensitive(spark), data_dir).select(
         "PERS_ID", "src_order", "AGE", F.col("age_num").alias("age"), "age_mea", "GENDER", "BMI",
     )
 
@@ -270,13 +271,13 @@ def cohort_table(spark: SparkSession, data_dir: str, rows_per_slice: int | None
 
 def repositive_cohort(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
     """Flagship: the adult cohort of ever-positive people with both labels and their risk factors."""
-    return cohort_columns(cohort_table(spark, data_dir, rows_per_slice))
+    return cohort_columns(cohort_table(case_sensitive(spark), data_dir, rows_per_slice))
 
 
 def cohort_tests(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
     """Part-file test rows of cohort people, valid or not (null id only if the cohort has one)."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
-    ids = repositive_cohort(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id"))
+    ids = cohort_table(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id"))
     kept = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
     return tables.distinct_source_lines(kept).select(
         "src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num", "ASSAY_num",

@@ -25,7 +25,7 @@ from testtrail.sources import tables
 def cohort_histories(spark: SparkSession, data_dir: str, rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
     """Labelled histories of cohort people, from their part-file tests only."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
-    ids = materialize(R.repositive_cohort(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id")))
+    ids = materialize(R.cohort_table(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id")))
     restricted = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
     return H.histories(
         cleaning.valid_tests(restricted), key="PERSON_ID", rows_per_slice=rows_per_slice,

@@ -27,6 +27,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like the caller's that tells columns apart by case, such as ``AGE`` and ``age``.
+
+    A result with such names can be written from this session; the caller's own stays as it is.
+    """
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    other.conf.set("spark.sql.caseSensitive", "true")
+    return other
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

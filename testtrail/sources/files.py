@@ -24,16 +24,20 @@ from testtrail import config
 from testtrail.functions import recode
 
 
+#: A quoted field may hold commas, line breaks and doubled quotes.
+QUOTED = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
+
 def read_typed_csv(spark: SparkSession, path: str, time_columns: tuple[str, ...] = ()) -> DataFrame:
     """All columns as trimmed text (``NA`` and empty are null); ``time_columns`` parsed as UTC times."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**QUOTED).option("inferSchema", False).csv(path)
     cleaned = raw.select(*[recode.clean_text(c).alias(c) for c in raw.columns])
     return cleaned.withColumns({c: recode.parse_collection_time(c, cleaned=True) for c in time_columns})
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with inferred types; ``NA`` is null."""
-    return spark.read.option("header", True).option("inferSchema", True).option("nullValue", "NA").csv(path)
+    return spark.read.options(**QUOTED).option("inferSchema", True).option("nullValue", "NA").csv(path)
 
 
 def read_csv_null_tokens(
@@ -41,7 +45,7 @@ def read_csv_null_tokens(
     types: dict[str, str] | None = None,
 ) -> DataFrame:
     """A headed CSV where any of ``tokens`` means missing; ``types`` casts columns leniently."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**QUOTED).option("inferSchema", False).csv(path)
     out = raw.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in raw.columns])
     if types:
         out = out.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
@@ -72,7 +76,7 @@ def read_part_files(
     frames = []
     for paths in groups.values():
         raw = (
-            spark.read.option("header", True).option("inferSchema", False)
+            spark.read.options(**QUOTED).option("inferSchema", False)
             .option("enforceSchema", False).csv(paths)
             .withColumn("file_name", F.col("_metadata.file_name"))
         )

@@ -67,29 +67,9 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer input splits than cores.
-
-    A table stored as a few large row groups is read by a few tasks, and every
-    projection and filter of the scan stage then runs there. With fewer splits
-    than ``defaultParallelism`` the rows are redistributed round-robin first;
-    with many input files the scan is left as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a JVM-side context (Spark Connect) cannot count input
-        # splits; the scan is left as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with a declared schema (no inference)."""
-    return spread(spark.read.schema(schema).parquet(_table_path(data_dir, name)))
+    return spark.read.schema(schema).parquet(_table_path(data_dir, name))
 
 
 def read_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +77,7 @@ def read_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_test_keys(spark: SparkSession, data_dir: str, key: str = "PERSON_ID") -> DataFrame:
-    """The ``key`` column of every raw test record, read as it is stored (no spreading).
+    """The ``key`` column of every raw test record.
 
     Every table of tests derived from ``lab_tests`` has at most this many rows
     per key, so counting here finds the large entities without parsing a time.
@@ -127,7 +107,7 @@ def type_lab_tests(raw: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     assay = recode.clean_text("ASSAY")
     return raw.select(
         F.col("src_order"),
-        F.col("file_name"),
+        recode.clean_text("file_name", missing=()).alias("file_name"),
         recode.digits_only("file_name").alias("part"),
         F.col("PERSON_ID"),
         F.col("ENCNTR_ID"),
