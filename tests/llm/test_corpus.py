@@ -68,6 +68,30 @@ def test_near_duplicates_are_the_components_of_confirmed_links(docs, none, rows)
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_large_families_of_near_copies_lose_no_link(spark, monkeypatch):
+    """Hundreds of copies whose likeness lies around the threshold, compared in many small cells."""
+    monkeypatch.setattr(near_dedup, "CELL", 50)
+    rng, texts = np.random.default_rng(11), []
+    for family in range(2):
+        words = prose(60 + family, 200).split()
+        for n in range(250):
+            own = list(words)
+            for at in rng.integers(0, 200, 2 + n % 6):
+                own[at] = f"own{family}x{n}x{at}"
+            texts.append(" ".join(own))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == component
+    assert 2 < len(set(component)) < 400
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "a long, b long")
     found = {r.id: r.component for r in near_dedup.connected_components(links).collect()}

@@ -8,13 +8,17 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 2. A class is posted under each of its first ``PREFIX`` coordinate-value pairs. Two
    signatures that agree on ``MATCHES`` of the ``COORDINATES`` coordinates must share one of
    these lists.
-3. A list is ordered by the coordinates that follow. Each entry meets the next ``REACH``
-   entries; the rest of a long list is skipped. A list of up to ``REACH + 1`` entries is thus
-   compared in full, and in a long one (a passage in thousands of documents, a family of
-   near copies) an entry meets those that agree with it longest, once for each of its lists.
-   The work grows with the number of documents, never with the square of a group. Lists are
-   dealt out by range of list and order, so a long one spreads over tasks.
-4. Pairs that agree on ``MATCHES`` coordinates are confirmed on their whole shingle sets.
+3. A list is ordered by the coordinates that follow, and each entry meets the next ``REACH``
+   entries; the rest of a long list is skipped for now. Lists are dealt out by range of list
+   and order, so a long one spreads over tasks.
+4. Pairs that agree on ``MATCHES`` coordinates are confirmed on their whole shingle sets, and
+   the links found so far are joined into groups.
+5. What was skipped is made up for. Entries of lists that were not compared in full are posted
+   again, under pairs of coordinates: the coordinates fall into ``MATCHES - 1`` blocks, so
+   signatures that agree on ``MATCHES`` of them agree on two within some block. In each of
+   these lists all entries outside its largest group meet the whole list, in cells of bounded
+   size. Entries of one group need no more links among themselves, so a family of thousands of
+   near copies costs its stragglers times its size, not its square.
 
 Rows without words have an empty set and are linked with nothing. Rows with a null id
 cannot be named by a link: they stay alone, with a null component. Rows that share an id
@@ -24,6 +28,7 @@ share a component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -41,6 +46,10 @@ COORDINATES = 32
 MATCHES = 14
 PREFIX = COORDINATES - MATCHES + 1
 REACH = 6
+#: Entries of each side of a cell in which a long list is compared.
+CELL = 2000
+_BLOCKS = np.array_split(np.arange(COORDINATES), MATCHES - 1)
+_COUPLES = [(int(i), int(j)) for block in _BLOCKS for i, j in combinations(block, 2)]
 
 _FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -91,28 +100,105 @@ def _posted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["list", "place", "id", "brief"])
 
 
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Distinct pairs, the smaller id first."""
+    both = np.unique(np.sort(np.stack([a, b]), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+
+
+def _briefs(part: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(part.column("brief").to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+
+
 def _met(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of entries that lie close in a list and agree on enough coordinates."""
+    """Pairs of entries that lie close in a list and agree on enough coordinates.
+
+    An entry paired with itself has others in its list that it did not meet: they lie
+    further off, or perhaps in the neighbouring partition.
+    """
     kept: tuple | None = None
     for part in parts:
         if not part.num_rows:
             continue
-        now = (
-            part.column("list").to_numpy(zero_copy_only=False), part.column("id").to_numpy(zero_copy_only=False),
-            np.frombuffer(b"".join(part.column("brief").to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES),
-        )
+        now = (*(part.column(c).to_numpy(zero_copy_only=False) for c in ("list", "id")), _briefs(part))
         old = len(kept[0]) if kept else 0
         lists, ids, brief = (np.concatenate(x) for x in zip(kept, now)) if kept else now
+        unmet = [] if kept else [ids[: REACH + 1]]
         found = []
-        for step in range(1, REACH + 1):
+        for step in range(1, REACH + 2):
             a = np.flatnonzero(lists[:-step] == lists[step:])
             a = a[a + step >= old]
+            if step > REACH:
+                unmet += [ids[a], ids[a + step]]
+                break
             a = a[(brief[a] == brief[a + step]).sum(axis=1) >= MATCHES]
             found.append(np.stack([ids[a], ids[a + step]]))
         pairs = np.concatenate(found, axis=1)
-        pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
-        kept = tuple(x[-REACH:] for x in (lists, ids, brief))
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        alone = np.concatenate(unmet)
+        kept = tuple(x[-REACH - 1 :] for x in (lists, ids, brief))
+        yield _pairs(np.concatenate([pairs[0], alone]), np.concatenate([pairs[1], alone]))
+    if kept:
+        yield _pairs(kept[1], kept[1])
+
+
+def _brief(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest byte of each coordinate."""
+    for part in parts:
+        sig = np.frombuffer(b"".join(part.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, COORDINATES)
+        yield pa.RecordBatch.from_arrays([part.column("id"), _binary((sig & np.uint64(0xFF)).astype(np.uint8))], names=["id", "brief"])
+
+
+def _coupled(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each entry under the values of every two coordinates of a block."""
+    for part in parts:
+        for start in range(0, part.num_rows, 2000):
+            some = part.slice(start, 2000)
+            sig = np.frombuffer(b"".join(some.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, COORDINATES)
+            lists = [words.mix(sig[:, i] * np.uint64(0x9E3779B97F4A7C15) + sig[:, j]) for i, j in _COUPLES]
+            ids, groups = (np.tile(some.column(c).to_numpy(zero_copy_only=False), len(_COUPLES)) for c in ("id", "component"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(lists).view(np.int64)), pa.array(ids), pa.array(groups)], names=["list", "id", "component"],
+            )
+
+
+def _asked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups within a cell that agree on enough coordinates."""
+    columns = ("cell", "id", "component", "asks")
+    kept: tuple | None = None
+
+    def compared(cells, ids, groups, asks, brief) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(cells, prepend=~cells[:1]))
+        sizes = np.diff(starts, append=len(cells))
+        a, b = [], []
+        for step in range(1, REACH + 1):  # short cells, all at once
+            x = np.flatnonzero((cells[:-step] == cells[step:]) & (groups[:-step] != groups[step:]))
+            x = x[(brief[x] == brief[x + step]).sum(axis=1) >= MATCHES]
+            a.append(ids[x])
+            b.append(ids[x + step])
+        for start, size in zip(starts[sizes > REACH + 1].tolist(), sizes[sizes > REACH + 1].tolist()):
+            end = start + size
+            across = np.ascontiguousarray(brief[start:end].T)
+            for i in (start + np.flatnonzero(asks[start:end])).tolist():
+                same = np.zeros(size, dtype=np.uint8)
+                for k in range(COORDINATES):
+                    same += across[k] == brief[i, k]
+                x = start + np.flatnonzero((same >= MATCHES) & (groups[start:end] != groups[i]))
+                a.append(np.full(len(x), ids[i]))
+                b.append(ids[x])
+        return _pairs(np.concatenate(a), np.concatenate(b))
+
+    for part in parts:
+        if not part.num_rows:
+            continue
+        now = (*(part.column(c).to_numpy(zero_copy_only=False) for c in columns), _briefs(part))
+        rows = tuple(np.concatenate(x) for x in zip(kept, now)) if kept else now
+        last = int(np.searchsorted(rows[0], rows[0][-1]))  # its cell may go on in the next batch
+        kept = tuple(x[last:] for x in rows)
+        if last:
+            yield compared(*(x[:last] for x in rows))
+    if kept:
+        yield compared(*kept)
 
 
 def _sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,6 +250,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     return nodes.union(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
+def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose whole shingle sets overlap enough."""
+    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = materialize(texts.join(named.hint("shuffle_hash"), "id", "left_semi").mapInPandas(_sets, "id long, shingles binary"))
+    return (
+        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        .mapInPandas(_confirmed(threshold), "a long, b long")
+    )
+
+
+def _skipped_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of different groups that agree on enough coordinates, among ``entries`` (id, component, signature)."""
+    posts = entries.mapInArrow(_coupled, "list long, id long, component long")
+    sizes = (
+        posts.groupBy("list", "component").agg(F.count("*").alias("n"))
+        .groupBy("list").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+        .where("main.n < n")
+        .selectExpr("list", "main.component as main", f"ceil(n / {CELL}) as wide", f"ceil((n - main.n) / {CELL}) as high")
+    )
+    # Row i of a list's cells holds a part of those who ask, column j a part of the whole list.
+    row, column = "pmod(xxhash64(id), high)", "pmod(xxhash64(id, 1), wide)"
+    placed = posts.join(sizes, "list").withColumn("asks", F.expr("component <> main")).selectExpr(
+        "id", "component", "asks", "list",
+        f"""explode(array_union(
+            transform(sequence(0L, high - 1), i -> struct(i as i, {column} as j)),
+            if(asks, transform(sequence(0L, wide - 1), j -> struct({row} as i, j as j)), array()))) as at""",
+    ).selectExpr("id", "component", "asks", "xxhash64(list, at.i, at.j) as cell")
+    briefs = entries.select("id", "signature").mapInArrow(_brief, "id long, brief binary")
+    return (
+        placed.join(briefs, "id").repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(_asked, "a long, b long").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id, kept (the group's smallest id)."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -174,16 +294,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
     )
     lists = classes.select("id", "signature").mapInArrow(_posted, "list long, place long, id long, brief binary")
-    pairs = materialize(
+    met = materialize(
         lists.repartitionByRange("list", "place").sortWithinPartitions("list", "place")
         .mapInArrow(_met, "a long, b long").distinct()
     )
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(texts.join(named.hint("shuffle_hash"), "id", "left_semi").mapInPandas(_sets, "id long, shingles binary"))
-    links = (
-        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        .mapInPandas(_confirmed(threshold), "a long, b long")
+    pairs = met.where("a <> b")
+    groups = materialize(connected_components(_links(pairs, texts, threshold)))
+    entries = materialize(
+        classes.select("id", "signature").join(met.where("a = b").select(F.col("a").alias("id")), "id")
+        .join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
     )
+    skipped = materialize(_skipped_pairs(entries).join(pairs, ["a", "b"], "left_anti"))
+    links = groups.toDF("a", "b").union(_links(skipped, texts, threshold))
     grouped = classes.drop("signature").join(connected_components(links), "id", "left")
     component = grouped.select(*same_set, F.coalesce("component", "id").alias("component_id"))
     out = signed.drop("signature").join(component, same_set, "left").select(
