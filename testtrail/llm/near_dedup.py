@@ -17,8 +17,8 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
    again, under pairs of coordinates: the coordinates fall into ``MATCHES - 1`` blocks, so
    signatures that agree on ``MATCHES`` of them agree on two within some block. In each of
    these lists all entries outside its largest group meet the whole list, in cells of bounded
-   size. Entries of one group need no more links among themselves, so a family of thousands of
-   near copies costs its stragglers times its size, not its square.
+   size, and pairs that agree on enough coordinates are confirmed there. Entries of one group
+   need no more links among themselves, and one link joins two groups; only links leave a cell.
 
 Rows without words have an empty set and are linked with nothing. Rows with a null id
 cannot be named by a link: they stay alone, with a null component. Rows that share an id
@@ -143,10 +143,11 @@ def _met(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _brief(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lowest byte of each coordinate."""
+    """The lower half of each coordinate."""
     for part in parts:
         sig = np.frombuffer(b"".join(part.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, COORDINATES)
-        yield pa.RecordBatch.from_arrays([part.column("id"), _binary((sig & np.uint64(0xFF)).astype(np.uint8))], names=["id", "brief"])
+        half = np.ascontiguousarray((sig & np.uint64(0xFFFFFFFF)).astype(np.uint32)).view(np.uint8)
+        yield pa.RecordBatch.from_arrays([part.column("id"), _binary(half)], names=["id", "brief"])
 
 
 def _coupled(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,48 +158,91 @@ def _coupled(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sig = np.frombuffer(b"".join(some.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, COORDINATES)
             lists = [words.mix(sig[:, i] * np.uint64(0x9E3779B97F4A7C15) + sig[:, j]) for i, j in _COUPLES]
             ids, groups = (np.tile(some.column(c).to_numpy(zero_copy_only=False), len(_COUPLES)) for c in ("id", "component"))
+            couple = np.repeat(np.arange(len(_COUPLES), dtype=np.int32), some.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(lists).view(np.int64)), pa.array(ids), pa.array(groups)], names=["list", "id", "component"],
+                [pa.array(np.concatenate(lists).view(np.int64)), pa.array(couple), pa.array(ids), pa.array(groups)],
+                names=["list", "couple", "id", "component"],
             )
 
 
-def _asked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups within a cell that agree on enough coordinates."""
-    columns = ("cell", "id", "component", "asks")
-    kept: tuple | None = None
+class _Cells:
+    """Whole cells, sorted; finds links between entries of different groups.
+
+    One link between two groups is enough: from then on they count as one. A pair is looked
+    at only in the list of the first couple of coordinates it agrees on.
+    """
 
-    def compared(cells, ids, groups, asks, brief) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.diff(cells, prepend=~cells[:1]))
-        sizes = np.diff(starts, append=len(cells))
-        a, b = [], []
-        for step in range(1, REACH + 1):  # short cells, all at once
-            x = np.flatnonzero((cells[:-step] == cells[step:]) & (groups[:-step] != groups[step:]))
-            x = x[(brief[x] == brief[x + step]).sum(axis=1) >= MATCHES]
-            a.append(ids[x])
-            b.append(ids[x + step])
+    def __init__(self, threshold: float, cells, couples, ids, groups, asks, sets, brief):
+        self.threshold, self.cells, self.couples, self.ids, self.groups, self.asks, self.brief = threshold, cells, couples, ids, groups, asks, brief
+        self.sets = [np.frombuffer(x, np.uint32) for x in sets]
+        self.sizes = np.array([len(x) for x in self.sets])
+        self.joined: dict[int, int] = {}
+        self.links: list[tuple[int, int]] = []
+
+    def group(self, at: int) -> int:
+        name = int(self.groups[at])
+        while name in self.joined:
+            name = self.joined[name]
+        return name
+
+    def compare(self, one: int, others: np.ndarray) -> None:
+        """Link ``one`` to each other group that has a near copy of it among ``others``."""
+        small, large = np.minimum(self.sizes[others], self.sizes[one]), np.maximum(self.sizes[others], self.sizes[one])
+        others = others[small >= self.threshold * large]
+        if not len(others):
+            return
+        equal = self.brief[others] == self.brief[one]
+        first = np.ones(len(others), dtype=bool)
+        for i, j in _COUPLES[: self.couples[one]]:
+            first &= ~(equal[:, i] & equal[:, j])
+        likeliest = np.argsort(-equal.sum(axis=1), kind="stable")
+        mine = self.sets[one]
+        for x in others[likeliest[first[likeliest]]].tolist():
+            a, b = self.group(one), self.group(x)
+            if a == b:
+                continue
+            both = np.sort(np.concatenate([mine, self.sets[x]]), kind="stable")
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            if common > 0 and common >= self.threshold * (len(both) - common) - 1e-9:
+                self.joined[a] = b
+                self.links.append((int(self.ids[one]), int(self.ids[x])))
+
+    def found(self) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(self.cells, prepend=~self.cells[:1]))
+        sizes = np.diff(starts, append=len(self.cells))
+        short = np.repeat(sizes <= REACH + 1, sizes)
+        for step in range(1, REACH + 1):
+            x = np.flatnonzero((self.cells[:-step] == self.cells[step:]) & (self.groups[:-step] != self.groups[step:]) & short[step:])
+            for i in x[(self.brief[x] == self.brief[x + step]).sum(axis=1) >= MATCHES].tolist():
+                self.compare(i, np.array([i + step]))
         for start, size in zip(starts[sizes > REACH + 1].tolist(), sizes[sizes > REACH + 1].tolist()):
-            end = start + size
-            across = np.ascontiguousarray(brief[start:end].T)
-            for i in (start + np.flatnonzero(asks[start:end])).tolist():
+            across = np.ascontiguousarray(self.brief[start : start + size].T)
+            for i in (start + np.flatnonzero(self.asks[start : start + size])).tolist():
                 same = np.zeros(size, dtype=np.uint8)
                 for k in range(COORDINATES):
-                    same += across[k] == brief[i, k]
-                x = start + np.flatnonzero((same >= MATCHES) & (groups[start:end] != groups[i]))
-                a.append(np.full(len(x), ids[i]))
-                b.append(ids[x])
-        return _pairs(np.concatenate(a), np.concatenate(b))
+                    same += across[k] == self.brief[i, k]
+                self.compare(i, start + np.flatnonzero((same >= MATCHES) & (self.groups[start : start + size] != self.groups[i])))
+        links = np.array(self.links, dtype=np.int64).reshape(-1, 2)
+        return _pairs(links[:, 0], links[:, 1])
 
-    for part in parts:
-        if not part.num_rows:
-            continue
-        now = (*(part.column(c).to_numpy(zero_copy_only=False) for c in columns), _briefs(part))
-        rows = tuple(np.concatenate(x) for x in zip(kept, now)) if kept else now
-        last = int(np.searchsorted(rows[0], rows[0][-1]))  # its cell may go on in the next batch
-        kept = tuple(x[last:] for x in rows)
-        if last:
-            yield compared(*(x[:last] for x in rows))
-    if kept:
-        yield compared(*kept)
+
+def _asked(threshold: float):
+    def asked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: tuple | None = None
+        for part in parts:
+            if not part.num_rows:
+                continue
+            brief = np.frombuffer(b"".join(part.column("brief").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+            now = (*(part.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "couple", "id", "component", "asks", "shingles")), brief)
+            rows = tuple(np.concatenate(x) for x in zip(kept, now)) if kept else now
+            last = int(np.searchsorted(rows[0], rows[0][-1]))  # its cell may go on in the next batch
+            kept = tuple(x[last:] for x in rows)
+            if last:
+                yield _Cells(threshold, *(x[:last] for x in rows)).found()
+        if kept:
+            yield _Cells(threshold, *kept).found()
+
+    return asked
 
 
 def _sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,9 +304,9 @@ def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _skipped_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of different groups that agree on enough coordinates, among ``entries`` (id, component, signature)."""
-    posts = entries.mapInArrow(_coupled, "list long, id long, component long")
+def _skipped_links(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links that join different groups among ``entries`` (id, component, signature)."""
+    posts = entries.mapInArrow(_coupled, "list long, couple int, id long, component long")
     sizes = (
         posts.groupBy("list", "component").agg(F.count("*").alias("n"))
         .groupBy("list").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
@@ -271,16 +315,19 @@ def _skipped_pairs(entries: DataFrame) -> DataFrame:
     )
     # Row i of a list's cells holds a part of those who ask, column j a part of the whole list.
     row, column = "pmod(xxhash64(id), high)", "pmod(xxhash64(id, 1), wide)"
-    placed = posts.join(sizes, "list").withColumn("asks", F.expr("component <> main")).selectExpr(
-        "id", "component", "asks", "list",
+    placed = materialize(posts.join(sizes, "list").withColumn("asks", F.expr("component <> main")).selectExpr(
+        "id", "component", "asks", "couple", "list",
         f"""explode(array_union(
             transform(sequence(0L, high - 1), i -> struct(i as i, {column} as j)),
             if(asks, transform(sequence(0L, wide - 1), j -> struct({row} as i, j as j)), array()))) as at""",
-    ).selectExpr("id", "component", "asks", "xxhash64(list, at.i, at.j) as cell")
+    ).selectExpr("id", "component", "asks", "couple", "xxhash64(list, at.i, at.j) as cell"))
+    named = placed.select("id").distinct()
+    sets = texts.join(named.hint("shuffle_hash"), "id", "left_semi").mapInPandas(_sets, "id long, shingles binary")
     briefs = entries.select("id", "signature").mapInArrow(_brief, "id long, brief binary")
     return (
-        placed.join(briefs, "id").repartition("cell").sortWithinPartitions("cell")
-        .mapInArrow(_asked, "a long, b long").distinct()
+        placed.join(materialize(sets.join(briefs, "id")), "id").repartition("cell").sortWithinPartitions("cell")
+        .select("cell", "couple", "id", "component", "asks", "shingles", "brief")
+        .mapInArrow(_asked(threshold), "a long, b long")
     )
 
 
@@ -304,8 +351,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes.select("id", "signature").join(met.where("a = b").select(F.col("a").alias("id")), "id")
         .join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
     )
-    skipped = materialize(_skipped_pairs(entries).join(pairs, ["a", "b"], "left_anti"))
-    links = groups.toDF("a", "b").union(_links(skipped, texts, threshold))
+    links = groups.toDF("a", "b").union(_skipped_links(entries, texts, threshold))
     grouped = classes.drop("signature").join(connected_components(links), "id", "left")
     component = grouped.select(*same_set, F.coalesce("component", "id").alias("component_id"))
     out = signed.drop("signature").join(component, same_set, "left").select(
