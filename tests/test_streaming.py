@@ -96,3 +96,21 @@ def test_daily_index_merge_equals_batch_index(spark):
     # The late positive of person 2 moved the first positive to 4/1.
     p2 = got.filter(F.col("PERSON_ID") == 2).collect()
     assert len(p2) == 1 and p2[0]["src_order"] == 9 and p2[0]["flag_seq"] == "1010"
+
+
+def test_last_person_of_a_bucket_leaves_the_index(spark):
+    """A late record of the same time replaces the only positive of a made-up person."""
+    table = os.path.join(tempfile.mkdtemp(prefix="testtrail-index-"), "index")
+    pcr, neg = "CoViD19 RT-PCR", "Not Detected"
+    records = [
+        (2, "a_1.csv", 1, 10, "3/1/2020 8:00:00", "2019-nCoV DETECTED", pcr, 0),
+        (3, "a_1.csv", 1, 10, "3/3/2020 8:00:00", neg, pcr, 0),
+        (4, "a_1.csv", 1, 10, "3/5/2020 8:00:00", neg, pcr, 0),
+        (1, "a_1.csv", 1, 10, "3/1/2020 8:00:00", neg, pcr, 1),
+    ]
+    raw = _raw(spark, records)
+    index.merge_through_day(spark, raw, table, DAY.date(), n_buckets=4)
+    assert index.read_index(spark, table).count() == 1
+    index.merge_through_day(spark, raw, table, (DAY + dt.timedelta(days=1)).date(), n_buckets=4)
+    assert index.index_rows(tables.type_lab_tests(raw)).count() == 0
+    assert index.read_index(spark, table).count() == 0

@@ -57,7 +57,7 @@ def index_rows(typed: DataFrame, rows_per_slice: int | None = config.ROWS_PER_SL
 def _read_index(spark: SparkSession, table_dir: str) -> DataFrame:
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], INDEX_SCHEMA)
-    return spark.read.schema(INDEX_SCHEMA).parquet(table_dir)
+    return spark.read.schema(INDEX_SCHEMA).parquet(table_dir).filter(F.col("src_order").isNotNull())
 
 
 def merge_people(
@@ -68,6 +68,9 @@ def merge_people(
 
     The new content of the touched buckets is written to the shared checkpoint
     folder before the overwrite, so the write never reads the files it replaces.
+    Each rewritten bucket also gets a row without ``src_order``, hidden from readers:
+    a dynamic overwrite leaves buckets without rows as they were, and so would keep
+    the last person of a bucket after they stop qualifying.
     """
     ids = touched_ids.select("PERSON_ID").distinct()
     their_tests = all_typed.join(ids, all_typed["PERSON_ID"].eqNullSafe(ids["PERSON_ID"]), "left_semi")
@@ -78,7 +81,8 @@ def merge_people(
         current.join(buckets, BUCKET, "left_semi")
         .join(ids, current["PERSON_ID"].eqNullSafe(ids["PERSON_ID"]), "left_anti")
     )
-    new_content = materialize(kept.unionByName(fresh.select(*INDEX_SCHEMA.fieldNames())))
+    markers = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in INDEX_SCHEMA if f.name != BUCKET], BUCKET)
+    new_content = materialize(kept.unionByName(fresh.select(*INDEX_SCHEMA.fieldNames())).unionByName(markers))
     (
         new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(table_dir)
