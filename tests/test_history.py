@@ -45,10 +45,18 @@ def all_sequences(max_len):
     return out
 
 
-def _labels(spark, seqs, rows_per_slice):
-    hist = H.histories(valid_rows(spark, seqs), rows_per_slice=rows_per_slice)
-    first = H.entity_first_anchored(hist).select("PERSON_ID", "flag_seq", "patterns", "patterns2", "n_anchored")
-    labels = {r[0]: tuple(r[1:]) for r in first.collect()}
+ONE_SLICE = 10**11
+DAY = 86_400
+COLUMNS = ["PERSON_ID", "flag_seq", "patterns", "patterns2", "n_anchored", "diff_max", "diff_min"]
+
+
+def _labels(spark, seqs, slice_seconds):
+    valid = valid_rows(spark, seqs)
+    hist = H.histories(valid, slice_seconds=slice_seconds)
+    first = H.first_positives(valid, slice_seconds=slice_seconds).select("src_order", *COLUMNS).collect()
+    by_row = hist.filter("_anch and flag = 1 and RESULT_num = 1").select("src_order", *COLUMNS).collect()
+    assert sorted(first) == sorted(by_row)
+    labels = {r[1]: tuple(r[2:]) for r in first}
     gaps = {}
     for r in H.spells(hist).select("PERSON_ID", "spell_no", "gap_days").collect():
         gaps.setdefault(r[0], []).append((r[1], r[2]))
@@ -57,21 +65,22 @@ def _labels(spark, seqs, rows_per_slice):
 
 def test_exhaustive_short_histories(spark):
     seqs = all_sequences(7)
-    for rows_per_slice in (None, 2):
-        labels, gaps = _labels(spark, seqs, rows_per_slice)
+    for slice_seconds in (ONE_SLICE, 2 * DAY, 3 * DAY, 3_600):
+        labels, gaps = _labels(spark, seqs, slice_seconds)
         for pid, seq in seqs.items():
             m = model(seq)
             if m is None:
                 assert pid not in labels
                 continue
             sig, lib, cons, n, g = m
-            assert labels[pid] == (sig, lib, cons, n), (seq, rows_per_slice)
-            assert gaps.get(pid, []) == g, (seq, rows_per_slice)
+            extremes = (max(g), min(g)) if g else (None, None)
+            assert labels[pid] == (sig, lib, cons, n, *extremes), (seq, slice_seconds)
+            assert gaps.get(pid, []) == g, (seq, slice_seconds)
 
 
 def test_conservative_implies_liberal(spark):
-    labels, _ = _labels(spark, all_sequences(6), None)
-    for sig, lib, cons, _ in labels.values():
+    labels, _ = _labels(spark, all_sequences(6), DAY)
+    for _, lib, cons, *_ in labels.values():
         if cons == "Abnormal":
             assert lib == "Abnormal"
 
@@ -80,14 +89,13 @@ def test_dedup_keeps_first_in_file_order(spark):
     # Person 1: a negative then a positive at the same time; person 2: the reverse.
     df = valid_rows(spark, {1: [0], 2: [1]})
     extra = valid_rows(spark, {1: [1], 2: [0]}).withColumn("src_order", F.col("src_order") + 100)
-    sliced, layout = H.prepare(df.unionByName(extra), "PERSON_ID", rows_per_slice=None)
-    kept = {r[0]: r[1] for r in H.dedup_first_per_time(sliced, layout).select("PERSON_ID", "RESULT_num").collect()}
+    kept = {r[0]: r[1] for r in H.first_per_time(df.unionByName(extra)).select("PERSON_ID", "RESULT_num").collect()}
     assert kept == {1: 0, 2: 1}
 
 
 def test_null_person_is_one_entity(spark):
-    hist = H.histories(valid_rows(spark, {None: [1, 0, 1], 5: [1, 1]}), rows_per_slice=None)
-    got = {r[0]: r[1] for r in H.entity_first_anchored(hist).select("PERSON_ID", "flag_seq").collect()}
+    valid = valid_rows(spark, {None: [1, 0, 1], 5: [1, 1]})
+    got = {r[0]: r[1] for r in H.first_positives(valid).select("PERSON_ID", "flag_seq").collect()}
     assert got == {None: "101", 5: "1"}
 
 
@@ -101,23 +109,33 @@ def test_gap_from_first_negative(spark):
         (3, 7, 70, dt.datetime(2020, 3, 3, 0), 0, 1, "1"),
         (4, 7, 70, dt.datetime(2020, 3, 4, 12), 1, 1, "1"),
     ]
-    hist = H.histories(spark.createDataFrame(rows, VALID_SCHEMA), rows_per_slice=None)
+    hist = H.histories(spark.createDataFrame(rows, VALID_SCHEMA))
     assert [r[0] for r in H.spells(hist).select("gap_days").collect()] == [2.5]
 
 
-def test_split_and_plain_layouts_agree_on_one_large_entity(spark):
-    seq = [1, 0, 0, 1, 1, 0, 1, 0, 0, 0, 1, 1, 1, 0, 1] * 4
+def test_slices_of_any_width_agree(spark):
+    seq = [0, 1, 0, 0, 1, 1, 0, 1, 0, 0, 0, 1, 1, 1, 0, 1] * 4
     valid = valid_rows(spark, {1: seq, 2: [0, 1, 0]}, step_hours=5)
-    # A superset of the keys, as the raw table is: person 2 looks large there but is not.
-    sizes = valid.select("PERSON_ID").unionByName(
-        spark.createDataFrame([(2,)] * 10 + [(None,)] * 2, "PERSON_ID long"),
-    )
-    for rps, counted in ((None, None), (3, None), (7, None), (7, sizes), (3, sizes), (1000, sizes)):
-        hist = H.histories(valid, rows_per_slice=rps, sizes=counted)
-        rows = hist.filter("_anch").select("src_order", "flag", "run_no", "_pos").orderBy("src_order").collect()
-        if rps is None:
-            ref = rows
-        else:
-            assert rows == ref
+    columns = ["src_order", "flag", "_pos", "_prev", "_anch", "_start", "run_no", "_spell_start", *H.LABELS]
+    expected = None
+    for slice_seconds in (ONE_SLICE, 3 * DAY, DAY, 3_600):
+        hist = H.histories(valid, slice_seconds=slice_seconds)
+        rows = hist.select(columns).orderBy("src_order").collect()
+        expected = expected or rows
+        assert rows == expected
         runs = H.runs(hist).filter(~F.col(E.KN) & (F.col(E.KV) == 1)).orderBy("run_no").select("value", "length").collect()
         assert [tuple(r) for r in runs][:3] == [(1, 1), (0, 2), (1, 2)]
+
+
+def test_stray_dates_and_missing_times_leave_slices_balanced(spark):
+    rows = spark.range(250_000).select(
+        F.col("id").alias("src_order"), F.lit(1).alias("PERSON_ID"),
+        F.when(F.col("id") == 0, F.lit("1900-01-01").cast("timestamp"))
+        .when(F.col("id") < 50_000, F.timestamp_seconds(1_600_000_000 + F.col("id") * 60)).alias("DATE_COLLECTED"),
+    )
+    sizes = E.sliced(rows, "PERSON_ID", "DATE_COLLECTED", "src_order").groupBy(E.SLICE).count()
+    by_time = {r[0]: r[1] for r in sizes.collect()}
+    dated = [n for s, n in by_time.items() if s < 1 << 50]
+    assert sum(by_time.values()) == 250_000
+    assert max(dated) == 60 and len(dated) > 800
+    assert max(by_time.values()) <= E.LINES_PER_SLICE

@@ -31,9 +31,9 @@ def test_exact_median_day(spark):
         (8, 3, dt.datetime(2021, 2, 3)),
     ]
     df = spark.createDataFrame(rows, schema)
-    for rps in (None, 1):
-        got = {r[0]: r[1] for r in M.median_collection_day(df, rows_per_slice=rps).collect()}
-        assert got == {1: dt.date(2021, 1, 2), 2: None, 3: dt.date(2021, 2, 3)}, rps
+    for seconds in (10**11, 3_600):
+        got = {r[0]: r[1] for r in M.median_collection_day(df, slice_seconds=seconds).collect()}
+        assert got == {1: dt.date(2021, 1, 2), 2: None, 3: dt.date(2021, 2, 3)}, seconds
 
 
 def _scored(spark, rows):

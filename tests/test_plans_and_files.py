@@ -10,17 +10,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_core_is_one_exchange_without_python(spark):
-    hist = H.histories(valid_rows(spark, {1: [1, 0, 0, 1], 2: [0, 1]}), rows_per_slice=None)
-    plan = _plan(H.entity_first_anchored(hist).select("PERSON_ID", "flag_seq", "patterns", "patterns2"))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+def test_entity_labels_take_two_exchanges_and_no_join(spark):
+    first = H.first_positives(valid_rows(spark, {1: [1, 0, 0, 1], 2: [0, 1]}))
+    plan = _plan(first.select("PERSON_ID", "flag_seq", "patterns", "patterns2"))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan, plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_history_jobs_read_the_tests_at_most_twice(spark, data_root):
+    from testtrail.plans import repositivity as R
+    d = os.path.join(data_root, "sf0.001")
+    for job, scans in ((R.gap_extremes, 1), (R.repositive_index_table, 1), (R.repositive_gaps_person, 1),
+                       (R.repositive_long_table, 2), (R.repositive_gaps_long_person, 2)):
+        assert _plan(job(spark, d)).count("FileScan parquet") == scans, job.__name__
+
+
 def test_scan_prunes_columns(spark, data_root):
     from testtrail.plans import repositivity as R
     d = os.path.join(data_root, "sf0.001")
-    plan = _plan(R.classify_conservative(spark, d, rows_per_slice=None))
+    plan = _plan(R.classify_conservative(spark, d))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("RESULT_VERIFY_DATE" not in line and "received_at" not in line for line in scan), scan
 

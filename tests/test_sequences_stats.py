@@ -22,11 +22,11 @@ def test_sequences_null_runs_order_and_copies(spark):
         # null encounter is one entity
         (8, None, t, 0, 3), (9, None, t + dt.timedelta(days=1), 1, 3),
     ]
-    for rps in (None, 2):
+    for seconds in (10**11, 86_400, 3_600):
         seqs = P.entity_sequences(_typed(spark, rows), "ENCNTR_ID", {"PCR_seq": "RESULT_num", "ASSAY_seq": "ASSAY_num"},
-                                  rows_per_slice=rps)
+                                  slice_seconds=seconds)
         got = {r[0]: (r[1], r[2], r[3]) for r in seqs.select("ENCNTR_ID", "PCR_seq", "ASSAY_seq", "n_tests").collect()}
-        assert got == {1: ("1NANA1", "1NA1", 4), 2: ("01", "2", 3), None: ("01", "3", 2)}, rps
+        assert got == {1: ("1NANA1", "1NA1", 4), 2: ("01", "2", 3), None: ("01", "3", 2)}, seconds
 
 
 def test_sequence_frequency_shares(spark):

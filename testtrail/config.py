@@ -54,5 +54,5 @@ CONSERVATIVE_RUN = 2
 PANEL_FIRST_YEAR = 2020
 ENTRY_AFTER = "2020-01-01"
 
-# Entities with more rows than this are split into time slices for ordered work.
-ROWS_PER_SLICE = 1_000_000
+# Ordered work on one entity's tests is done in spans of this many seconds.
+SLICE_SECONDS = 3_600

@@ -1,261 +1,83 @@
-"""Ordered per-entity scans that stay balanced when one entity is huge.
-
-A history operator needs each entity's rows in order (time, then a
-tie-breaker). The plain way is a window partitioned by the entity, which sends
-every row of an entity to one task. When one entity holds a large share of all
-rows (a placeholder person for unregistered samples, a null id), that task
-becomes the whole job.
-
-Here an entity's rows are cut into *slices* of consecutive time:
-
-* ordinary entities have one slice (``_slice = 0``);
-* an entity with more than ``rows_per_slice`` rows gets about
-  ``rows / rows_per_slice`` equal-width time slices, with null times in a last
-  slice of their own. Rows with equal times always share a slice.
-
-Windows run per ``(entity, slice)``; a small table with one row per slice then
-carries what crosses a slice boundary (row counts, running sums, the last value,
-running maxima), and is joined back on the same keys the rows are already
-partitioned by. Only the entities that are split need that table.
-
-Entity keys may be null and null is one entity. Each key becomes a pair of
-non-null columns ``(_kn, _kv)`` — is-null and the value with nulls replaced —
-so that joins on them are plain equi-joins whose partitioning matches the
-windows' and no extra exchange is planned.
+"""Ordered work on each entity's rows, whatever the size of an entity.
+
+Windows over a person's tests in time order would put all rows of one entity in
+one task, and a placeholder person may hold a tenth of all rows. So rows are
+grouped by entity and *slice*, a fixed span of time (an hour unless told
+otherwise):
+
+* windows run inside a slice, so a task never needs more than one entity's rows
+  of one hour;
+* each slice is summed up in one row, and windows over these rows carry counts,
+  last values and maxima across slices. An entity has at most as many of them as
+  there are hours in the data, not as many as it has tests.
+
+The plan is the same for every entity and every input size. A stray date from
+another century is a slice of its own and does not change the others. Rows without
+a time come last, in slices of :data:`LINES_PER_SLICE` consecutive source lines.
+
+Entity keys may be null and null is one entity. Each key becomes a pair of non-null
+columns ``(_kn, _kv)`` (is-null, and the value with nulls replaced), so that joins on
+them are plain equi-joins on the partitioning that the windows already have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from testtrail import config
 
-KN, KV, SLICE, RN, SPLIT = "_kn", "_kv", "_slice", "_rn", "_split"
+KN, KV, SLICE = "_kn", "_kv", "_slice"
 ENTITY = [KN, KV]
 PARTS = [KN, KV, SLICE]
-
-
-def _default_for(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, (T.DateType,)):
-        return F.lit("1970-01-01").cast("date")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit(0).cast("timestamp").cast(dtype)
-    return F.lit(0).cast(dtype)
+LINES_PER_SLICE = 100_000
+#: Slice numbers of rows without a time start here, after every hour of any calendar.
+_TIMELESS = 1 << 50
 
 
 def with_entity(df: DataFrame, key: str) -> DataFrame:
-    """Add the null-safe key pair ``(_kn, _kv)`` for ``key``."""
+    """Add the null-safe key pair ``(_kn, _kv)`` for a text or number column ``key``."""
     dtype = df.schema[key].dataType
-    return df.withColumns({
-        KN: F.col(key).isNull(),
-        KV: F.coalesce(F.col(key), _default_for(dtype)),
-    })
-
-
-def null_safe_key_cond(left: DataFrame, right: DataFrame, lkey: str, rkey: str) -> Column:
-    """Join condition on which null matches null."""
-    return left[lkey].eqNullSafe(right[rkey])
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a history table is partitioned: by entity, or by entity and time slice."""
-
-    split: bool
-
-    @property
-    def parts(self) -> list[str]:
-        return PARTS if self.split else ENTITY
+    missing = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+    return df.withColumns({KN: F.col(key).isNull(), KV: F.coalesce(F.col(key), missing)})
 
 
-def assign_slices(
-    df: DataFrame,
-    time: str,
-    rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    sizes: DataFrame | None = None,
-) -> tuple[DataFrame, Layout]:
-    """Add ``_slice``: 0 for ordinary entities, a time-slice number for large ones.
+def key_column(key: str) -> Column:
+    """The entity key under its own name again, null included."""
+    return F.when(~F.col(KN), F.col(KV)).alias(key)
 
-    Needs ``(_kn, _kv)``. The split table lists the largest entities over
-    ``rows_per_slice`` rows, one at most for so many rows of input; it is brought to
-    the driver and broadcast whatever the input size. When it is empty the
-    layout is per entity and no stitching is planned; ``rows_per_slice=None``
-    skips the check.
 
-    ``sizes`` (with ``(_kn, _kv)``) is an optional cheaper table to count on,
-    such as the key column of the raw table ``df`` is derived from: its count
-    per entity must be at least the entity's count in ``df``. Only entities over
-    the threshold there are then counted and bounded in ``df``, so when no
-    entity is large the check reads one column and parses nothing.
-    """
-    if rows_per_slice is None:
-        return df.withColumns({SLICE: F.lit(0).cast("long"), SPLIT: F.lit(False)}), Layout(split=False)
-    t = F.unix_micros(F.col(time).cast("timestamp"))
-    candidates = df
-    if sizes is not None:
-        heavy = (
-            sizes.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > rows_per_slice)
-            .collect()
-        )
-        if not heavy:
-            return df.withColumns({SLICE: F.lit(0).cast("long"), SPLIT: F.lit(False)}), Layout(split=False)
-        key_schema = T.StructType([
-            T.StructField(KN, T.BooleanType(), False),
-            T.StructField(KV, df.schema[KV].dataType, False),
-        ])
-        keys = df.sparkSession.createDataFrame([(r[KN], r[KV]) for r in heavy], key_schema)
-        candidates = df.join(F.broadcast(keys), on=ENTITY, how="left_semi")
-    big_rows = (
-        candidates.groupBy(*ENTITY)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-        .filter(F.col("_n") > rows_per_slice)
-        .collect()
-    )
-    if not big_rows:
-        return df.withColumns({SLICE: F.lit(0).cast("long"), SPLIT: F.lit(False)}), Layout(split=False)
-    spark = df.sparkSession
-    schema = T.StructType([
-        T.StructField(KN, T.BooleanType(), False),
-        T.StructField(KV, df.schema[KV].dataType, False),
-        T.StructField("_ns", T.LongType()),
-        T.StructField("_lo", T.LongType()),
-        T.StructField("_width", T.LongType()),
-    ])
-    split_rows = []
-    for r in big_rows:
-        ns = -(-r["_n"] // rows_per_slice)
-        lo, hi = r["_lo"], r["_hi"]
-        width = None if lo is None else (hi - lo) // ns + 1
-        split_rows.append((r[KN], r[KV], ns, lo, width if width is not None else 1))
-    big = spark.createDataFrame(split_rows, schema)
-    joined = df.join(F.broadcast(big), on=ENTITY, how="left")
-    slice_no = (
-        F.when(F.col("_ns").isNull(), F.lit(0))
-        .when(t.isNull() | F.col("_lo").isNull(), F.col("_ns"))
-        .otherwise(F.floor((t - F.col("_lo")) / F.col("_width")))
-        .cast("long")
-    )
-    return (
-        joined.withColumns({SLICE: slice_no, SPLIT: F.col("_ns").isNotNull()}).drop("_ns", "_lo", "_width"),
-        Layout(split=True),
-    )
+def sliced(df: DataFrame, key: str, time: str, tie: str, slice_seconds: int = config.SLICE_SECONDS) -> DataFrame:
+    """Add ``(_kn, _kv)`` and ``_slice``; slices of an entity follow each other in order of (time, tie)."""
+    hour = F.floor(F.unix_seconds(F.col(time)) / F.lit(slice_seconds))
+    timeless = F.lit(_TIMELESS) + F.floor(F.coalesce(F.col(tie), F.lit(0)) / F.lit(LINES_PER_SLICE))
+    return with_entity(df, key).withColumn(SLICE, F.coalesce(hour, timeless).cast("long"))
 
 
-def entity_window(layout: Layout, order: Sequence[Column]):
-    return Window.partitionBy(*layout.parts).orderBy(*order)
+def in_slice(time: str, tie: str):
+    """Window over an entity's rows of one slice, in order."""
+    return Window.partitionBy(*PARTS).orderBy(F.col(time).asc_nulls_last(), F.col(tie).asc())
 
 
-def scan(
-    df: DataFrame,
-    layout: Layout,
-    order: Sequence[Column],
-    sums: dict[str, Column] | None = None,
-    lags: dict[str, Column] | None = None,
-    maxes_before: dict[str, Column] | None = None,
-    position: str | None = None,
-) -> DataFrame:
-    """Running values over each entity's whole ordered history.
+def up_to_here(window):
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    * ``sums``: running sum including the current row;
-    * ``lags``: the value at the previous row (null on the entity's first row);
-    * ``maxes_before``: maximum over the rows strictly before;
-    * ``position``: 1-based row number in the entity.
 
-    With a split layout, values crossing slice boundaries come from a per-slice
-    summary of the split entities, joined back on ``(_kn, _kv, _slice)``.
-    """
-    sums, lags, maxes_before = sums or {}, lags or {}, maxes_before or {}
-    w = entity_window(layout, order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    if not layout.split:
-        cols = (
-            {k: F.sum(e).over(run) for k, e in sums.items()}
-            | {k: F.lag(e).over(w) for k, e in lags.items()}
-            | {k: F.max(e).over(before) for k, e in maxes_before.items()}
-        )
-        if position:
-            cols[position] = F.row_number().over(w).cast("long")
-        return df.withColumns(cols)
+def before(window):
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    local = df.withColumns(
-        {RN: F.row_number().over(w)}
-        | {f"_s_{k}": F.sum(e).over(run) for k, e in sums.items()}
-        | {f"_l_{k}": F.lag(e).over(w) for k, e in lags.items()}
-        | {f"_m_{k}": F.max(e).over(before) for k, e in maxes_before.items()}
-    )
-    summary = local.filter(F.col(SPLIT)).groupBy(*PARTS).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.sum(e).alias(f"_S_{k}") for k, e in sums.items()],
-        *[F.max_by(e, F.col(RN)).alias(f"_L_{k}") for k, e in lags.items()],
-        *[F.max(e).alias(f"_M_{k}") for k, e in maxes_before.items()],
-    )
-    ws = Window.partitionBy(*ENTITY).orderBy(SLICE)
-    prior = ws.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        summary.select(
-            *PARTS,
-            F.sum("_cnt").over(prior).alias("_pre_cnt"),
-            *[F.sum(f"_S_{k}").over(prior).alias(f"_pre_s_{k}") for k in sums],
-            *[F.lag(f"_L_{k}").over(ws).alias(f"_pre_l_{k}") for k in lags],
-            *[F.max(f"_M_{k}").over(prior).alias(f"_pre_m_{k}") for k in maxes_before],
-        )
-    )
-    out = local.join(carried, on=PARTS, how="left")
-    cols: dict[str, Column] = {}
-    for k in sums:
-        cols[k] = F.col(f"_s_{k}") + F.coalesce(F.col(f"_pre_s_{k}"), F.lit(0))
-    for k in lags:
-        cols[k] = F.when(F.col(RN) == 1, F.col(f"_pre_l_{k}")).otherwise(F.col(f"_l_{k}"))
-    for k in maxes_before:
-        cols[k] = F.greatest(F.col(f"_m_{k}"), F.col(f"_pre_m_{k}"))
-    if position:
-        cols[position] = (F.col(RN) + F.coalesce(F.col("_pre_cnt"), F.lit(0))).cast("long")
-    internal = (
-        [RN, "_pre_cnt"]
-        + [c for k in sums for c in (f"_s_{k}", f"_pre_s_{k}")]
-        + [c for k in lags for c in (f"_l_{k}", f"_pre_l_{k}")]
-        + [c for k in maxes_before for c in (f"_m_{k}", f"_pre_m_{k}")]
-    )
-    return out.withColumns(cols).drop(*internal)
 
+def slices_in_order():
+    """Window over one row per slice: an entity's slices in order."""
+    return Window.partitionBy(*ENTITY).orderBy(SLICE)
 
-def totals(df: DataFrame, layout: Layout, aggs: dict[str, tuple[str, Column]]) -> DataFrame:
-    """Attach entity-wide aggregates to every row.
 
-    ``aggs`` maps an output name to ``(kind, expr)`` with kind ``sum``, ``min``
-    or ``max``. Per entity it is a window on the existing partitioning. With a
-    split layout each slice is aggregated where it lies, the per-slice results
-    are combined per entity on the small summary and joined back on
-    ``(_kn, _kv, _slice)``, so the rows do not move.
-    """
-    fn = {"sum": F.sum, "min": F.min, "max": F.max}
-    if not layout.split:
-        we = Window.partitionBy(*ENTITY)
-        return df.withColumns({k: fn[kind](e).over(we) for k, (kind, e) in aggs.items()})
-    # Ordinary entities have one slice: a window on the slice is the entity total.
-    wp = Window.partitionBy(*PARTS)
-    local = df.withColumns({f"_w_{k}": fn[kind](e).over(wp) for k, (kind, e) in aggs.items()})
-    per_slice = local.filter(F.col(SPLIT)).groupBy(*PARTS).agg(
-        *[fn[kind](e).alias(f"_T_{k}") for k, (kind, e) in aggs.items()]
-    )
-    we = Window.partitionBy(*ENTITY)
-    per_entity = per_slice.select(
-        *PARTS, *[fn[kind](f"_T_{k}").over(we).alias(f"_e_{k}") for k, (kind, _) in aggs.items()]
-    )
-    joined = local.join(per_entity, on=PARTS, how="left")
-    return joined.withColumns({
-        k: F.when(F.col(SPLIT), F.col(f"_e_{k}")).otherwise(F.col(f"_w_{k}")) for k in aggs
-    }).drop(*[c for k in aggs for c in (f"_w_{k}", f"_e_{k}")])
+def all_slices():
+    return Window.partitionBy(*ENTITY)
 
 
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(KN, KV, SLICE, RN, SPLIT)
+def distinct_lines(rows: DataFrame, time: str, tie: str) -> DataFrame:
+    """Sliced rows with whole-row repeats of a source line (equal ``tie``) counted once."""
+    repeat = F.coalesce(F.lag(tie).over(in_slice(time, tie)) == F.col(tie), F.lit(False))
+    return rows.withColumn("_repeat", repeat).filter(~F.col("_repeat")).drop("_repeat")

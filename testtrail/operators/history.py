@@ -1,22 +1,21 @@
 """Re-positivity operators on per-entity test histories.
 
-An entity (a person or an encounter) has a history: its valid tests ordered
-by collection time, then ``src_order``. The operators here
-
-* keep the first test per entity and collection time (``dedup_by_timestamp``);
-* count positives so far (``flag``) and cut the history at the first positive
-  (the *anchored* history);
-* split it into runs of equal results, which gives the collapsed signature
-  (``flag_seq``, e.g. ``101``), the liberal label (some negative later followed
-  by a positive) and the conservative one (at least ``k`` consecutive negatives
-  followed by a positive);
-* measure negative spells: days from a spell's first negative to the positive
-  that ends it.
-
-All of it is one pass over data partitioned by ``(entity, slice)``
-(see :mod:`testtrail.operators.entity`); nothing collects a history into one
-row. Because anchored histories start with 1 and alternate, the signature is
-``1010...`` cut to the number of runs, so it is built from a count.
+An entity (a person or an encounter) has a history: its valid tests ordered by
+collection time, then ``src_order``, the first one kept where several share a time.
+Results are 0 or 1. The *anchored* history starts at the first positive. It
+alternates between runs of positives and runs of negatives, so
+
+* a run starts wherever a result differs from the one before, with 0 assumed before
+  the first test;
+* the collapsed signature (``flag_seq``) is ``1010...`` cut to the number of runs;
+* the liberal label is ``Abnormal`` from three runs on, the conservative one if some
+  positive follows at least ``k`` negatives that follow a positive;
+* a negative spell lasts from the first negative of a run to the positive that ends it.
+
+Runs are counted inside time slices first; one row per slice carries what crosses
+from one slice to the next (see :mod:`testtrail.operators.entity`).
+:func:`first_positives` needs only those rows. :func:`histories` joins them back to
+the tests, on the keys by which the tests are already partitioned.
 """
 
 from __future__ import annotations
@@ -30,10 +29,9 @@ from testtrail.operators import entity as E
 TIME = "DATE_COLLECTED"
 ORDER_TIE = "src_order"
 RESULT = "RESULT_num"
+DAY_MICROS = 86_400_000_000.0
 
-
-def history_order(time: str = TIME, tie: str = ORDER_TIE) -> list[Column]:
-    return [F.col(time).asc_nulls_last(), F.col(tie).asc()]
+LABELS = ["n_anchored", "n_runs", "flag_seq", "patterns", "patterns2", "diff_max", "diff_min"]
 
 
 def signature_from_runs(n_runs: Column) -> Column:
@@ -47,119 +45,154 @@ def liberal_label(n_runs: Column) -> Column:
     return F.when(n_runs.isNull(), F.lit(None).cast("string")).when(n_runs <= 2, "Normal").otherwise("Abnormal")
 
 
-def prepare(
-    df: DataFrame,
-    key: str,
-    time: str = TIME,
-    rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    sizes: DataFrame | None = None,
-) -> tuple[DataFrame, E.Layout]:
-    """Attach the entity key pair and time slices to a table of tests.
+def days_between(start: Column, end: Column) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(DAY_MICROS)
+
 
-    ``sizes`` optionally holds ``key`` for a superset of the rows (e.g. the raw
-    table); large entities are then found by counting there.
+def first_per_time(valid: DataFrame, key: str = "PERSON_ID", slice_seconds: int = config.SLICE_SECONDS) -> DataFrame:
+    """The first test, by ``src_order``, per entity and collection time, with its entity and slice columns.
+
+    Equal times share a slice. Whole-row repeats of a source line go with the rest;
+    tests without a time are all kept.
     """
-    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
-    return E.assign_slices(E.with_entity(df, key), time, rows_per_slice, sizes=counted)
+    rows = E.sliced(valid, key, TIME, ORDER_TIE, slice_seconds)
+    same = F.lag(TIME).over(E.in_slice(TIME, ORDER_TIE)) == F.col(TIME)
+    return rows.withColumn("_same", F.coalesce(same, F.lit(False))).filter(~F.col("_same")).drop("_same")
 
 
-def dedup_first_per_time(
-    sliced: DataFrame, layout: E.Layout, time: str = TIME, tie: str = ORDER_TIE,
-) -> DataFrame:
-    """Keep the first row, by ``tie``, per entity and ``time``.
+def _counted_in_slices(deduped: DataFrame) -> DataFrame:
+    """Tests with what their own slice says about them.
 
-    Equal times share a slice, so a lag inside the slice decides it. Whole-row
-    repeats of a source line go with it.
+    Adds the position ``_n``, the previous result ``_prev``, whether the result differs
+    from it (``_change``), positives and changes so far (``_n_pos``, ``_n_change``) and
+    position and time of the last change before this test (``_change_n``, ``_change_t``).
     """
-    w = E.entity_window(layout, history_order(time, tie))
-    prev = F.lag(F.col(time)).over(w)
-    first = F.row_number().over(w) == 1
-    return (
-        sliced.withColumn("_keep", first | prev.isNull() | (prev != F.col(time)) | F.col(time).isNull())
-        .filter("_keep")
-        .drop("_keep")
-    )
+    w = E.in_slice(TIME, ORDER_TIE)
+    rows = deduped.withColumns({"_n": F.row_number().over(w), "_prev": F.lag(RESULT).over(w)})
+    rows = rows.withColumn("_change", F.coalesce(F.col("_prev") != F.col(RESULT), F.lit(False)))
+    return rows.withColumns({
+        "_n_pos": F.count_if(F.col(RESULT) == 1).over(E.up_to_here(w)),
+        "_n_change": F.count_if("_change").over(E.up_to_here(w)),
+        "_change_n": F.max(F.when(F.col("_change"), F.col("_n"))).over(E.before(w)),
+        "_change_t": F.max(F.when(F.col("_change"), F.col(TIME))).over(E.before(w)),
+    })
 
 
-def annotate(
-    deduped: DataFrame,
-    layout: E.Layout,
-    k: int = config.CONSERVATIVE_RUN,
-    time: str = TIME,
-    tie: str = ORDER_TIE,
-) -> DataFrame:
-    """Annotate every de-duplicated test with history values.
-
-    Adds ``flag`` (positives so far, this row included), ``_pos`` (position in
-    the entity), ``_prev`` (previous result), ``_anch`` (row is in the anchored
-    history), ``_start`` (row starts a run of the anchored history), ``run_no``
-    (run number within the anchored history), ``_spell_start`` (time of the
-    previous run start) and ``_cons_hit`` (this positive follows at least ``k``
-    negatives, all after the first positive).
+def _slice_summary(rows: DataFrame, k: int, kept: list[str]) -> DataFrame:
+    """One row per slice: what came before it, and the labels of its entity.
+
+    ``kept`` columns of the slice's first positive test are in ``_first_<name>``, each
+    by itself, so that a query reads only those it uses.
     """
-    order = history_order(time, tie)
-    is_pos = (F.col(RESULT) == 1).cast("long")
-    first = E.scan(
-        deduped, layout, order,
-        sums={"flag": F.coalesce(is_pos, F.lit(0))},
-        lags={"_prev": F.col(RESULT)},
-        position="_pos",
-    )
-    # The first positive always starts a run: every earlier result is 0 or absent.
-    first = first.withColumn("_anch", F.col("flag") >= 1).withColumn(
-        "_start",
-        F.col("_anch") & (F.col("_prev").isNull() | (F.col("_prev") != F.col(RESULT))),
-    )
-    start_here = F.col("_start")
-    second = E.scan(
-        first, layout, order,
-        sums={"run_no": F.when(start_here, 1).otherwise(0).cast("long")},
-        maxes_before={
-            "_prev_start_pos": F.when(start_here, F.col("_pos")),
-            "_spell_start": F.when(start_here, F.col(time)),
-        },
-    )
-    cons = (
-        start_here & (F.col(RESULT) == 1) & (F.col("flag") >= 2)
-        & ((F.col("_pos") - F.col("_prev_start_pos")) >= k)
+    change, closes = F.col("_change"), F.col("_change") & (F.col(RESULT) == 1)
+    gap = F.when(closes, days_between(F.col("_change_t"), F.col(TIME)))
+    first = [F.min_by(c, F.when(F.col(RESULT) == 1, F.col("_n"))).alias(f"_first_{c}") for c in kept]
+    slices = rows.groupBy(*E.PARTS).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col(RESULT) == 1).alias("_positives"),
+        F.count_if(change).alias("_changes"),
+        F.min_by(RESULT, "_n").alias("_r1"), F.min(TIME).alias("_t1"), F.max_by(RESULT, "_n").alias("_r_end"),
+        F.min(F.when(change, F.col("_n"))).alias("_c1_n"), F.min(F.when(change, F.col(TIME))).alias("_c1_t"),
+        F.max(F.when(change, F.col("_n"))).alias("_cz_n"), F.max(F.when(change, F.col(TIME))).alias("_cz_t"),
+        F.count_if(closes & (F.col("_n") - F.col("_change_n") >= k)).alias("_hits"),
+        F.max(gap).alias("_gap_max"), F.min(gap).alias("_gap_min"),
+        *first,
     )
-    return second.withColumn("_cons_hit", F.coalesce(cons, F.lit(False)))
+    in_order, whole = E.slices_in_order(), E.all_slices()
+    earlier = E.before(in_order)
+    slices = slices.withColumns({
+        "_rows_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+        "_pos_before": F.coalesce(F.sum("_positives").over(earlier), F.lit(0)),
+        "_r_before": F.lag("_r_end").over(in_order),
+    })
+    # Whether the slice's first test starts a run, and the slice's first and last run starts.
+    starts = F.col("_r1") != F.coalesce(F.col("_r_before"), F.lit(0))
+    slices = slices.withColumn("_starts", starts).withColumns({
+        "_start1_n": F.col("_rows_before") + F.when(starts, 1).otherwise(F.col("_c1_n")),
+        "_startz_n": F.col("_rows_before") + F.coalesce(F.col("_cz_n"), F.when(starts, 1)),
+        "_startz_t": F.coalesce(F.col("_cz_t"), F.when(starts, F.col("_t1"))),
+        "_n_starts": F.col("_changes") + starts.cast("long"),
+    })
+    slices = slices.withColumns({
+        "_runs_before": F.coalesce(F.sum("_n_starts").over(earlier), F.lit(0)),
+        "_start_n_before": F.max("_startz_n").over(earlier),
+        "_start_t_before": F.max("_startz_t").over(earlier),
+    })
+    # The slice's first run of positives may end a spell that began with its first test or before it.
+    at_once, own_start = F.col("_r1") == 1, F.col("_starts")
+    ended = ~at_once | own_start
+    end_n = F.col("_rows_before") + F.when(at_once, 1).otherwise(F.col("_c1_n"))
+    end_t = F.when(at_once, F.col("_t1")).otherwise(F.col("_c1_t"))
+    begun_here = ~at_once & own_start
+    begin_n = F.when(begun_here, F.col("_rows_before") + 1).otherwise(F.col("_start_n_before"))
+    begin_t = F.when(begun_here, F.col("_t1")).otherwise(F.col("_start_t_before"))
+    slices = slices.withColumns({
+        "_hits": F.col("_hits") + F.coalesce((ended & (end_n - begin_n >= k)).cast("long"), F.lit(0)),
+        "_gap": F.when(ended, days_between(begin_t, end_t)),
+    })
+    slices = slices.withColumns({
+        "_anchor_n": F.min("_start1_n").over(whole),
+        "_total": F.sum("_rows").over(whole),
+        "n_runs": F.sum("_n_starts").over(whole),
+        "_hits": F.sum("_hits").over(whole),
+        "diff_max": F.max(F.greatest("_gap", "_gap_max")).over(whole),
+        "diff_min": F.min(F.least("_gap", "_gap_min")).over(whole),
+    })
+    positive = F.col("n_runs") > 0
+    return slices.withColumns({
+        "n_anchored": F.coalesce(F.col("_total") - F.col("_anchor_n") + 1, F.lit(0)),
+        "flag_seq": signature_from_runs(F.col("n_runs")),
+        "patterns": F.when(positive, liberal_label(F.col("n_runs"))),
+        "patterns2": F.when(positive, F.when(F.col("_hits") > 0, "Abnormal").otherwise("Normal")),
+    })
 
 
-def label(annotated: DataFrame, layout: E.Layout) -> DataFrame:
-    """Attach per-entity labels to every row: anchored size, run count, signature, both classes.
+def histories(
+    valid: DataFrame, key: str = "PERSON_ID", k: int = config.CONSERVATIVE_RUN,
+    slice_seconds: int = config.SLICE_SECONDS,
+) -> DataFrame:
+    """Valid tests to labelled, de-duplicated history rows (anchored or not).
 
-    Adds ``n_anchored``, ``n_runs``, ``flag_seq``, ``patterns`` (liberal) and
-    ``patterns2`` (conservative). Entities never positive get nulls.
+    Rows keep their columns and gain ``flag`` (positives so far, this one included),
+    ``_pos`` (position in the entity), ``_prev`` (previous result), ``_anch`` (in the
+    anchored history), ``_start`` (starts a run of it), ``run_no``, ``_spell_start`` (time
+    of the previous run start) and the entity's :data:`LABELS`: number of anchored tests
+    and runs, signature, liberal and conservative label, longest and shortest negative
+    spell in days. Entities that were never positive have null labels.
     """
-    with_totals = E.totals(annotated, layout, {
-        "n_anchored": ("sum", F.col("_anch").cast("long")),
-        "n_runs": ("sum", F.col("_start").cast("long")),
-        "_n_cons": ("sum", F.col("_cons_hit").cast("long")),
+    rows = _counted_in_slices(first_per_time(valid, key, slice_seconds))
+    carried = _slice_summary(rows, k, []).select(
+        *E.PARTS, "_rows_before", "_pos_before", "_r_before", "_starts", "_t1", "_runs_before", "_start_t_before", *LABELS,
+    )
+    first = F.col("_n") == 1
+    joined = rows.join(carried, E.PARTS).withColumns({
+        "flag": F.col("_pos_before") + F.col("_n_pos"),
+        "_pos": F.col("_rows_before") + F.col("_n"),
+        "_prev": F.when(first, F.col("_r_before")).otherwise(F.col("_prev")),
+        "_start": F.when(first, F.col("_starts")).otherwise(F.col("_change")),
+        "run_no": F.col("_runs_before") + F.col("_starts").cast("long") + F.col("_n_change"),
+        "_spell_start": F.coalesce(
+            F.col("_change_t"), F.when(~first & F.col("_starts"), F.col("_t1")), F.col("_start_t_before"),
+        ),
     })
-    has = F.col("n_anchored") > 0
-    return with_totals.withColumns({
-        "flag_seq": F.when(has, signature_from_runs(F.col("n_runs"))),
-        "patterns": F.when(has, liberal_label(F.col("n_runs"))),
-        "patterns2": F.when(has, F.when(F.col("_n_cons") > 0, "Abnormal").otherwise("Normal")),
-    }).drop("_n_cons")
+    return joined.withColumn("_anch", F.col("run_no") > 0).select(
+        *E.ENTITY, *valid.columns, "flag", "_pos", "_prev", "_anch", "_start", "run_no", "_spell_start", *LABELS,
+    )
 
 
-def histories(
-    valid: DataFrame,
-    key: str = "PERSON_ID",
-    k: int = config.CONSERVATIVE_RUN,
-    rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    sizes: DataFrame | None = None,
+def first_positives(
+    valid: DataFrame, key: str = "PERSON_ID", k: int = config.CONSERVATIVE_RUN,
+    slice_seconds: int = config.SLICE_SECONDS,
 ) -> DataFrame:
-    """Valid tests to labelled, de-duplicated history rows (anchored or not).
+    """Each entity's first positive test with the entity's :data:`LABELS`; ``flag`` is 1.
 
-    Rows keep their input columns and gain the annotations of :func:`annotate`
-    and the labels of :func:`label`. Filter on ``_anch`` for the anchored history.
-    ``sizes`` is passed to :func:`prepare`.
+    The same rows as the first anchored ones of :func:`histories`, without a join.
     """
-    sliced, layout = prepare(valid, key, rows_per_slice=rows_per_slice, sizes=sizes)
-    return label(annotate(dedup_first_per_time(sliced, layout), layout, k=k), layout)
+    rows = _counted_in_slices(first_per_time(valid, key, slice_seconds))
+    slices = _slice_summary(rows, k, valid.columns)
+    return slices.filter(F.col("_start1_n") == F.col("_anchor_n")).select(
+        *E.ENTITY, *[F.col(f"_first_{c}").alias(c) for c in valid.columns], F.lit(1).cast("long").alias("flag"), *LABELS,
+    )
 
 
 def anchored(hist: DataFrame) -> DataFrame:
@@ -173,20 +206,15 @@ def transitions(hist: DataFrame) -> Column:
 
 
 def runs(hist: DataFrame) -> DataFrame:
-    """One row per maximal run of the anchored history (entity key pair kept).
-
-    Runs are grouped on ``(entity, run_no)``; slices of one run merge through
-    partial aggregation.
-    """
+    """One row per maximal run of the anchored history (entity key pair kept)."""
     return (
         anchored(hist)
         .groupBy(*E.ENTITY, "run_no")
         .agg(
-            F.first(F.col(RESULT), ignorenulls=True).alias("value"),
+            F.max(RESULT).alias("value"),
             F.count(F.lit(1)).alias("length"),
             F.min(TIME).alias("first_time"),
             F.max(TIME).alias("last_time"),
-            F.min("_pos").alias("_first_pos"),
         )
     )
 
@@ -198,16 +226,10 @@ def spells(hist: DataFrame) -> DataFrame:
     at the previous run start, the spell's first negative.
     """
     closing = anchored(hist).filter(F.col("_start") & (F.col(RESULT) == 1) & (F.col("run_no") >= 2))
-    gap = (F.unix_micros(F.col(TIME)) - F.unix_micros(F.col("_spell_start"))) / F.lit(86_400_000_000.0)
     return closing.select(
         "*",
         ((F.col("run_no") - 1) / 2).cast("int").alias("spell_no"),
         F.col("_spell_start").alias("spell_start"),
         F.col(TIME).alias("spell_end"),
-        gap.cast("double").alias("gap_days"),
+        days_between(F.col("_spell_start"), F.col(TIME)).alias("gap_days"),
     )
-
-
-def entity_first_anchored(hist: DataFrame) -> DataFrame:
-    """Each entity's first anchored row (its first positive)."""
-    return hist.filter(F.col("_anch") & (F.col("flag") == 1) & (F.col(RESULT) == 1))

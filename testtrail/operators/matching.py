@@ -82,37 +82,30 @@ def split_half(ids: DataFrame, key: str, seed: int, fraction: float = 0.5, hash_
 
 
 def median_collection_day(
-    typed: DataFrame, key: str = "PERSON_ID", rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    sizes: DataFrame | None = None,
+    typed: DataFrame, key: str = "PERSON_ID", slice_seconds: int = config.SLICE_SECONDS,
 ) -> DataFrame:
     """UTC day of each entity's exact median collection time; null if any of its times is null.
 
-    Whole-row repeats count once. Positions come from the ordered entity scan, so
-    a very large entity is handled in time slices; only the one or two middle
-    rows are averaged.
+    Whole-row repeats count once. Counts per time slice tell which slices hold the one
+    or two middle tests; only those slices are looked at again.
     """
-    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
-    sliced, layout = E.assign_slices(E.with_entity(typed, key), "DATE_COLLECTED", rows_per_slice, sizes=counted)
-    order = H.history_order()
-    w = E.entity_window(layout, order)
-    distinct = sliced.withColumn(
-        "_dup", F.coalesce(F.lag("src_order").over(w) == F.col("src_order"), F.lit(False)),
-    ).filter(~F.col("_dup"))
-    pos = E.scan(distinct, layout, order, position="_pos")
-    tot = E.totals(pos, layout, {
-        "_n": ("sum", F.lit(1).cast("long")),
-        "_nnull": ("sum", F.col("DATE_COLLECTED").isNull().cast("long")),
-    })
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    micros = F.unix_micros(F.col("DATE_COLLECTED"))
-    mid = F.when((F.col("_pos") == lo) | (F.col("_pos") == hi), micros)
-    per = tot.groupBy(*E.ENTITY).agg(F.avg(mid).alias("_m"), F.max("_nnull").alias("_nnull"))
-    day = recode.utc_day(F.timestamp_micros(F.floor("_m").cast("long")))
-    return per.select(
-        F.when(~F.col(E.KN), F.col(E.KV)).alias(key),
-        F.when(F.col("_nnull") == 0, day).alias("median_date"),
+    time, tie = H.TIME, H.ORDER_TIE
+    rows = E.distinct_lines(E.sliced(typed, key, time, tie, slice_seconds), time, tie)
+    slices = rows.groupBy(*E.PARTS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(time).isNull()).alias("_timeless"),
     )
+    slices = slices.withColumns({
+        "_before": F.coalesce(F.sum("_rows").over(E.before(E.slices_in_order())), F.lit(0)),
+        "_total": F.sum("_rows").over(E.all_slices()),
+        "_timeless": F.sum("_timeless").over(E.all_slices()),
+    })
+    low, high = F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2)
+    middle = slices.filter((F.col("_before") < high) & (F.col("_before") + F.col("_rows") >= low))
+    numbered = rows.withColumn("_n", F.row_number().over(E.in_slice(time, tie))).select(*E.PARTS, "_n", time)
+    found = numbered.join(middle, E.PARTS).filter((F.col("_before") + F.col("_n")).between(low, high))
+    mean = F.floor(F.avg(F.unix_micros(time))).cast("long")
+    day = F.when(F.max("_timeless") == 0, recode.utc_day(F.timestamp_micros(mean)))
+    return found.groupBy(*E.ENTITY).agg(day.alias("median_date")).select(E.key_column(key), "median_date")
 
 
 def approx_median_collection_day(typed_distinct: DataFrame, key: str = "PERSON_ID", accuracy: int = 10_000) -> DataFrame:

@@ -9,9 +9,8 @@
   abbreviated notation) and :func:`detail_counts` / :func:`hierarchy_counts`
   count people per pattern.
 
-Signatures are built from run starts only: a per-entity list of
-``(position, token)`` for the rows that start a run, sorted and joined. The
-list is as long as the signature it produces.
+Sequences are built per time slice first; an entity's sequence joins the texts of
+its slices.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from testtrail import config
 from testtrail.functions import formatting
 from testtrail.operators import entity as E
-from testtrail.operators import history as H
 
 NA = "NA"
 # Run length written in the pattern notation: one test, or two and more.
@@ -40,39 +38,40 @@ def entity_sequences(
     codes: dict[str, str],
     time: str = "DATE_COLLECTED",
     tie: str = "src_order",
-    rows_per_slice: int | None = config.ROWS_PER_SLICE,
-    sizes: DataFrame | None = None,
+    slice_seconds: int = config.SLICE_SECONDS,
 ) -> DataFrame:
     """Collapsed code sequences per entity over all its records.
 
     ``codes`` maps an output name (e.g. ``PCR_seq``) to an integer code column.
     Rows are ordered by ``time`` (nulls last), then ``tie``; repeats of a source
     line (equal ``tie``) count once. Returns ``key``, one string per code and
-    ``n_tests``. ``sizes`` optionally holds ``key`` for a superset of the rows,
-    where large entities are counted (see :func:`entity.assign_slices`).
+    ``n_tests``.
     """
-    counted = None if sizes is None else E.with_entity(sizes.select(key), key)
-    sliced, layout = E.assign_slices(E.with_entity(typed, key), time, rows_per_slice, sizes=counted)
-    order = H.history_order(time, tie)
-    w = E.entity_window(layout, order)
-    distinct = (
-        sliced.withColumn("_dup", F.coalesce(F.lag(F.col(tie)).over(w) == F.col(tie), F.lit(False)))
-        .filter(~F.col("_dup"))
-        .drop("_dup")
-    )
-    scanned = E.scan(
-        distinct, layout, order,
-        lags={f"_p_{name}": F.col(c) for name, c in codes.items()},
-        position="_pos",
-    )
-    aggs = [F.count(F.lit(1)).alias("n_tests")]
+    w = E.in_slice(time, tie)
+    rows = E.distinct_lines(E.sliced(typed, key, time, tie, slice_seconds), time, tie)
+    rows = rows.withColumns({"_n": F.row_number().over(w)} | {f"_before_{n}": F.lag(c).over(w) for n, c in codes.items()})
+
+    def starts_run(value: Column, before: Column) -> Column:
+        return value.isNull() | before.isNull() | (value != before)
+
+    # A slice's text leaves out its first code: whether that starts a run depends on the slice before.
+    parts = [F.count(F.lit(1)).alias("_rows")]
     for name, c in codes.items():
-        v, p = F.col(c), F.col(f"_p_{name}")
-        start = v.isNull() | p.isNull() | (v != p)
-        pieces = F.collect_list(F.when(start, F.struct(F.col("_pos").alias("p"), _token(v).alias("t"))))
-        aggs.append(F.array_join(F.transform(F.array_sort(pieces), lambda x: x["t"]), "").alias(name))
-    out = scanned.groupBy(*E.ENTITY).agg(*aggs)
-    return out.select(F.when(~F.col(E.KN), F.col(E.KV)).alias(key), *[c for c in out.columns if c not in E.ENTITY])
+        later = (F.col("_n") > 1) & starts_run(F.col(c), F.col(f"_before_{name}"))
+        tokens = F.array_sort(F.collect_list(F.when(later, F.struct(F.col("_n"), _token(F.col(c)).alias("t")))))
+        parts += [
+            F.min_by(c, "_n").alias(f"_first_{name}"), F.max_by(c, "_n").alias(f"_last_{name}"),
+            F.array_join(F.transform(tokens, lambda x: x["t"]), "").alias(f"_rest_{name}"),
+        ]
+    slices = rows.groupBy(*E.PARTS).agg(*parts)
+    slices = slices.withColumns({f"_last_{n}": F.lag(f"_last_{n}").over(E.slices_in_order()) for n in codes})
+    texts = [F.sum("_rows").alias("n_tests")]
+    for name in codes:
+        first = F.col(f"_first_{name}")
+        head = F.when(starts_run(first, F.col(f"_last_{name}")), _token(first)).otherwise("")
+        piece = F.struct(F.col(E.SLICE), F.concat(head, f"_rest_{name}").alias("t"))
+        texts.append(F.array_join(F.transform(F.array_sort(F.collect_list(piece)), lambda x: x["t"]), "").alias(name))
+    return slices.groupBy(*E.ENTITY).agg(*texts).select(E.key_column(key), "n_tests", *codes)
 
 
 def sequence_frequency(seqs: DataFrame, by: list[str], seq: str = "PCR_seq", min_tests: int = 3) -> DataFrame:
@@ -88,12 +87,10 @@ def sequence_frequency(seqs: DataFrame, by: list[str], seq: str = "PCR_seq", min
         .agg(F.count(F.lit(1)).alias("n"))
     )
     if by:
-        total = F.sum("n").over(Window.partitionBy(*by))
-        with_total = counted.withColumn("_total", total)
+        with_total = counted.withColumn("_total", F.sum("n").over(Window.partitionBy(*by)))
     else:
-        one_row = counted.agg(F.sum("n").alias("_total"))
-        # The total is a single aggregated row: attaching it cannot multiply rows.
-        with_total = counted.crossJoin(F.broadcast(one_row))
+        # One row; its sum reads the shuffled counts again, not the input.
+        with_total = counted.crossJoin(F.broadcast(counted.agg(F.sum("n").alias("_total"))))
     return with_total.select(
         *by, seq, F.col("n").cast("long"), formatting.format_percent("n", "_total").alias("pct"),
     )

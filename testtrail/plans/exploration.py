@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from testtrail import config
 from testtrail.functions import recode
 from testtrail.operators import patterns as P
 from testtrail.plans import sql_fragments as Q
@@ -24,7 +23,7 @@ MIN_TESTS = 3
 CODINGS = ("inclusive", "strict")
 
 
-def _encounter_sequences(spark: SparkSession, data_dir: str, rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
+def _encounter_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_lab_tests(spark, data_dir)
     typed = tables.type_lab_tests(raw).withColumn(
         "RESULT_num_inclusive", recode.recode_result_inclusive("RESULT"),
@@ -32,7 +31,6 @@ def _encounter_sequences(spark: SparkSession, data_dir: str, rows_per_slice: int
     return P.entity_sequences(
         typed, "ENCNTR_ID",
         {"PCR_seq": "RESULT_num", "PCR_seq_inclusive": "RESULT_num_inclusive", "ASSAY_seq": "ASSAY_num"},
-        rows_per_slice=rows_per_slice, sizes=tables.lab_test_keys(spark, data_dir, "ENCNTR_ID"),
     )
 
 

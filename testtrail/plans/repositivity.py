@@ -2,8 +2,7 @@
 
 Each public function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 Parquet tables ``lab_tests``, ``risk_factors`` and ``vaccinations``, and returns a
-lazy DataFrame. ``rows_per_slice`` controls when one entity's history is split
-over several tasks (see :mod:`testtrail.operators.entity`).
+lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from testtrail.plans import sql_fragments as Q
 from testtrail.session import case_sensitive
 from testtrail.sources import tables
 
-SLICE = config.ROWS_PER_SLICE
-
 
 # ---------------------------------------------------------------- typed tests
 
@@ -74,109 +71,78 @@ def rejected_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- histories
 
-def person_histories(
-    spark: SparkSession, data_dir: str, key: str = "PERSON_ID", part_files: bool = False,
-    rows_per_slice: int | None = SLICE,
-) -> DataFrame:
+def person_histories(spark: SparkSession, data_dir: str, key: str = "PERSON_ID", part_files: bool = False) -> DataFrame:
     """Labelled, de-duplicated valid history rows per ``key`` (internal columns kept)."""
-    return H.histories(
-        _valid(spark, data_dir, part_files), key=key, rows_per_slice=rows_per_slice,
-        sizes=tables.lab_test_keys(spark, data_dir, key),
-    )
+    return H.histories(_valid(spark, data_dir, part_files), key=key)
+
+
+def first_positives(spark: SparkSession, data_dir: str, key: str = "PERSON_ID", part_files: bool = False) -> DataFrame:
+    """One row per ever-positive ``key``: the first positive test with the labels of the whole history."""
+    return H.first_positives(_valid(spark, data_dir, part_files), key=key)
 
 
-def dedup_by_timestamp(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def dedup_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """First valid test, by ``src_order``, per person and collection time."""
-    sliced, layout = H.prepare(
-        _valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice,
-        sizes=tables.lab_test_keys(spark, data_dir),
-    )
-    return H.dedup_first_per_time(sliced, layout).select(
+    return H.first_per_time(_valid(spark, data_dir)).select(
         "src_order", "PERSON_ID", "ENCNTR_ID", "DATE_COLLECTED", "RESULT_num",
     )
 
 
-def running_positive_count(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def running_positive_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positives so far at each de-duplicated valid test, this one included."""
-    sliced, layout = H.prepare(
-        _valid(spark, data_dir), "PERSON_ID", rows_per_slice=rows_per_slice,
-        sizes=tables.lab_test_keys(spark, data_dir),
-    )
-    deduped = H.dedup_first_per_time(sliced, layout)
-    counted = E.scan(
-        deduped, layout, H.history_order(),
-        sums={"flag": F.coalesce((F.col("RESULT_num") == 1).cast("long"), F.lit(0))},
-    )
-    return counted.select("src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num", F.col("flag").cast("long"))
+    return person_histories(spark, data_dir).select("src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num", "flag")
 
 
-def anchored_histories(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def anchored_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated valid histories cut to start at each person's first positive."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
+    hist = person_histories(spark, data_dir)
     return H.anchored(hist).select(
         "src_order", "PERSON_ID", "ENCNTR_ID", "DATE_COLLECTED", "RESULT_num", F.col("flag").cast("long"),
     )
 
 
-def _person_labels(hist: DataFrame, key: str = "PERSON_ID") -> DataFrame:
-    """One row per anchored entity with its labels, taken from its first positive."""
-    return H.entity_first_anchored(hist)
-
-
-def person_result_signature(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def person_result_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapsed result sequence from the first positive on, with the anchored test count."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
-    return _person_labels(hist).select("PERSON_ID", "flag_seq", F.col("n_anchored").alias("n_tests"))
+    return first_positives(spark, data_dir).select("PERSON_ID", "flag_seq", F.col("n_anchored").alias("n_tests"))
 
 
-def classify_liberal(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def classify_liberal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal if any negative of the anchored history is later followed by a positive."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
-    return _person_labels(hist).select("PERSON_ID", "flag_seq", "patterns")
+    return first_positives(spark, data_dir).select("PERSON_ID", "flag_seq", "patterns")
 
 
-def classify_conservative(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def classify_conservative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal only if at least two consecutive negatives are followed by a positive."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
-    return _person_labels(hist).select("PERSON_ID", "flag_seq", "patterns2")
+    return first_positives(spark, data_dir).select("PERSON_ID", "flag_seq", "patterns2")
 
 
-def state_transitions(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anchored test's change from the previous one: -1, 1 or 0."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
+    hist = person_histories(spark, data_dir)
     return H.anchored(hist).select(
         "src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num", H.transitions(hist).alias("step"),
     )
 
 
-def run_length_encoding(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def run_length_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of equal results in each anchored history, with lengths and times."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
+    hist = person_histories(spark, data_dir)
     return H.runs(hist).select(
-        F.when(~F.col(E.KN), F.col(E.KV)).alias("PERSON_ID"),
+        E.key_column("PERSON_ID"),
         F.col("run_no").cast("int"), F.col("value").cast("int"), F.col("length").cast("long"),
         "first_time", "last_time",
     )
 
 
-def negative_spell_gaps(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def negative_spell_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from each closed negative spell's first negative to the positive ending it."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
+    hist = person_histories(spark, data_dir)
     return H.spells(hist).select("PERSON_ID", "spell_no", "spell_start", "spell_end", "gap_days")
 
 
-def _gap_extremes(hist: DataFrame, key: str) -> DataFrame:
-    """Per entity: its first anchored row with the longest and shortest spell gaps."""
-    gaps = H.spells(hist).groupBy(*E.ENTITY).agg(
-        F.max("gap_days").alias("diff_max"), F.min("gap_days").alias("diff_min"),
-    )
-    return _person_labels(hist, key).join(gaps, on=E.ENTITY, how="left")
-
-
-def gap_extremes(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and shortest negative-spell gap per person; null without a closed spell."""
-    hist = person_histories(spark, data_dir, rows_per_slice=rows_per_slice)
-    return _gap_extremes(hist, "PERSON_ID").select("PERSON_ID", "flag_seq", "diff_max", "diff_min")
+    return first_positives(spark, data_dir).select("PERSON_ID", "flag_seq", "diff_max", "diff_min")
 
 
 # ---------------------------------------------------------------- main cohort job
@@ -187,20 +153,19 @@ LONG_COLUMNS = [
 ]
 
 
-def long_table_from(hist: DataFrame, min_tests: int = config.MIN_ANCHORED_TESTS) -> DataFrame:
+def long_table_from(anchored: DataFrame, min_tests: int = config.MIN_ANCHORED_TESTS) -> DataFrame:
     """Anchored rows of entities with at least ``min_tests`` anchored tests, labels on every row."""
     return (
-        H.anchored(hist)
-        .filter(F.col("n_anchored") >= min_tests)
+        anchored.filter(F.col("n_anchored") >= min_tests)
         .withColumnRenamed("patterns", "patterns1")
         .withColumn("flag", F.col("flag").cast("long"))
     )
 
 
-def repositive_long_table(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept test of people with three or more tests from their first positive on."""
-    hist = person_histories(spark, data_dir, part_files=True, rows_per_slice=rows_per_slice)
-    return long_table_from(hist).select(*LONG_COLUMNS)
+    hist = person_histories(spark, data_dir, part_files=True)
+    return long_table_from(H.anchored(hist)).select(*LONG_COLUMNS)
 
 
 def index_from_long(long: DataFrame) -> DataFrame:
@@ -208,10 +173,9 @@ def index_from_long(long: DataFrame) -> DataFrame:
     return long.filter((F.col("flag") == 1) & (F.col("RESULT_num") == 1))
 
 
-def repositive_index_table(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_index_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept person's first positive test with both classifications."""
-    hist = person_histories(spark, data_dir, part_files=True, rows_per_slice=rows_per_slice)
-    return index_from_long(long_table_from(hist)).select(*LONG_COLUMNS)
+    return long_table_from(first_positives(spark, data_dir, part_files=True)).select(*LONG_COLUMNS)
 
 
 def risk_factors_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,21 +227,21 @@ def cohort_columns(cohort: DataFrame) -> DataFrame:
     )
 
 
-def cohort_table(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with the parsed age as ``age_num``, for jobs that derive more columns."""
-    index = repositive_index_table(spark, data_dir, rows_per_slice)
+    index = repositive_index_table(spark, data_dir)
     return cohort_from(index, _adults(spark, data_dir))
 
 
-def repositive_cohort(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the adult cohort of ever-positive people with both labels and their risk factors."""
-    return cohort_columns(cohort_table(case_sensitive(spark), data_dir, rows_per_slice))
+    return cohort_columns(cohort_table(case_sensitive(spark), data_dir))
 
 
-def cohort_tests(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def cohort_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-file test rows of cohort people, valid or not (null id only if the cohort has one)."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
-    ids = cohort_table(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id"))
+    ids = cohort_table(spark, data_dir).select(F.col("PERSON_ID").alias("_id"))
     kept = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
     return tables.distinct_source_lines(kept).select(
         "src_order", "PERSON_ID", "DATE_COLLECTED", "RESULT_num", "ASSAY_num",
@@ -286,21 +250,14 @@ def cohort_tests(spark: SparkSession, data_dir: str, rows_per_slice: int | None
 
 # ---------------------------------------------------------------- gap jobs (abnormal index tables)
 
-def _gaps_index(spark: SparkSession, data_dir: str, key: str, rows_per_slice: int | None) -> DataFrame:
-    hist = person_histories(spark, data_dir, key=key, rows_per_slice=rows_per_slice)
-    return _gap_extremes(hist, key).filter(F.col("patterns") == "Abnormal")
+def gaps_index_table(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """The first positive test of abnormal entities with their labels and gap extremes."""
+    return first_positives(spark, data_dir, key=key).filter(F.col("patterns") == "Abnormal")
 
 
-def gaps_long_table(spark: SparkSession, data_dir: str, key: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def gaps_long_table(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """Every anchored row of abnormal entities with their labels and gap extremes."""
-    hist = person_histories(spark, data_dir, key=key, rows_per_slice=rows_per_slice)
-    gaps = H.spells(hist).groupBy(*E.ENTITY).agg(
-        F.max("gap_days").alias("diff_max"), F.min("gap_days").alias("diff_min"),
-    )
-    return (
-        H.anchored(hist).filter(F.col("patterns") == "Abnormal")
-        .join(gaps, on=E.ENTITY, how="left")
-    )
+    return H.anchored(person_histories(spark, data_dir, key=key)).filter(F.col("patterns") == "Abnormal")
 
 
 GAP_COLUMNS = [
@@ -309,30 +266,30 @@ GAP_COLUMNS = [
 ]
 
 
-def repositive_gaps_encounter(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_gaps_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal encounters: first anchored row with signature, label and spell-gap extremes."""
-    return _gaps_index(spark, data_dir, "ENCNTR_ID", rows_per_slice).select(
+    return gaps_index_table(spark, data_dir, "ENCNTR_ID").select(
         "ENCNTR_ID", "PERSON_ID", *GAP_COLUMNS,
     ).withColumn("flag", F.col("flag").cast("long"))
 
 
-def repositive_gaps_person(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_gaps_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal people: first anchored row with signature, label and spell-gap extremes."""
-    return _gaps_index(spark, data_dir, "PERSON_ID", rows_per_slice).select(
+    return gaps_index_table(spark, data_dir, "PERSON_ID").select(
         "PERSON_ID", "ENCNTR_ID", *GAP_COLUMNS,
     ).withColumn("flag", F.col("flag").cast("long"))
 
 
-def repositive_gaps_long_encounter(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_gaps_long_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal encounters: every anchored test with signature, label and spell-gap extremes."""
-    return gaps_long_table(spark, data_dir, "ENCNTR_ID", rows_per_slice).select(
+    return gaps_long_table(spark, data_dir, "ENCNTR_ID").select(
         "ENCNTR_ID", "PERSON_ID", *GAP_COLUMNS,
     ).withColumn("flag", F.col("flag").cast("long"))
 
 
-def repositive_gaps_long_person(spark: SparkSession, data_dir: str, rows_per_slice: int | None = SLICE) -> DataFrame:
+def repositive_gaps_long_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal people: every anchored test with signature, label and spell-gap extremes."""
-    return gaps_long_table(spark, data_dir, "PERSON_ID", rows_per_slice).select(
+    return gaps_long_table(spark, data_dir, "PERSON_ID").select(
         "PERSON_ID", "ENCNTR_ID", *GAP_COLUMNS,
     ).withColumn("flag", F.col("flag").cast("long"))
 

@@ -8,7 +8,7 @@ the published summary writes each count as ``N (P%)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from testtrail import config
@@ -22,21 +22,18 @@ from testtrail.session import materialize
 from testtrail.sources import tables
 
 
-def cohort_histories(spark: SparkSession, data_dir: str, rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
+def cohort_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled histories of cohort people, from their part-file tests only."""
     typed = tables.part_files_only(tables.type_lab_tests(tables.read_lab_tests(spark, data_dir)))
-    ids = materialize(R.cohort_table(spark, data_dir, rows_per_slice).select(F.col("PERSON_ID").alias("_id")))
+    ids = materialize(R.cohort_table(spark, data_dir).select(F.col("PERSON_ID").alias("_id")))
     restricted = typed.join(ids, typed["PERSON_ID"].eqNullSafe(ids["_id"]), "left_semi")
-    return H.histories(
-        cleaning.valid_tests(restricted), key="PERSON_ID", rows_per_slice=rows_per_slice,
-        sizes=tables.lab_test_keys(spark, data_dir),
-    )
+    return H.histories(cleaning.valid_tests(restricted))
 
 
 def patterns_from_histories(hist: DataFrame, min_tests: int = config.MIN_ANCHORED_TESTS) -> DataFrame:
     kept = hist.filter(F.col("n_anchored") >= min_tests)
     pats = P.run_patterns(H.runs(kept), E.ENTITY)
-    return pats.select(F.when(~F.col(E.KN), F.col(E.KV)).alias("PERSON_ID"), "M1", "M2", "M3", "M4")
+    return pats.select(E.key_column("PERSON_ID"), "M1", "M2", "M3", "M4")
 
 
 def person_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +56,9 @@ def summary_table(pats: DataFrame, total: int | None = None) -> DataFrame:
     counts = P.hierarchy_counts(pats)
     if total is not None:
         return P.format_hierarchy(counts, F.lit(total))
-    n = pats.agg(F.count(F.lit(1)).alias("_total"))
-    # One aggregated row holding the denominator.
-    with_total = counts.crossJoin(F.broadcast(n))
-    return P.format_hierarchy(with_total, F.col("_total"))
+    # The small table of counts adds up to the number of people.
+    everyone = F.sum("n_M4").over(Window.partitionBy())
+    return P.format_hierarchy(counts.withColumn("_total", everyone), F.col("_total"))
 
 
 def pattern_taxonomy(spark: SparkSession, data_dir: str, total: int | None = None) -> DataFrame:

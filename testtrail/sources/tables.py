@@ -76,15 +76,6 @@ def read_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lab_tests", LAB_TESTS_SCHEMA)
 
 
-def lab_test_keys(spark: SparkSession, data_dir: str, key: str = "PERSON_ID") -> DataFrame:
-    """The ``key`` column of every raw test record.
-
-    Every table of tests derived from ``lab_tests`` has at most this many rows
-    per key, so counting here finds the large entities without parsing a time.
-    """
-    return spark.read.schema(LAB_TESTS_SCHEMA).parquet(_table_path(data_dir, "lab_tests")).select(key)
-
-
 def read_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_factors", RISK_FACTORS_SCHEMA)
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from testtrail import config
 from testtrail.operators import cleaning
 from testtrail.operators import history as H
 from testtrail.plans import repositivity as R
@@ -47,11 +46,10 @@ def person_bucket(n_buckets: int):
     return F.pmod(F.xxhash64(F.col("PERSON_ID")), F.lit(n_buckets)).cast("int")
 
 
-def index_rows(typed: DataFrame, rows_per_slice: int | None = config.ROWS_PER_SLICE) -> DataFrame:
+def index_rows(typed: DataFrame) -> DataFrame:
     """Index rows from typed tests: part files, valid, de-duplicated, anchored, 3+ tests."""
     valid = cleaning.valid_tests(tables.part_files_only(typed))
-    hist = H.histories(valid, key="PERSON_ID", rows_per_slice=rows_per_slice)
-    return R.index_from_long(R.long_table_from(hist)).select(*INDEX_COLUMNS)
+    return R.long_table_from(H.first_positives(valid)).select(*INDEX_COLUMNS)
 
 
 def _read_index(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def _read_index(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merge_people(
     spark: SparkSession, table_dir: str, all_typed: DataFrame, touched_ids: DataFrame,
-    n_buckets: int = 64, rows_per_slice: int | None = config.ROWS_PER_SLICE,
+    n_buckets: int = 64,
 ) -> None:
     """Recompute the rows of ``touched_ids`` from ``all_typed`` and rewrite their buckets.
 
@@ -74,7 +72,7 @@ def merge_people(
     """
     ids = touched_ids.select("PERSON_ID").distinct()
     their_tests = all_typed.join(ids, all_typed["PERSON_ID"].eqNullSafe(ids["PERSON_ID"]), "left_semi")
-    fresh = index_rows(their_tests, rows_per_slice).withColumn(BUCKET, person_bucket(n_buckets))
+    fresh = index_rows(their_tests).withColumn(BUCKET, person_bucket(n_buckets))
     buckets = ids.select(person_bucket(n_buckets).alias(BUCKET)).distinct()
     current = _read_index(spark, table_dir)
     kept = (
@@ -109,7 +107,6 @@ def last_merged_day(spark: SparkSession, table_dir: str):
 
 def merge_through_day(
     spark: SparkSession, raw: DataFrame, table_dir: str, day, n_buckets: int = 64,
-    rows_per_slice: int | None = config.ROWS_PER_SLICE,
 ) -> bool:
     """Merge the tests received on UTC ``day`` (and any earlier day not yet merged).
 
@@ -123,7 +120,7 @@ def merge_through_day(
     seen = raw.filter(received <= F.lit(day))
     new = seen.filter(received > F.lit(last)) if last is not None else seen
     typed = tables.type_lab_tests(seen)
-    merge_people(spark, table_dir, typed, new.select("PERSON_ID"), n_buckets, rows_per_slice)
+    merge_people(spark, table_dir, typed, new.select("PERSON_ID"), n_buckets)
     spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(_state_path(table_dir))
     return True
 
