@@ -1,6 +1,7 @@
 import datetime as dt
 
-
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from testtrail.operators import matching as M
 
@@ -36,6 +37,27 @@ def test_exact_median_day(spark):
         assert got == {1: dt.date(2021, 1, 2), 2: None, 3: dt.date(2021, 2, 3)}, seconds
 
 
+def test_treated_people_without_a_date_are_no_controls(spark):
+    day = dt.date(2021, 1, 10)
+    daily = spark.createDataFrame(
+        [(1, 1, day, 0), (2, 2, day, 1), (3, 3, day, 0)], "src_order long, PERSON_ID long, collected_day date, RESULT_num int",
+    )
+    entry = spark.createDataFrame([(1, dt.date(2021, 1, 10)), (2, None)], "PERSON_ID long, dose1_date date")
+    kept = M.keep_panel_rows(M.panel_rows(daily, entry)).select("PERSON_ID", "treat", "time0", "entry_time")
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, 1, 1, 1), (3, 0, 1, 2)]
+
+
+def test_rank_over_buckets_equals_one_window(spark):
+    rows = spark.range(3_000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") % 2 / 10).alias("d"), F.when(F.col("id") > 0, F.col("id")).alias("pid"),
+    )
+    digest = F.xxhash64(F.lit(5), "pid")
+    plain = rows.withColumn("_r", F.row_number().over(Window.partitionBy("g").orderBy("d", digest, "pid")))
+    ranked = M.with_rank(rows, ["g"], ["d"], digest, "pid")
+    assert ranked.count() == 3_000
+    assert ranked.select(plain.columns).exceptAll(plain.select(plain.columns)).isEmpty()
+
+
 def _scored(spark, rows):
     return spark.createDataFrame(rows, "time0 int, PERSON_ID long, score double, treat int")
 

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from testtrail import config
@@ -53,20 +53,41 @@ def treatment_arms(tested_ids: DataFrame, entry: DataFrame) -> DataFrame:
     return j.select("PERSON_ID", F.coalesce(F.col("_m"), F.lit(0)).cast("int").alias("treat"))
 
 
-def split_half(ids: DataFrame, key: str, seed: int, fraction: float = 0.5, hash_bits: int = 10) -> DataFrame:
+def _bucket_bits(rows: DataFrame) -> int:
+    """Leading hash bits that deal rows to a few buckets for each shuffle partition."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+
+
+def with_rank(rows: DataFrame, group: list[str], lead: list[str], digest: Column, key: str) -> DataFrame:
+    """Add ``_r``, the rank in ``group`` by (``lead``, ``digest``, ``key``), also for groups beyond one task.
+
+    Rows are numbered inside buckets of equal ``lead`` and leading bits of the 64-bit
+    ``digest``; the counts of the buckets before give the offset. The number of
+    buckets does not change the ranks.
+    """
+    cell = [*group, *lead, "_b"]
+    dealt = rows.withColumns({"_h": digest, "_b": F.shiftright(digest, 64 - _bucket_bits(rows))})
+    earlier = Window.partitionBy(*group).orderBy(*lead, "_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*cell).agg(F.count(F.lit(1)).alias("_c")).select(
+        *cell, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("_h", key))
+    ranked = dealt.withColumn("_place", place).join(offsets, cell)
+    return ranked.select(*rows.columns, (F.col("_offset") + F.col("_place")).alias("_r"))
+
+
+def split_half(ids: DataFrame, key: str, seed: int, fraction: float = 0.5) -> DataFrame:
     """Mark exactly ``floor(n * fraction)`` distinct ids as treated, reproducibly for ``seed``.
 
     Ids are ranked by ``xxhash64(seed, id)`` (then id). The rank is global
-    without a global window: ids fall into ``2**hash_bits`` buckets by the top
-    bits of the hash, so buckets are ordered like the hashes; bucket counts give
-    each bucket's offset (a table of at most ``2**hash_bits`` rows, broadcast) and
-    a window inside each bucket gives the rest.
+    without a global window: ids fall into buckets by the top bits of the hash, a
+    few for each shuffle partition, so buckets are ordered like the hashes; bucket
+    counts give each bucket's offset (a table of one row per bucket, broadcast) and a
+    window inside each bucket gives the rest.
     """
     distinct = ids.select(key).distinct()
     h = F.xxhash64(F.lit(seed), F.col(key))
-    nb = 1 << hash_bits
-    bucket = (F.shiftright(h, 64 - hash_bits) + nb // 2).cast("int")
-    hashed = distinct.withColumns({"_h": h, "_b": bucket})
+    hashed = distinct.withColumns({"_h": h, "_b": F.shiftright(h, 64 - _bucket_bits(ids))})
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -245,14 +266,11 @@ def match_round(treated: DataFrame, controls: DataFrame, cal: float | None, seed
         "time0", F.col("PERSON_ID").alias("treat_id"), F.col("score").alias("score_t"), "score_c",
     )
     t = t.withColumn("difference", F.abs(F.col("score_t") - F.col("score_c")))
-    t = t.withColumn("_r", F.row_number().over(
-        Window.partitionBy("time0", "score_c").orderBy("difference", "score_t", F.xxhash64(F.lit(seed), "treat_id"), "treat_id")
-    ))
+    bucket = ["time0", "score_c"]
+    t = with_rank(t, bucket, ["difference", "score_t"], F.xxhash64(F.lit(seed), "treat_id"), "treat_id")
     c = controls.select("time0", F.col("PERSON_ID").alias("control_id"), F.col("score").alias("score_c"))
-    c = c.withColumn("_r", F.row_number().over(
-        Window.partitionBy("time0", "score_c").orderBy(F.xxhash64(F.lit(seed), "time0", "control_id"), "control_id")
-    ))
-    pairs = t.join(c, ["time0", "score_c", "_r"])
+    c = with_rank(c, bucket, [], F.xxhash64(F.lit(seed), "time0", "control_id"), "control_id")
+    pairs = t.join(c, [*bucket, "_r"])
     best = F.min_by(
         F.struct("time0", "treat_id", "score_t", "score_c", "difference"),
         F.struct("difference", "time0", "treat_id"),
