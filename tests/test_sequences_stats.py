@@ -2,8 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from testtrail import config
 from testtrail.operators import patterns as P
 from testtrail.operators import stats as S
+from testtrail.plans import report
 
 
 def _typed(spark, rows):
@@ -89,3 +91,21 @@ def test_wilson_interval(spark):
     assert abs(r["lower"] - 0.218949) < 1e-6 and abs(r["upper"] - 0.395849) < 1e-6
     w = S.prevalence(df, "p", method="wald").collect()[0]
     assert abs(w["lower"] - 0.210183) < 1e-6 and abs(w["upper"] - 0.389817) < 1e-6
+    z90 = S.prevalence(df, "p", method="wald", confidence=0.9).collect()[0]
+    assert abs(z90["upper"] - (0.3 + 1.644854 * 0.0458258)) < 1e-6
+
+
+def test_comparison_table_cells_and_display_names(spark):
+    # Five invented people; the last is abnormal only under the liberal rule.
+    people = [("Abnormal", "Abnormal", 50.0, "Yes"), ("Abnormal", "Abnormal", 60.0, "No"), ("Normal", "Normal", 40.0, "Yes"),
+              ("Normal", "Normal", 44.0, "Yes"), ("Abnormal", "Normal", 70.0, "No")]
+    cov = spark.createDataFrame(people, "patterns1 string, patterns2 string, age double, HTN string")
+    others = [v for v in config.CATEGORICAL_VARIABLES if v != "HTN"]
+    cov = cov.withColumns({v: F.lit("0") for v in others})
+    table = report.comparison_table_from(cov, {"HTN": "Hypertension"}).collect()
+    cells = {(r["comparison"], r["variable"], r["level"]): (r["Abnormal"], r["Normal"]) for r in table}
+    assert cells["liberal", "age", "mean (SD)"] == ("60.00 (10.00)", "42.00 (2.83)")
+    assert cells["conservative", "age", "mean (SD)"] == ("55.00 (7.07)", "42.00 (2.83)")
+    assert cells["liberal", "Hypertension", "Yes"] == ("1 (33.3%)", "2 (100.0%)")
+    assert cells["conservative", "Hypertension", "Yes"] == ("1 (50.0%)", "2 (100.0%)")
+    assert not any(r["variable"] == "HTN" for r in table)

@@ -8,6 +8,8 @@ from Apache Commons Math, which ships with Spark, through ``reflect``.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,14 +56,14 @@ def wald_interval(n_success: Column, n: Column, z: float = Z95) -> tuple[Column,
     return F.when(ok, F.greatest(F.lit(0.0), p - half)), F.when(ok, F.least(F.lit(1.0), p + half))
 
 
-def prevalence(df: DataFrame, label: str, success: str = "Abnormal", method: str = "wilson") -> DataFrame:
-    """Share of rows whose ``label`` equals ``success`` among non-null labels, with a 95% interval."""
+def prevalence(df: DataFrame, label: str, success: str = "Abnormal", method: str = "wilson", confidence: float = 0.95) -> DataFrame:
+    """Share of rows whose ``label`` equals ``success`` among non-null labels, with its confidence interval."""
     agg = df.agg(
         F.count(F.col(label)).alias("n"),
         F.count_if(F.col(label) == success).alias("n_abnormal"),
     )
     bound = wilson_interval if method == "wilson" else wald_interval
-    lo, hi = bound(F.col("n_abnormal"), F.col("n"))
+    lo, hi = bound(F.col("n_abnormal"), F.col("n"), NormalDist().inv_cdf((1 + confidence) / 2))
     return agg.select(
         F.col("n").cast("long"), F.col("n_abnormal").cast("long"),
         F.when(F.col("n") > 0, F.col("n_abnormal") / F.col("n")).cast("double").alias("prevalence"),

@@ -185,7 +185,7 @@ def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorical_levels_from(_covariates(spark, data_dir))
 
 
-def prevalence_from(index: DataFrame, cohort: DataFrame) -> DataFrame:
+def prevalence_from(index: DataFrame, cohort: DataFrame, confidence: float = 0.95) -> DataFrame:
     bases = [
         ("liberal", "index", index, "patterns1"),
         ("liberal", "cohort", cohort, "patterns1"),
@@ -193,7 +193,7 @@ def prevalence_from(index: DataFrame, cohort: DataFrame) -> DataFrame:
         ("conservative", "cohort", concordant(cohort), "patterns2"),
     ]
     parts = [
-        S.prevalence(df, label).select(F.lit(d).alias("definition"), F.lit(b).alias("base"), "*")
+        S.prevalence(df, label, confidence=confidence).select(F.lit(d).alias("definition"), F.lit(b).alias("base"), "*")
         for d, b, df, label in bases
     ]
     out = parts[0]
@@ -208,13 +208,14 @@ def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence_from(index, cohort)
 
 
-def comparison_table_from(cov: DataFrame) -> DataFrame:
+def comparison_table_from(cov: DataFrame, display: dict[str, str] | None = None) -> DataFrame:
     """Labelled comparison table per comparison.
 
     One row per variable and level (continuous variables have level ``mean (SD)``),
     with the Abnormal and Normal cells written ``n (pct%)`` or ``mean (sd)``, the
     test used and its p-value on the variable's rows; ordered by ``var_order``
-    and ``level_rank``.
+    and ``level_rank``. ``display`` gives variables another name in the table, such as
+    ``{"HTN": "Hypertension"}``.
     """
     order = {v: i for i, v in enumerate(config.CONTINUOUS_VARIABLES + config.CATEGORICAL_VARIABLES, 1)}
     var_order = F.element_at(
@@ -236,8 +237,11 @@ def comparison_table_from(cov: DataFrame) -> DataFrame:
         .unionByName(chi_square_from(cov).select("comparison", "variable", F.lit("chi-square").alias("test"), "p_value"))
     levels = categorical_levels_from(cov)
     out = wide.join(tests, ["comparison", "variable"], "left").join(levels, ["variable", "level"], "left")
+    shown = F.col("variable")
+    for name, text in (display or {}).items():
+        shown = F.when(F.col("variable") == name, F.lit(text)).otherwise(shown)
     return out.select(
-        "comparison", var_order.alias("var_order"), "variable", "level",
+        "comparison", var_order.alias("var_order"), shown.alias("variable"), "level",
         F.coalesce("level_rank", F.lit(0)).alias("level_rank"), *S.GROUPS, "test", "p_value",
     )
 
