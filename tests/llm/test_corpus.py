@@ -117,6 +117,14 @@ def test_runs_of_short_lines_are_cut_only_when_long_enough(spark):
     assert left[3].startswith("\n".join(lines[6:8] * 2)) and len(left[3].split("\n")) < 7
 
 
+def test_repeated_passages_are_cut_to_their_last_word(spark):
+    lines = [prose(i, 20) for i in range(70, 76)]
+    texts = ["\n".join([*lines, prose(76, 30)]), "\n".join(lines[:4]), "\n".join([prose(77, 30), *lines[1:], prose(78, 30)])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [(r.text, r.removed_lines) for r in line_dedup.without_repeats(frame).orderBy("doc_id").collect()]
+    assert left == [(texts[0], 0), ("", 4), (prose(77, 30) + "\n" + prose(78, 30), 5)]
+
+
 def test_rule_counts(docs, none, rows):
     def counts(text):
         words, lines = WORDS.findall(text or ""), [x for x in (text or "").split("\n") if WORDS.search(x)]
