@@ -243,3 +243,11 @@ def test_bigram_scores(docs, none, rows):
     for got, expected in zip(keyed(found, "n_tokens", "n_known", "train_tokens", "base_score", "score"), want, strict=True):
         assert got == pytest.approx(expected, rel=1e-9)
     assert ngram_scores.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_counts_of_any_size_are_held_to_a_tenth():
+    counts, successors = np.array([1, 127, 10**6, 3 * 10**7, 5 * 10**9, 10**15]), np.arange(6)
+    trie = ngram_scores.Trie(successors.astype(np.uint64), counts, 1)
+    held = ngram_scores.LEVELS[trie.find(np.zeros(6, dtype=np.int64), successors.astype(np.uint32))]
+    trie.close()
+    assert (held <= counts).all() and (held * 1.11 > counts).all()

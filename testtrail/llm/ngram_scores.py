@@ -40,8 +40,8 @@ SHARDS = 4
 PRIOR = 50.0
 END = np.uint64(0x5851F42D4C957F2D)
 _U32 = np.uint64(32)
-#: Count held by each of 256 codes: exact below 128, then in steps of about a tenth.
-LEVELS = np.concatenate([np.arange(128), np.floor(128 * 1.1 ** np.arange(128))])
+#: Count held by each 16-bit code: exact below 128, then in steps of about a tenth up to 2**63, so no count is beyond the last.
+LEVELS = np.concatenate([np.arange(128), np.floor(128 * 1.1 ** np.arange(408))])
 
 CHUNKS = "chunk long, ids binary, n_tokens binary, tokens binary, words binary"
 ASKED = "shard int, chunk long, contexts binary, sizes binary, successors binary, counts binary"
@@ -107,12 +107,12 @@ class Trie:
         first = np.searchsorted(pairs, np.arange(n_contexts + 1, dtype=np.uint64) << _U32)
         self.pointers = Monotone(first.astype(np.uint64), self.file)
         self.successors = Monotone(pairs, self.file)
-        self.codes = mapped((np.searchsorted(LEVELS, counts, side="right") - 1).astype(np.uint8), self.file)
+        self.codes = mapped((np.searchsorted(LEVELS, counts, side="right") - 1).astype(np.uint16), self.file)
 
     def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The count's code for each pair; 0 where the context has no such successor."""
         if not len(self.codes):
-            return np.zeros(len(contexts), dtype=np.uint8)
+            return np.zeros(len(contexts), dtype=np.uint16)
         wanted = contexts.astype(np.uint64) << _U32 | successors
         place = self.successors.find(wanted)
         inside = place < self.pointers.values()[contexts + 1].astype(np.int64)
@@ -121,7 +121,7 @@ class Trie:
         # the high bits agree where the place lies in the range of the wanted high bits
         starts = self.successors.starts()
         high = np.minimum(wanted >> self.successors.low_bits, np.uint64(len(starts) - 2)).astype(np.int64)
-        return np.where(same & (place >= starts[high]) & (place < starts[high + 1]), self.codes[place], 0).astype(np.uint8)
+        return np.where(same & (place >= starts[high]) & (place < starts[high + 1]), self.codes[place], 0).astype(np.uint16)
 
     def close(self) -> None:
         self.pointers = self.successors = self.codes = None
@@ -267,7 +267,7 @@ def _scored(shards: int, hot: np.ndarray, hot_totals: np.ndarray, n: int, types:
             chunk = Chunk(row)
             chunk.pairs(shards, hot)
             answers = sorted(row["answers"], key=lambda x: x["shard"])
-            codes = np.concatenate([np.frombuffer(x["codes"], np.uint8) for x in answers])
+            codes = np.concatenate([np.frombuffer(x["codes"], np.uint16) for x in answers])
             totals = np.zeros(len(chunk.words))
             totals[chunk.context[chunk.heads()]] = np.concatenate([np.frombuffer(x["totals"], np.uint64) for x in answers])
             place = np.searchsorted(hot, chunk.words).clip(max=max(len(hot) - 1, 0))
