@@ -125,6 +125,31 @@ def test_repeated_passages_are_cut_to_their_last_word(spark):
     assert left == [(texts[0], 0), ("", 4), (prose(77, 30) + "\n" + prose(78, 30), 5)]
 
 
+def test_passages_inside_lines_are_cut_word_by_word(spark):
+    """Made-up texts that share runs of words, against a search over all windows."""
+    rng, shared = np.random.default_rng(80), [prose(81 + i, n).split() for i, n in enumerate((49, 50, 51, 90, 200))]
+    texts = [" ".join(["a"] * 130), " ".join(prose(90, 7).split() * 12)]
+    for n in range(40):
+        words = []
+        for k in rng.integers(0, 5, 3):
+            start = int(rng.integers(0, 12)) if k > 2 else 0
+            words += [*prose(100 + 10 * n + len(words), int(rng.integers(0, 9))).split(), *shared[k][start:]]
+        texts.append("".join(w + str(rng.choice([" ", " ", " ", "  ", "\n"])) for w in words))
+    seen, want = {}, []
+    for n, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for i in range(len(words) - 49):
+            doc, first = seen.setdefault(tuple(words[i : i + 50]), (n, i))
+            if (doc, first) != (n, i):
+                gone.update(range(max(i, first + 50) if doc == n else i, i + 50))
+        lines = [k for k, line in enumerate(text.split("\n")) for _ in line.split()]
+        want.append(([w for i, w in enumerate(words) if i not in gone], len({lines[i] for i in gone})))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    left = line_dedup.without_repeats(frame).orderBy("doc_id").collect()
+    assert [(r.text.split(), r.removed_lines) for r in left] == want
+    assert all(r.text == t for r, t in zip(left, texts) if not r.removed_lines)
+
+
 def test_rule_counts(docs, none, rows):
     def counts(text):
         words, lines = WORDS.findall(text or ""), [x for x in (text or "").split("\n") if WORDS.search(x)]

@@ -27,7 +27,7 @@ from testtrail.llm.quality_rules import let
 from testtrail.session import materialize
 
 MIN_WORDS = 50
-GRAM = 8
+GRAM = 16
 _SPACE = " \t\n\x0b\f\r"
 
 
@@ -35,19 +35,21 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), f"[{_SPACE}]+"), lambda w: F.xxhash64(w))
 
 
-def _over_runs(values: Column, n: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each place, ``combine`` over the ``n`` values from there on, by doubling what is covered."""
+def _over_runs(values: Column, n: int, combine: Callable[..., Column]) -> Column:
+    """For each place, ``combine`` over the ``n`` values from there on; each pass covers up to four times as many."""
     covered = 1
     while covered < n:
-        step = min(covered, n - covered)
-        values = let(values, lambda v: F.transform(v, lambda x, i: combine(x, F.get(v, i + step))))
-        covered += step
+        reach = min(4 * covered, n)
+        steps = [*range(covered, reach - covered, covered), reach - covered]
+        values = let(values, lambda v: F.transform(v, lambda x, i: combine(x, *(F.get(v, i + step) for step in steps))))
+        covered = reach
     return values
 
 
 def _stretches(words: Column, min_words: int) -> Column:
     """Runs of windows with one fingerprint: first and last word, fingerprint, hash of all words."""
     gram = min(GRAM, min_words)
+    longest = 2 * min_words - gram
     n_windows = F.size(words) - (min_words - 1)
 
     def cut(grams: Column) -> Column:
@@ -60,7 +62,7 @@ def _stretches(words: Column, min_words: int) -> Column:
                 lambda last: F.struct(
                     first.alias("first"), last.alias("last"),
                     F.get(grams, F.get(least, first).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("fingerprint"),
-                    F.xxhash64(F.slice(words, first + 1, last - first + 1)).alias("content"),
+                    F.xxhash64(last - first, *(F.get(grams, F.least(first + at, last - (gram - 1))) for at in range(0, longest, gram))).alias("content"),
                 ),
             )),
         ))
