@@ -192,6 +192,16 @@ def test_packing_cuts_each_document_into_powers_of_two(docs, none, rows):
     assert packing.pack(none, word_tokens.default_tokenizer()).count() == 0
 
 
+def test_sequences_are_read_back_by_length(spark, docs, scratch):
+    packed = packing.pack(docs, word_tokens.default_tokenizer()).drop("sequence_id")
+    packing.write_by_length(packed, f"{scratch}/sequences")
+    want = Counter((r.length, bytes(r.ids)) for r in packed.collect())
+    lengths = {int(x.split("=")[1]) for x in os.listdir(f"{scratch}/sequences") if x.startswith("length=")}
+    assert lengths == {n for n, _ in want}
+    found = Counter((n, bytes(r.ids)) for n in lengths for r in spark.read.parquet(f"{scratch}/sequences/length={n}").collect())
+    assert found == want and all(len(ids) == 4 * n for n, ids in found)
+
+
 def test_token_files_round_trip(spark, docs, none, rows, scratch):
     token_files.write_token_files(docs, f"{scratch}/some", word_tokens.default_tokenizer())
     found = sorted(token_files.read_token_files(spark, f"{scratch}/some").collect(), key=lambda r: r.start)
