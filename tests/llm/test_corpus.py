@@ -260,6 +260,11 @@ def test_fingerprints(docs, none, rows):
     assert fingerprints.likeness(fingerprints.combined(both, b, -1), a)[0] == 1
 
 
+def test_likeness_of_long_texts_of_one_word():
+    whole, part = (fingerprints.vectors(["abc " * n]) for n in (40_000, 30_000))
+    assert fingerprints.likeness(whole, part)[0] > 0.99
+
+
 def test_bigram_scores(docs, none, rows):
     some = docs.where("doc_id is not null")
     learned = F.col("doc_id") % 3 != 0

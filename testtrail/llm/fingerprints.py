@@ -1,9 +1,9 @@
 """Document fingerprints as sums of wide vectors hashed from paragraphs.
 
 A paragraph (a line with text) has a vector of two parts: ``EXACT`` 64-bit numbers hashed
-from the whole paragraph, and ``ALIKE`` 16-bit counters that its runs of ``RUN`` bytes raise
+from the whole paragraph, and ``ALIKE`` 32-bit counters that its runs of ``RUN`` bytes raise
 or lower. A document's fingerprint is the sum of its paragraphs' vectors, modulo 2**64 and
-2**16. So the order of paragraphs does not matter, and a paragraph is added or taken out by
+2**32. So the order of paragraphs does not matter, and a paragraph is added or taken out by
 adding or subtracting its vector (:func:`combined`). Equal numbers in the first part mean the
 same paragraphs; the angle between the counters tells how much two documents share.
 
@@ -55,7 +55,7 @@ def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     place = of[first] * ALIKE + (runs % np.uint64(ALIKE)).astype(np.int64)
     signs = ((runs >> np.uint64(40)) & np.uint64(1)).astype(np.float64) * 2 - 1
     alike = np.bincount(place, weights=signs, minlength=n * ALIKE).reshape(n, ALIKE)
-    return exact, alike.astype(np.int64).astype(np.uint16)
+    return exact, alike.astype(np.int64).astype(np.uint32)
 
 
 def combined(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def combined(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """From 0 (nothing shared) to 1 (the same paragraphs), row by row."""
-    x, y = (v[1].astype(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[1].astype(np.int32).astype(np.float64) for v in (a, b))
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = np.clip((x * y).sum(axis=1) / np.maximum(size, 1e-9), 0, 1)
     return np.where((a[0] == b[0]).all(axis=1), 1.0, np.minimum(cosine, 1 - 1e-6))
