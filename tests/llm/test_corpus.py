@@ -181,6 +181,14 @@ def library_ids(texts):
     return [x.ids for x in library.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_ids_of_odd_texts_are_those_of_the_library():
+    """Made-up texts of letters with special lower forms, marks, digits and punctuation."""
+    rng, signs = np.random.default_rng(5), ["İ", "I", "ı", "Σ", "ς", "ß", "ǅ", "ﬁ", "é", "é", "日", "ก็", "a", "B", "n't", "1", ".", ",", "!", "...", "'", " ", " ", "\n", "\t"]
+    texts = ["ANKARA ÜNİVERSİTESİ, TÜRKİYE", "GAZİ. SON", *("".join(rng.choice(signs, rng.integers(1, 20))) for _ in range(5000))]
+    found = word_tokens.PieceEncoder(word_tokens.default_tokenizer()).encode_all(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == library_ids(texts)
+
+
 def test_packing_cuts_each_document_into_powers_of_two(docs, none, rows):
     pieces = packing.pack(docs, word_tokens.default_tokenizer()).collect()
     assert all(p.length & (p.length - 1) == 0 and len(p.ids) == 4 * p.length for p in pieces)
@@ -244,6 +252,24 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Head & line\nFirst bold text\nSecond line", 2: f"Title here\n{prose(1, 40)}\n{prose(2, 50)}", 3: "", 4: "", 5: found[5], None: ""}
 
 
+@pytest.mark.parametrize("wrapper", ["<form action=/>{}</form>", "<div class='page has-sidebar'>{}</div>", "<div id=top class=with-search>{}</div>"])
+def test_articles_inside_page_wide_wrappers(wrapper):
+    tree = (0, 0.5, False, True)  # keeps what stands in an article
+    body = "<nav><a href=/>Home</a></nav><main><h1>Title</h1><p>Text</p><form>Search <input></form></main><footer>us</footer>"
+    assert html_text.main_text(wrapper.format(body), tree) == "Title\nText"
+
+
+def test_pages_cut_off_inside_a_tag():
+    page = "<p>Some text</p><div " + " ".join(f"data-{i}='{i}'" for i in range(2000))
+    assert [b[0] for b in html_text.blocks(page)][0] == "Some text"
+
+
+def test_pages_with_further_columns_and_none(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "x"), (1, "<p>a", "x")], "page_id long, html string, text string")
+    assert html_text.extract(pages).columns == pages.columns and html_text.extract(pages).count() == 2
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
 def test_fingerprints(docs, none, rows):
     found = {r.doc_id: r for r in fingerprints.edit_likeness(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
     texts = {i: t or "" for i, t in rows if i is not None}

@@ -23,8 +23,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Where a block stands.
-ARTICLE, PLAIN, ASIDE = 1, 0, -1
+#: Where a block stands. A main part inside a wrapper that only seems to be a side part is an article all the same.
+ARTICLE, PLAIN, ASIDE, WRAPPER = 1, 0, -1, -2
 
 #: Invented pages for training: (place, words, share of words in links, main text or not) per block, in page order.
 LABELLED_PAGES = (
@@ -62,14 +62,14 @@ _CONTAINERS = frozenset("article aside button details dialog div fieldset footer
 _ASIDES = frozenset("aside button dialog fieldset footer form menu nav select".split())
 #: Words in a class, id or role that mark parts without main text.
 _ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|"
+    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|recommended|related|replies|search|share|sharing|"
     r"sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z])", re.I)
 _COMMENT_NAMES = re.compile(r"(?<![a-z])(comments?|repl(y|ies))(?![a-z])", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|iframe|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*+>""", re.I | re.S)
+    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.I | re.S)
 
 
 def _place(tag: str, attributes: str, around: int) -> int:
@@ -79,9 +79,9 @@ def _place(tag: str, attributes: str, around: int) -> int:
     names = " ".join(x for m in _NAMED.findall(attributes) for x in m) if "=" in attributes else ""
     if tag in ("article", "main"):
         return ASIDE if _COMMENT_NAMES.search(names) else ARTICLE
-    if tag in _ASIDES or _ASIDE_NAMES.search(names) or (tag == "header" and around != ARTICLE):
+    if _ASIDE_NAMES.search(names) or tag in _ASIDES - {"form"} or (tag == "header" and around != ARTICLE):
         return ASIDE
-    return around
+    return WRAPPER if tag == "form" and around != ARTICLE else ASIDE if tag == "form" else around
 
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
@@ -94,7 +94,7 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         words = "".join(text).split()
         if words:
             n_linked = len("".join(linked).split())
-            found.append((" ".join(words), place, len(words), min(1.0, n_linked / len(words))))
+            found.append((" ".join(words), max(place, ASIDE), len(words), min(1.0, n_linked / len(words))))
         text.clear()
         linked.clear()
 

@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from testtrail.llm import words
 from testtrail.session import materialize
 
-CHUNK_WORDS = 1 << 19
+#: Words of a chunk, and bytes of text hashed at once.
+CHUNK_WORDS, HASHED_BYTES = 1 << 19, 1 << 18
 #: Shards for each shuffle partition: a shard is held in memory at once.
-SHARDS = 4
+SHARDS = 8
 PRIOR = 50.0
 END = np.uint64(0x5851F42D4C957F2D)
 _U32 = np.uint64(32)
@@ -141,7 +142,7 @@ def _chunked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for part in parts:
         keys = [(0, 0) if pd.isna(x) else (int(x), 1) for x in part["id"]]
-        for start, texts in words.batches(part["text"].tolist()):
+        for start, texts in words.batches(part["text"].tolist(), HASHED_BYTES):
             hashes, bounds = words.hash_words(texts)
             held.append(np.insert(hashes, bounds[1:], END))
             learned = part["learned"].iloc[start : start + len(texts)].tolist()
@@ -183,9 +184,18 @@ class Chunk:
 
 
 def _rows(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dictionaries; binary values stay where they are in the batch."""
     for part in parts:
         for i in range(part.num_rows):
-            yield part.slice(i, 1).to_pylist()[0]
+            yield {name: _value(part.column(name)[i]) for name in part.schema.names}
+
+
+def _value(x: pa.Scalar):
+    if pa.types.is_binary(x.type):
+        return x.as_buffer()
+    if pa.types.is_list(x.type):
+        return [{name: _value(y[name]) for name in y} for y in x.values]
+    return x.as_py()
 
 
 def _frequent(shards: int):

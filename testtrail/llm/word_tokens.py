@@ -69,7 +69,8 @@ class PieceEncoder:
                 known[piece] = ids
                 continue
             word, mark = (piece[:-1], piece[-1]) if piece[-1] in ".,;:!?" else (piece, "")
-            if not word.isalpha() or "Σ" in word or len(word) > STORED_LENGTH:  # a final Σ has two lower forms
+            # A final Σ has two lower forms, and a lower İ ends in a mark that joins the punctuation after it.
+            if not word.lower().isalpha() or "Σ" in word or len(word) > STORED_LENGTH:
                 odd.append(piece)
                 continue
             cut.append((piece, word := word.lower(), mark))

@@ -42,18 +42,18 @@ def _power(base: int, n: int) -> np.ndarray:
     """``base**i`` modulo 2**64 for i below ``n``; kept, and grown when a longer text comes."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, BATCH_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(n + n // 4 + 1, base, dtype=np.uint64)
         steps[0] = 1
         have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return have[:n]
 
 
-def batches(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts as UTF-8 in runs of about ``BATCH_BYTES``, each with the position of its first text."""
+def batches(texts: Sequence[str | None], most: int = BATCH_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts as UTF-8 in runs of about ``most`` bytes, each with the position of its first text."""
     start, run, size = 0, [], 0
     for i, text in enumerate(texts):
         data = text.encode("utf-8", "replace") if isinstance(text, str) else b""
-        if run and size + len(data) > BATCH_BYTES:
+        if run and size + len(data) > most:
             yield start, run
             start, run, size = i, [], 0
         run.append(data)
