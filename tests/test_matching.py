@@ -1,5 +1,8 @@
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -121,3 +124,62 @@ def test_risk_set(spark):
         "src_order long, PERSON_ID long, treat int, time0 int, entry_time int",
     )
     assert sorted(r[0] for r in M.risk_set(panel).select("src_order").collect()) == [1, 3]
+
+
+def _random_scores(seed, treated, controls, periods, scores):
+    """Treated people in one period each, controls in several, the person without an id among them."""
+    rng = random.Random(seed)
+    value = (lambda: rng.choice([0.1, 0.4, 0.45])) if scores == "few" else (lambda: rng.gauss(0, 1))
+    rows = [(rng.randint(1, periods), i, value(), 1) for i in range(treated)]
+    for c in range(controls):
+        rows += [(p, None if c == 0 else 1000 + c, value(), 0) for p in range(1, periods + 1) if rng.random() < 0.6]
+    return rows
+
+
+@pytest.mark.parametrize("scores", ["few", "many"])
+@pytest.mark.parametrize("k", [1, 3])
+def test_near_control_scores_are_those_of_a_plain_search(spark, scores, k):
+    rows = _random_scores(k, 80, 60, 3, scores)
+    frame = _scored(spark, rows)
+    for cal in (0.0, 0.05, 0.7):
+        want = {}
+        for period, _, score, treat in rows:
+            if treat:
+                n = Counter(s for p, _, s, t in rows if not t and p == period and abs(s - score) <= cal)
+                near = sorted((abs(s - score), s, c) for s, c in n.items())[:k]
+                if near:
+                    want[period, score] = near
+        found = M.near_control_scores(frame.filter("treat = 1"), frame.filter("treat = 0"), cal, k).collect()
+        assert {(r.time0, r.score): [tuple(x) for x in r.near] for r in found} == want
+    assert M.near_control_scores(frame.filter("treat = 1"), frame.filter("treat = 0"), None).count() == 0
+
+
+@pytest.mark.parametrize("scores", ["few", "many"])
+def test_match_sets_keep_their_laws(spark, scores):
+    cal = 0.3
+    for seed in range(1):
+        rows = _random_scores(seed, 40, 50, 4, scores)
+        frame, width = _scored(spark, rows), spark.createDataFrame([(cal,)], "caliper double")
+        candidates = {t: {} for _, t, _, treat in rows if treat}
+        for period, t, score, treat in rows:
+            if treat:
+                candidates[t] = {c: abs(s - score) for p, c, s, other in rows if not other and p == period and abs(s - score) <= cal}
+        again, once = {t: {} for t in candidates}, {t: {} for t in candidates}
+        for found, pairs in ((again, M.match_with_replacement(frame, width, 3)), (once, M.rolling_match(frame, width, _ckpt, num_matches=3))):
+            for r in pairs.collect():
+                assert r.control_id not in found[r.treat_id]
+                assert candidates[r.treat_id][r.control_id] == pytest.approx(r.difference)
+                found[r.treat_id][r.control_id] = r.difference
+        for t, near in candidates.items():
+            assert len(again[t]) == min(3, len(near))
+            assert sorted(again[t].values()) == pytest.approx(sorted(near.values())[:3])
+        used = [c for found in once.values() for c in found]
+        assert len(used) == len(set(used))
+        assert all(len(once[t]) == 3 or not set(near) - set(used) for t, near in candidates.items())
+
+
+def test_no_sort_covers_a_whole_period(spark):
+    frame = _scored(spark, _random_scores(1, 5, 5, 2, "many"))
+    plan = M.near_control_scores(frame.filter("treat = 1"), frame.filter("treat = 0"), 0.3)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window " in f" {line}"]
+    assert windows and all("_cell" in line.rsplit("], [", 2)[-2] for line in windows)

@@ -18,10 +18,11 @@ people tested on that same study day. The steps:
   twice across periods.
 
 Matching never lists all treated-control pairs. Rows are grouped into buckets of
-equal ``(period, score)``; each treated bucket finds its nearest control bucket
-by a sort within the period, members are paired by rank, and a control paired
+equal ``(period, score)``; each treated bucket finds its nearest control buckets
+among scores sorted in narrow ranges, members are paired by rank, and a control paired
 in several periods keeps its closest pair. Rounds repeat on what is left until a
-round adds no pair, so the matching is maximal.
+round adds no pair, so the matching is maximal. Treated people may get several
+controls, and controls may be used again.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ from testtrail.functions import recode
 from testtrail.operators import entity as E
 from testtrail.operators import history as H
 
+#: Cells of scores to a caliper, each sorted by itself.
+CELLS = 4
+
 
 # ---------------------------------------------------------------- entry dates and arms
 
@@ -227,53 +231,67 @@ def caliper(scored: DataFrame, width: float = 0.2) -> DataFrame:
     ).select((F.lit(width) * F.sqrt((F.col("_vt") + F.col("_vc")) / 2)).alias("caliper"))
 
 
-def _nearest_control_bucket(treated: DataFrame, controls: DataFrame, cal: float | None) -> DataFrame:
-    """For each treated (time0, score) bucket, the nearest control score of the same period within the caliper.
+def near_control_scores(treated: DataFrame, controls: DataFrame, cal: float | None, k: int = 1) -> DataFrame:
+    """The ``k`` nearest control scores of the same period for each treated ``(time0, score)``, within the caliper.
+
+    ``near`` lists them as (difference, score, n): nearest first, the lower of two equally near
+    ones first, with the number of control rows. Scores without any are left out; a null
+    caliper admits no pair.
 
-    A sort of the buckets of each period; ties go to the lower control score.
-    A null caliper admits no pair.
+    Scores of a period are cut into cells, :data:`CELLS` to a caliper, and sorted inside cells
+    only. The ``k`` outermost control scores of a cell are carried to all cells within the caliper.
     """
-    tb = treated.groupBy("time0", "score").agg(F.lit(1).alias("_t"))
-    cb = controls.groupBy("time0", "score").agg(F.lit(0).alias("_t"))
-    both = tb.unionByName(cb).withColumn("_cs", F.when(F.col("_t") == 0, F.col("score")))
-    up = Window.partitionBy("time0").orderBy(F.col("score"), F.col("_t")).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy("time0").orderBy(F.col("score"), F.col("_t").desc()).rowsBetween(0, Window.unboundedFollowing)
-    near = both.withColumns({
-        "_below": F.last("_cs", ignorenulls=True).over(up),
-        "_above": F.first("_cs", ignorenulls=True).over(down),
-    }).filter(F.col("_t") == 1)
-    near = near.withColumn("caliper", F.lit(cal).cast("double"))
-    d_below = F.col("score") - F.col("_below")
-    d_above = F.col("_above") - F.col("score")
-    ok_below = F.col("_below").isNotNull() & (d_below <= F.col("caliper"))
-    ok_above = F.col("_above").isNotNull() & (d_above <= F.col("caliper"))
-    chosen = (
-        F.when(ok_below & (~ok_above | (d_below <= d_above)), F.col("_below"))
-        .when(ok_above, F.col("_above"))
-    )
-    return near.select("time0", F.col("score").alias("score_t"), chosen.alias("score_c")).filter(F.col("score_c").isNotNull())
+    width = cal / CELLS if cal else 1.0
+    cell = F.floor(F.col("score") / F.lit(width)).cast("long")
+    in_order = Window.partitionBy("time0", "_cell").orderBy("score")
+    counted = controls.groupBy("time0", "score").agg(F.count(F.lit(1)).alias("n")).withColumn("_cell", cell)
+    own = F.struct("score", "n")
+    counted = counted.withColumns({
+        "_down": F.array_compact(F.array(own, *[F.lag(own, i).over(in_order) for i in range(1, k)])),
+        "_up": F.array_compact(F.array(own, *[F.lead(own, i).over(in_order) for i in range(1, k)])),
+        "_first": F.lag("score").over(in_order).isNull(), "_last": F.lead("score").over(in_order).isNull(),
+    })
+    reach = CELLS + 1  # one more, as the caliper and the cells are rounded
+    here = F.col("_cell")
+    carried = counted.filter("_last").select("time0", F.explode(F.sequence(here + 1, here + reach)).alias("_cell"), F.col("_down").alias("_c")).unionByName(
+        counted.filter("_first").select("time0", F.explode(F.sequence(here - reach, here - 1)).alias("_cell"), F.col("_up").alias("_c")),
+    ).groupBy("time0", "_cell").agg(F.flatten(F.collect_list("_c")).alias("_carried"))
+    wanted = treated.select("time0", "score").distinct().withColumn("_cell", cell).withColumn("_t", F.lit(1))
+    both = wanted.unionByName(counted.select("time0", "score", "_cell", "_down", "_up").withColumn("_t", F.lit(0)), allowMissingColumns=True)
+    # A control with the very score comes before the treated one, and so counts once, as one below.
+    mixed = Window.partitionBy("time0", "_cell").orderBy("score", "_t")
+    found = both.withColumns({
+        "_below": F.last("_down", ignorenulls=True).over(mixed.rowsBetween(Window.unboundedPreceding, 0)),
+        "_above": F.first("_up", ignorenulls=True).over(mixed.rowsBetween(0, Window.unboundedFollowing)),
+    }).filter("_t = 1").join(carried, ["time0", "_cell"], "left")
+    none = F.array().cast("array<struct<score:double,n:bigint>>")
+    every = F.concat(*[F.coalesce(c, none) for c in ("_below", "_above", "_carried")])
+    near = F.transform(every, lambda c: F.struct(F.abs(F.col("score") - c["score"]).alias("difference"), c["score"].alias("score"), c["n"].alias("n")))
+    near = F.slice(F.array_sort(F.filter(near, lambda c: c["difference"] <= F.lit(cal).cast("double"))), 1, k)
+    return found.select("time0", "score", near.alias("near")).filter(F.size("near") > 0)
 
 
 def match_round(treated: DataFrame, controls: DataFrame, cal: float | None, seed: int = 0) -> DataFrame:
     """One round of pairing; returns pairs ``time0, treat_id, control_id, score_t, score_c, difference``.
 
-    Within a period, the treated rows linked to a control bucket are ranked by
-    distance then a hash, the bucket's controls by a hash, and equal ranks are
-    paired. A control paired in several periods keeps its closest pair.
+    ``treated`` has one row per control that a person may still get, numbered by ``slot``.
+    Within a period, the treated rows linked to a control score are ranked by slot,
+    distance, then a hash, its controls by a hash, and equal ranks are paired. A control
+    paired in several periods keeps one pair: that of the lowest slot, then the closest.
     """
-    links = _nearest_control_bucket(treated, controls, cal).withColumnRenamed("score_t", "score")
+    links = near_control_scores(treated, controls, cal).select("time0", "score", F.get("near", F.lit(0)).alias("_near"))
     t = treated.join(links, ["time0", "score"]).select(
-        "time0", F.col("PERSON_ID").alias("treat_id"), F.col("score").alias("score_t"), "score_c",
+        "time0", F.col("PERSON_ID").alias("treat_id"), "slot", F.col("score").alias("score_t"),
+        F.col("_near.score").alias("score_c"), F.col("_near.difference").alias("difference"),
     )
-    t = t.withColumn("difference", F.abs(F.col("score_t") - F.col("score_c")))
     bucket = ["time0", "score_c"]
-    t = with_rank(t, bucket, ["difference", "score_t"], F.xxhash64(F.lit(seed), "treat_id"), "treat_id")
+    t = with_rank(t, bucket, ["slot", "difference", "score_t"], F.xxhash64(F.lit(seed), "treat_id"), "treat_id")
     c = controls.select("time0", F.col("PERSON_ID").alias("control_id"), F.col("score").alias("score_c"))
     c = with_rank(c, bucket, [], F.xxhash64(F.lit(seed), "time0", "control_id"), "control_id")
     pairs = t.join(c, [*bucket, "_r"])
     best = F.min_by(
         F.struct("time0", "treat_id", "score_t", "score_c", "difference"),
-        F.struct("difference", "time0", "treat_id"),
+        F.struct("slot", "difference", "time0", "treat_id"),
     )
     return pairs.groupBy("control_id").agg(best.alias("_p")).select(
         "_p.time0", "_p.treat_id", "control_id", "_p.score_t", "_p.score_c", "_p.difference",
@@ -286,9 +304,10 @@ def caliper_value(cal: DataFrame) -> float | None:
     return None if row is None else row[0]
 
 
-def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0) -> DataFrame:
-    """Match treated rows to controls without replacement until no eligible pair is left.
+def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0, num_matches: int = 1) -> DataFrame:
+    """Match treated rows to up to ``num_matches`` controls each, none used twice, until no eligible pair is left.
 
+    Everyone's first control goes before anyone's second, where both look for the same ones.
     ``scored`` should already be materialised (it is read once per round).
     ``cal`` is the one-row caliper table. ``checkpoint`` materialises a
     DataFrame and returns it (e.g. ``df.checkpoint()`` into the cluster's
@@ -301,14 +320,14 @@ def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0)
     treated0 = scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score")
     controls0 = scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score")
     rounds: list[DataFrame] = []
-    treated, controls = treated0, controls0
+    treated, controls = treated0.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(num_matches)))), controls0
     while True:
         pairs = checkpoint(match_round(treated, controls, width, seed + len(rounds)))
         if pairs.isEmpty():
             break
         rounds.append(pairs)
         matched = _union_all(rounds)
-        treated = _without(treated0, matched, "treat_id")
+        treated = _open_slots(treated0, matched, num_matches)
         controls = _without(controls0, matched, "control_id")
     if not rounds:
         return scored.sparkSession.createDataFrame(
@@ -317,6 +336,39 @@ def rolling_match(scored: DataFrame, cal: DataFrame, checkpoint, seed: int = 0)
     return _union_all(rounds)
 
 
+def _open_slots(treated: DataFrame, matched: DataFrame, num_matches: int) -> DataFrame:
+    """A row for each control that a treated person may still get."""
+    got = matched.groupBy(F.col("treat_id").alias("_id")).agg(F.count(F.lit(1)).cast("int").alias("_got"))
+    so_far = F.coalesce(F.col("_got"), F.lit(0))
+    left = treated.join(got, treated["PERSON_ID"] == got["_id"], "left").filter(so_far < num_matches)
+    return left.select(*treated.columns, F.explode(F.sequence(so_far + 1, F.lit(num_matches))).alias("slot"))
+
+
+def match_with_replacement(scored: DataFrame, cal: DataFrame, num_matches: int = 1, seed: int = 0) -> DataFrame:
+    """The ``num_matches`` nearest controls of each treated row within the caliper, or all if there are fewer.
+
+    A control may serve any number of people. Where a score has more controls than needed, each
+    person starts at another one by a hash, so that all are used about equally often. Columns
+    as those of :func:`rolling_match`.
+    """
+    treated = scored.filter(F.col("treat") == 1).select("time0", "PERSON_ID", "score")
+    controls = scored.filter(F.col("treat") == 0).select("time0", "PERSON_ID", "score")
+    near = near_control_scores(treated, controls, caliper_value(cal), num_matches)
+    t = treated.join(near, ["time0", "score"]).select(
+        "time0", F.col("PERSON_ID").alias("treat_id"), F.col("score").alias("score_t"), "near", F.posexplode("near").alias("_i", "_near"),
+    )
+    nearer = F.aggregate(F.slice("near", F.lit(1), F.col("_i")), F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    take = F.least(F.col("_near.n"), F.lit(num_matches) - nearer).cast("int")
+    t = t.withColumn("_take", take).filter("_take > 0").withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_take"))))
+    place = F.pmod(F.xxhash64(F.lit(seed), "treat_id") % F.col("_near.n") + F.col("_j"), F.col("_near.n")) + 1
+    t = t.select(
+        "time0", "treat_id", "score_t", F.col("_near.score").alias("score_c"), F.col("_near.difference").alias("difference"), place.alias("_r"),
+    )
+    c = controls.select("time0", F.col("PERSON_ID").alias("control_id"), F.col("score").alias("score_c"))
+    c = with_rank(c, ["time0", "score_c"], [], F.xxhash64(F.lit(seed), "time0", "control_id"), "control_id")
+    return t.join(c, ["time0", "score_c", "_r"]).select("time0", "treat_id", "control_id", "score_t", "score_c", "difference")
+
+
 def _without(rows: DataFrame, matched: DataFrame, key: str) -> DataFrame:
     """Rows of people not yet matched; the null id is one person like any other."""
     used = matched.select(F.col(key).alias("_used"))

@@ -7,7 +7,7 @@ on the median day of their tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from testtrail.operators import cleaning
@@ -134,6 +134,33 @@ def rolling_match(spark: SparkSession, data_dir: str, entry: DataFrame | None =
     return pairs.select("time0", "treat_id", "control_id", "difference")
 
 
+def rolling_match_sets(spark: SparkSession, data_dir: str, num_matches: int = 3) -> DataFrame:
+    """Up to ``num_matches`` controls per treated person, once with and once without using controls again.
+
+    ``weight`` shares a treated person's weight of one among the controls of that matching.
+    """
+    scored = _checkpoint(_scored(spark, data_dir))
+    cal = _checkpoint(M.caliper(scored))
+    again = M.match_with_replacement(scored, cal, num_matches).withColumn("replacement", F.lit(True))
+    once = M.rolling_match(scored, cal, _checkpoint, num_matches=num_matches).withColumn("replacement", F.lit(False))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("replacement", "treat_id"))
+    return again.unionByName(once).select("replacement", "time0", "treat_id", "control_id", "difference", (1 / shared).alias("weight"))
+
+
+def matched_pairs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched pairs with the test each side was matched on, for checking balance by hand."""
+    scored = _checkpoint(_scored(spark, data_dir))
+    pairs = M.rolling_match(scored, M.caliper(scored), _checkpoint).select("time0", "treat_id", "control_id")
+    test = ["src_order", F.col("DATE_COLLECTED").alias("time"), F.col("RESULT_num").alias("result")]
+    t = scored.filter("treat = 1").select("time0", F.col("PERSON_ID").alias("treat_id"), "dose1_date", F.struct(*test).alias("t"))
+    c = scored.filter("treat = 0").select(F.col("time0").alias("_time0"), F.col("PERSON_ID").alias("_id"), F.struct(*test).alias("c"))
+    same = (F.col("time0") == F.col("_time0")) & F.col("control_id").eqNullSafe(F.col("_id"))
+    return pairs.join(t, ["time0", "treat_id"]).join(c, same).select(
+        "time0", "treat_id", "control_id", "dose1_date",
+        *[F.col(f"{side[0]}.{name}").alias(f"{side}_{name}") for side in ("treat", "control") for name in ("src_order", "time", "result")],
+    )
+
+
 def match_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched and unmatched counts and covariate balance per arm, before and after matching."""
     scored = _checkpoint(_scored(spark, data_dir))
