@@ -4,8 +4,10 @@ import pytest
 
 from testtrail.plans import exploration as X
 from testtrail.plans import matching as M
+from testtrail.plans import outcomes as O
 from testtrail.plans import report as P
 from testtrail.plans import repositivity as R
+from testtrail.plans import surveillance as W
 from testtrail.plans import taxonomy as T
 from tests.reference import compare
 
@@ -61,6 +63,10 @@ CASES = [
     ("continuous_summary", P.continuous_summary, P.CONTINUOUS_SUMMARY_SQL),
     ("categorical_summary", P.categorical_summary, P.CATEGORICAL_SUMMARY_SQL),
     ("cohort_prevalence", P.cohort_prevalence, P.COHORT_PREVALENCE_SQL),
+    ("repositivity_curves", O.repositivity_curves, O.REPOSITIVITY_CURVES_SQL),
+    ("vaccination_outcome_curves", O.vaccination_outcome_curves, O.VACCINATION_OUTCOME_CURVES_SQL),
+    ("weekly_surveillance", W.weekly_surveillance, W.WEEKLY_SURVEILLANCE_SQL),
+    ("coding_sensitivity", W.coding_sensitivity, W.CODING_SENSITIVITY_SQL),
 ]
 
 

@@ -56,3 +56,9 @@ ENTRY_AFTER = "2020-01-01"
 
 # Ordered work on one entity's tests is done in spans of this many seconds.
 SLICE_SECONDS = 3_600
+
+# Terms of the model of turning positive again, with their names in its table.
+RISK_TERMS = (
+    ("age", "Age"), ("gender_num", "Gender"), ("diabetes_num", "Diabetes"), ("htn_num", "Hypertention"),
+    ("cad_num", "CAD"), ("ckd_num", "CKD"), ("esrd_num", "ESRD"), ("ischemic_num", "Ischemic"),
+)
