@@ -62,6 +62,26 @@ def test_csv_round_trip_and_part_files(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "named", "All")).count() == 2
 
 
+def test_inferred_csv(spark, scratch):
+    with open(os.path.join(scratch, "t.csv"), "w") as f:
+        f.write('a,b,c\n1,2.5,"x, ""y"""\n2,NA,NA\n')
+    got = files.read_inferred_csv(spark, os.path.join(scratch, "t.csv"))
+    assert [t for _, t in got.dtypes] == ["int", "double", "string"]
+    assert [tuple(r) for r in got.orderBy("a").collect()] == [(1, 2.5, 'x, "y"'), (2, None, None)]
+
+
+def test_large_csv_files_are_split(spark, scratch):
+    with open(os.path.join(scratch, "t_1.csv"), "w") as f:
+        f.write("a,b\n" + "1,some text\n" * 20_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        for frame in (files.read_typed_csv(spark, os.path.join(scratch, "t_1.csv")), files.read_part_files(spark, scratch)):
+            assert frame.rdd.getNumPartitions() > 2 and frame.where("b = 'some text'").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_materialize_round_trip_keeps_names_types_and_rows(spark):
     from testtrail.session import materialize
 

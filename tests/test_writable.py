@@ -39,4 +39,4 @@ def test_a_comparison_without_people_has_a_row(spark):
 def test_quoted_text_survives_a_csv_round_trip(spark, scratch):
     rows = [("a,b", 'say "x"'), ("two\nlines", "101")]
     files.write_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch}/t")
-    assert sorted(tuple(r) for r in files.read_csv_null_tokens(spark, f"{scratch}/t").collect()) == sorted(rows)
+    assert sorted(tuple(r) for r in files.read_csv_null_tokens(spark, f"{scratch}/t", multi_line=True).collect()) == sorted(rows)

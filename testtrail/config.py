@@ -40,6 +40,11 @@ CATEGORICAL_VARIABLES = (
     "number_comorbid_num", "number_comorbid_cat3",
 )
 CONTINUOUS_VARIABLES = ("age",)
+# Names of the covariates in the comparison tables.
+VARIABLE_LABELS = {
+    "age": "Age", "gender": "Gender", "DM": "Diabetes", "HTN": "Hypertention", "CAD": "CAD", "CKD": "CKD", "ESRD": "ESRD",
+    "Ischemic": "Ischemic", "number_comorbid_num": "Number of commorbidities", "number_comorbid_cat3": "Commorbidity categories",
+}
 # Level order of the comorbidity-count band.
 COMORBID_BAND_LEVELS = ("0", "1", ">= 2")
 

@@ -26,6 +26,8 @@ NA = "NA"
 # Run length written in the pattern notation: one test, or two and more.
 SINGLE_RUN, MULTI_RUN = "1", "≥2"
 NOT_DEFINED = "Not Defined"
+#: Runs whose tokens are joined at once; an entity's notation joins the texts of these pieces.
+RUNS_PER_PIECE = 1_000
 
 
 def _token(c: Column) -> Column:
@@ -110,16 +112,22 @@ def run_patterns(runs: DataFrame, keys: list[str]) -> DataFrame:
     history starts with 0. M3 joins the run tokens with spaces; M4 is M3 when M2
     has no ``x``, else the first token, `` x `` and the last token.
     """
-    tok = run_tokens(runs)
-    per = tok.groupBy(*keys).agg(
+    def joined(order: str, text: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))), lambda x: x[text]), " ").alias("M3")
+
+    pieces = run_tokens(runs).groupBy(*keys, F.floor(F.col("run_no") / RUNS_PER_PIECE).alias("_piece")).agg(
         F.count(F.lit(1)).alias("_nr"),
         F.min_by("value", "run_no").alias("_first_v"),
         F.max_by("value", "run_no").alias("_last_v"),
         F.min_by("_tok", "run_no").alias("_first_t"),
         F.max_by("_tok", "run_no").alias("_last_t"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("run_no", "_tok"))), lambda x: x["_tok"]), " "
-        ).alias("M3"),
+        joined("run_no", "_tok"),
+    )
+    per = pieces.groupBy(*keys).agg(
+        F.sum("_nr").alias("_nr"),
+        *[F.min_by(c, "_piece").alias(c) for c in ("_first_v", "_first_t")],
+        *[F.max_by(c, "_piece").alias(c) for c in ("_last_v", "_last_t")],
+        joined("_piece", "M3"),
     )
     last = F.col("_last_v").cast("string")
     defined = F.col("_first_v") == 1

@@ -83,18 +83,13 @@ def _long_format(df: DataFrame, variables: list[str], group: str) -> DataFrame:
 
 
 def continuous_summary(df: DataFrame, variables: list[str], group: str) -> DataFrame:
-    """n, mean and sample SD of each variable per group (null group left out)."""
-    rows = df.filter(F.col(group).isin(*GROUPS)).select(
-        F.col(group).alias("grp"),
-        F.explode(F.array(*[
-            F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x")) for v in variables
-        ])).alias("_v"),
-    ).select("grp", "_v.variable", "_v.x")
-    return rows.groupBy("variable", "grp").agg(
-        F.count("x").cast("long").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"),
-    ).select("variable", "grp", "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"))
+    """n, mean and sample SD of each variable per group (null group left out); a group without values has n 0."""
+    def one(variable: str, g: str) -> Column:
+        x = F.when(F.col(group) == g, F.col(variable).cast("double"))
+        sd = F.when(F.count(x) >= 2, F.stddev_samp(x))
+        return F.struct(F.lit(variable).alias("variable"), F.lit(g).alias("grp"), F.count(x).alias("n"), F.avg(x).alias("mean"), sd.alias("sd"))
+
+    return df.agg(F.array(*[one(v, g) for v in variables for g in GROUPS]).alias("_rows")).select(F.inline("_rows"))
 
 
 def categorical_counts(df: DataFrame, variables: list[str], group: str) -> DataFrame:
@@ -104,10 +99,10 @@ def categorical_counts(df: DataFrame, variables: list[str], group: str) -> DataF
     level appears once for each group.
     """
     rows = _long_format(df.filter(F.col(group).isin(*GROUPS)), variables, group)
-    counts = rows.groupBy("variable", "level", "grp").agg(F.count(F.lit(1)).alias("n"))
-    levels = counts.select("variable", "level").distinct()
-    cells = levels.withColumn("grp", F.explode(F.array(*[F.lit(g) for g in GROUPS])))
-    full = cells.join(counts, ["variable", "level", "grp"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    wide = rows.groupBy("variable", "level").agg(F.array(*[
+        F.struct(F.lit(g).alias("grp"), F.count_if(F.col("grp") == g).alias("n")) for g in GROUPS
+    ]).alias("_cells"))
+    full = wide.select("variable", "level", F.inline("_cells"))
     col_total = F.sum("n").over(Window.partitionBy("variable", "grp"))
     return full.select(
         "variable", "level", "grp", F.col("n").cast("long"),
@@ -127,7 +122,11 @@ def welch_t_test(df: DataFrame, variables: list[str], group: str) -> DataFrame:
     t, df and the two-sided p-value are null when a group has fewer than two
     values or both variances are 0.
     """
-    s = continuous_summary(df, variables, group)
+    return welch_from_summary(continuous_summary(df, variables, group), variables)
+
+
+def welch_from_summary(s: DataFrame, variables: list[str]) -> DataFrame:
+    """:func:`welch_t_test` from the table that :func:`continuous_summary` returns."""
     a = s.filter(F.col("grp") == GROUPS[0]).select("variable", F.col("n").alias("n1"), F.col("mean").alias("m1"), F.col("sd").alias("s1"))
     b = s.filter(F.col("grp") == GROUPS[1]).select("variable", F.col("n").alias("n2"), F.col("mean").alias("m2"), F.col("sd").alias("s2"))
     j = for_each_variable(a.join(b, "variable", "full"), variables)

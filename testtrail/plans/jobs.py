@@ -34,7 +34,7 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
 def _read(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """A written table with its own types: signatures such as ``101`` stay text."""
     if fmt == "csv":
-        return spark.read.options(**files.QUOTED).option("nullValue", "NA").schema(schema).csv(path)
+        return spark.read.options(**files.quoted(multi_line=True)).option("nullValue", "NA").schema(schema).csv(path)
     return spark.read.parquet(path)
 
 

@@ -13,6 +13,8 @@ categorical covariates (counts, column percentages, chi-square test).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +174,11 @@ def categorical_levels_from(cov: DataFrame) -> DataFrame:
     levels = cov.select(F.explode(F.array(*[
         F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("level")) for v in vars_
     ])).alias("_v")).select("_v.*").filter(F.col("level").isNotNull()).distinct()
+    return _ranked(levels)
+
+
+def _ranked(levels: DataFrame) -> DataFrame:
+    """Distinct levels with their display rank."""
     given = F.array_position(F.array(*[F.lit(x) for x in config.COMORBID_BAND_LEVELS]), F.col("level"))
     sorted_rank = F.dense_rank().over(Window.partitionBy("variable").orderBy("level"))
     return levels.select(
@@ -208,24 +215,25 @@ def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence_from(index, cohort)
 
 
-def comparison_table_from(cov: DataFrame, display: dict[str, str] | None = None) -> DataFrame:
+def comparison_table_from(cov: DataFrame, display: dict[str, str] = config.VARIABLE_LABELS) -> DataFrame:
     """Labelled comparison table per comparison.
 
     One row per variable and level (continuous variables have level ``mean (SD)``),
     with the Abnormal and Normal cells written ``n (pct%)`` or ``mean (sd)``, the
     test used and its p-value on the variable's rows; ordered by ``var_order``
-    and ``level_rank``. ``display`` gives variables another name in the table, such as
-    ``{"HTN": "Hypertension"}``.
+    and ``level_rank``. ``display`` gives the variables' names in the table. The people are
+    counted once for each comparison; tests and levels follow from these small summaries.
     """
+    means, counts = materialize(continuous_summary_from(cov)), materialize(categorical_summary_from(cov))
     order = {v: i for i, v in enumerate(config.CONTINUOUS_VARIABLES + config.CATEGORICAL_VARIABLES, 1)}
     var_order = F.element_at(
         F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))]), F.col("variable"),
     )
-    cont = continuous_summary_from(cov).select(
+    cont = means.select(
         "comparison", "variable", "grp", F.lit("mean (SD)").alias("level"),
-        F.concat(F.format_number("mean", 2), F.lit(" ("), F.coalesce(F.format_number("sd", 2), F.lit("NA")), F.lit(")")).alias("cell"),
+        F.concat(F.coalesce(F.format_number("mean", 2), F.lit("NA")), F.lit(" ("), F.coalesce(F.format_number("sd", 2), F.lit("NA")), F.lit(")")).alias("cell"),
     )
-    cat = categorical_summary_from(cov).select(
+    cat = counts.select(
         "comparison", "variable", "grp", "level",
         F.concat(F.col("n").cast("string"), F.lit(" ("), F.coalesce(F.format_number("pct", 1), F.lit("NA")), F.lit("%)")).alias("cell"),
     )
@@ -233,13 +241,17 @@ def comparison_table_from(cov: DataFrame, display: dict[str, str] | None = None)
     wide = cells.groupBy("comparison", "variable", "level").agg(
         *[F.max(F.when(F.col("grp") == g, F.col("cell"))).alias(g) for g in S.GROUPS]
     )
-    tests = t_test_from(cov).select("comparison", "variable", F.lit("Welch t-test").alias("test"), "p_value") \
-        .unionByName(chi_square_from(cov).select("comparison", "variable", F.lit("chi-square").alias("test"), "p_value"))
-    levels = categorical_levels_from(cov)
+    tests = [
+        test.select(F.lit(name).alias("comparison"), "variable", F.lit(kind).alias("test"), "p_value") for name in COMPARISONS for kind, test in (
+            ("Welch t-test", S.welch_from_summary(means.filter(F.col("comparison") == name), list(config.CONTINUOUS_VARIABLES))),
+            ("chi-square", S.chi_square_test(counts.filter(F.col("comparison") == name))),
+        )
+    ]
+    tests = reduce(DataFrame.unionByName, tests)
+    levels = _ranked(counts.select("variable", "level").distinct())
     out = wide.join(tests, ["comparison", "variable"], "left").join(levels, ["variable", "level"], "left")
-    shown = F.col("variable")
-    for name, text in (display or {}).items():
-        shown = F.when(F.col("variable") == name, F.lit(text)).otherwise(shown)
+    names = F.create_map(*[F.lit(x) for pair in display.items() for x in pair]) if display else F.create_map().cast("map<string,string>")
+    shown = F.coalesce(F.element_at(names, F.col("variable")), F.col("variable"))
     return out.select(
         "comparison", var_order.alias("var_order"), shown.alias("variable"), "level",
         F.coalesce("level_rank", F.lit(0)).alias("level_rank"), *S.GROUPS, "test", "p_value",
@@ -355,7 +367,10 @@ SELECT PERSON_ID, age, age_cat, gender, gender_num, Ischemic, bmi_v AS bmi, numb
 CONTINUOUS_SUMMARY_SQL = f"""WITH {_COV}
 SELECT comparison, 'age' AS variable, grp, CAST(count(age) AS BIGINT) AS n, avg(age) AS mean,
        CASE WHEN count(age) >= 2 THEN stddev_samp(age) END AS sd
-FROM comparisons GROUP BY comparison, grp"""
+FROM (
+  SELECT comparison, grp, age FROM comparisons
+  UNION ALL SELECT c, g, NULL FROM (VALUES ('liberal'), ('conservative')) a(c), (VALUES ('Abnormal'), ('Normal')) b(g)
+) GROUP BY comparison, grp"""
 
 _CATS = ["gender", "DM", "HTN", "CAD", "CKD", "ESRD", "Ischemic", "number_comorbid_num", "number_comorbid_cat3"]
 

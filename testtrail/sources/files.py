@@ -11,6 +11,10 @@
 Spark reads many CSV files by position; part files are therefore read one
 header layout at a time (``enforceSchema`` off, so a reordered header is an
 error rather than silently swapped columns) and stacked by name.
+
+Large files are split among tasks. Where quoted fields hold line breaks, pass
+``multi_line=True``: a file is then read by one task, as its lines no longer tell
+where a record begins.
 """
 
 from __future__ import annotations
@@ -24,41 +28,47 @@ from testtrail import config
 from testtrail.functions import recode
 
 
-#: A quoted field may hold commas, line breaks and doubled quotes.
-QUOTED = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+def quoted(multi_line: bool = False) -> dict[str, str]:
+    """Reader options for headed files whose quoted fields may hold commas and doubled quotes."""
+    return {"header": "true", "multiLine": str(multi_line).lower(), "quote": '"', "escape": '"'}
 
 
-def read_typed_csv(spark: SparkSession, path: str, time_columns: tuple[str, ...] = ()) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, time_columns: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """All columns as trimmed text (``NA`` and empty are null); ``time_columns`` parsed as UTC times."""
-    raw = spark.read.options(**QUOTED).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**quoted(multi_line)).option("inferSchema", False).csv(path)
     cleaned = raw.select(*[recode.clean_text(c).alias(c) for c in raw.columns])
     return cleaned.withColumns({c: recode.parse_collection_time(c, cleaned=True) for c in time_columns})
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A headed CSV with inferred types; ``NA`` is null."""
-    return spark.read.options(**QUOTED).option("inferSchema", True).option("nullValue", "NA").csv(path)
+    return spark.read.options(**quoted(multi_line)).option("inferSchema", True).option("nullValue", "NA").csv(path)
 
 
 def read_csv_null_tokens(
     spark: SparkSession, path: str, tokens: tuple[str, ...] = config.MISSING_TOKENS,
-    types: dict[str, str] | None = None,
+    types: dict[str, str] | None = None, multi_line: bool = False,
 ) -> DataFrame:
     """A headed CSV where any of ``tokens`` means missing; ``types`` casts columns leniently."""
-    raw = spark.read.options(**QUOTED).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**quoted(multi_line)).option("inferSchema", False).csv(path)
     out = raw.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in raw.columns])
     if types:
         out = out.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
     return out
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    first = spark.read.text(path).limit(1).collect()
-    return tuple(first[0]["value"].split(",")) if first else ()
+def _header(spark: SparkSession, fs, path) -> tuple[str, ...]:
+    """The column names in a file's first line, read without a job."""
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return tuple((reader.readLine() or "").split(","))
+    finally:
+        reader.close()
 
 
 def read_part_files(
-    spark: SparkSession, folder: str, glob: str = "*_[0-9].csv", time_columns: tuple[str, ...] = (),
+    spark: SparkSession, folder: str, glob: str = "*_[0-9].csv", time_columns: tuple[str, ...] = (), multi_line: bool = False,
 ) -> DataFrame:
     """Stack the part files of ``folder`` by column name and add ``part``.
 
@@ -69,14 +79,13 @@ def read_part_files(
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, glob)))
-    files = sorted(str(s.getPath().toString()) for s in statuses)
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(_header(spark, f), []).append(f)
+    for path in sorted((s.getPath() for s in statuses), key=str):
+        groups.setdefault(_header(spark, fs, path), []).append(str(path))
     frames = []
     for paths in groups.values():
         raw = (
-            spark.read.options(**QUOTED).option("inferSchema", False)
+            spark.read.options(**quoted(multi_line)).option("inferSchema", False)
             .option("enforceSchema", False).csv(paths)
             .withColumn("file_name", F.col("_metadata.file_name"))
         )
