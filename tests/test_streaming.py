@@ -98,6 +98,30 @@ def test_daily_index_merge_equals_batch_index(spark):
     assert len(p2) == 1 and p2[0]["src_order"] == 9 and p2[0]["flag_seq"] == "1010"
 
 
+def test_merges_read_only_the_buckets_of_touched_people(spark):
+    root = tempfile.mkdtemp(prefix="testtrail-index-")
+    raw, table = _raw(spark, _records()), os.path.join(root, "index")
+    for d in range(4):
+        index.merge_through_day(spark, raw, table, (DAY + dt.timedelta(days=d)).date(), n_buckets=16)
+    everyone = ingest.read_tests(spark, f"{table}_tests")
+    assert everyone.count() == len(_records())
+    buckets = index.touched_buckets(everyone.filter("PERSON_ID = 2"), 16)
+    some = ingest.read_tests(spark, f"{table}_tests", buckets)
+    assert len(buckets) == 1 and some.filter("PERSON_ID = 2").count() == 5
+    assert "PartitionFilters: [isnotnull(_bucket" in some._jdf.queryExecution().executedPlan().toString()
+
+
+def test_index_follows_a_stream_that_stops_and_goes_on(spark):
+    root = tempfile.mkdtemp(prefix="testtrail-stream-")
+    records = _records()
+    out, table, progress = (os.path.join(root, x) for x in ("out", "index", "progress"))
+    for until in (1, 3):
+        landing = _landing(spark, [r for r in records if until - 2 < r[-1] <= until], root)
+        ingest.run_ingest(spark, landing, out, progress, max_files_per_trigger=1, on_batch=index.index_batch_hook(spark, out, table))
+        batch = index.index_rows(tables.type_lab_tests(_raw(spark, [r for r in records if r[-1] <= until])))
+        assert _bag(index.read_index(spark, table), index.INDEX_COLUMNS) == _bag(batch, index.INDEX_COLUMNS)
+
+
 def test_last_person_of_a_bucket_leaves_the_index(spark):
     """A late record of the same time replaces the only positive of a made-up person."""
     table = os.path.join(tempfile.mkdtemp(prefix="testtrail-index-"), "index")

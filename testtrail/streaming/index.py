@@ -4,7 +4,8 @@ The index table (one row per qualifying person: first positive with
 ``flag_seq``, ``patterns1``, ``patterns2``) is stored as Parquet partitioned by a
 hash bucket of ``PERSON_ID``. A merge step takes the people touched by newly
 arrived tests, recomputes their rows from all of their tests received so far,
-and rewrites only the buckets those people fall in: untouched people's rows are
+and rewrites only the buckets those people fall in. Typed tests are stored by the
+same buckets, so a merge reads those buckets alone. Untouched people's rows are
 copied unchanged, touched people get their new row or lose it when they no
 longer qualify. Because it recomputes from the stored tests, a late test that
 moves a first positive or changes a label is handled like any other, and
@@ -17,6 +18,7 @@ Two drivers use it: :func:`merge_through_day` for a daily scheduled run on
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,9 @@ from testtrail.operators import history as H
 from testtrail.plans import repositivity as R
 from testtrail.session import materialize, path_exists
 from testtrail.sources import tables
+from testtrail.streaming import ingest
+from testtrail.streaming.ingest import BUCKET, N_BUCKETS, person_bucket
 
-BUCKET = "_bucket"
 INDEX_COLUMNS = ["PERSON_ID", "src_order", "DATE_COLLECTED", "flag_seq", "patterns1", "patterns2"]
 INDEX_SCHEMA = T.StructType([
     T.StructField("PERSON_ID", T.LongType()),
@@ -42,8 +45,9 @@ INDEX_SCHEMA = T.StructType([
 ])
 
 
-def person_bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("PERSON_ID")), F.lit(n_buckets)).cast("int")
+def touched_buckets(people: DataFrame, n_buckets: int = N_BUCKETS) -> list[int]:
+    """The buckets of the given people: at most ``n_buckets`` numbers."""
+    return sorted(r[0] for r in people.select(person_bucket(n_buckets)).distinct().collect())
 
 
 def index_rows(typed: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def _read_index(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merge_people(
     spark: SparkSession, table_dir: str, all_typed: DataFrame, touched_ids: DataFrame,
-    n_buckets: int = 64,
+    n_buckets: int = N_BUCKETS,
 ) -> None:
     """Recompute the rows of ``touched_ids`` from ``all_typed`` and rewrite their buckets.
 
@@ -105,34 +109,42 @@ def last_merged_day(spark: SparkSession, table_dir: str):
     return row["d"] if row else None
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
 def merge_through_day(
-    spark: SparkSession, raw: DataFrame, table_dir: str, day, n_buckets: int = 64,
+    spark: SparkSession, raw: DataFrame, table_dir: str, day, n_buckets: int = N_BUCKETS,
 ) -> bool:
     """Merge the tests received on UTC ``day`` (and any earlier day not yet merged).
 
     Sees only tests received up to the end of ``day``. Returns ``False`` and
-    changes nothing when ``day`` is already merged.
+    changes nothing when ``day`` is already merged. Only the new tests are read
+    from ``raw``; earlier ones come from ``<table_dir>_tests``, where each run adds its own.
     """
     last = last_merged_day(spark, table_dir)
     if last is not None and day <= last:
         return False
-    received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    seen = raw.filter(received <= F.lit(day))
-    new = seen.filter(received > F.lit(last)) if last is not None else seen
-    typed = tables.type_lab_tests(seen)
-    merge_people(spark, table_dir, typed, new.select("PERSON_ID"), n_buckets)
+    # Bounds on the column itself, so that files without new tests are skipped.
+    new = raw.filter(F.col("received_at") < F.lit(_midnight(day + dt.timedelta(days=1))))
+    if last is not None:
+        new = new.filter(F.col("received_at") >= F.lit(_midnight(last + dt.timedelta(days=1))))
+    people = materialize(new.select("PERSON_ID").distinct())
+    tests = table_dir + "_tests"
+    ingest.write_tests(tables.type_lab_tests(new), tests, (day - dt.date(1970, 1, 1)).days, n_buckets)
+    if not people.isEmpty():
+        merge_people(spark, table_dir, ingest.read_tests(spark, tests, touched_buckets(people, n_buckets)), people, n_buckets)
     spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(_state_path(table_dir))
     return True
 
 
 # ---------------------------------------------------------------- streaming hook
 
-def index_batch_hook(spark: SparkSession, ingest_out_dir: str, table_dir: str, n_buckets: int = 64):
+def index_batch_hook(spark: SparkSession, ingest_out_dir: str, table_dir: str):
     """A ``foreachBatch`` companion: after a batch is ingested, merge the people it touched."""
-    from testtrail.streaming import ingest
 
     def hook(batch: DataFrame, batch_id: int) -> None:
-        all_typed = ingest.read_typed(spark, ingest_out_dir)
-        merge_people(spark, table_dir, all_typed, batch.select("PERSON_ID"), n_buckets)
+        people = batch.select("PERSON_ID").distinct()
+        merge_people(spark, table_dir, ingest.read_typed(spark, ingest_out_dir, touched_buckets(people)), people)
 
     return hook

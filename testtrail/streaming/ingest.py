@@ -5,11 +5,12 @@ re-delivered copies (equal ``src_order``). A Structured Streaming query types
 each record, drops copies across all batches with a state-store de-duplication
 on ``src_order``, and writes each micro-batch through ``foreachBatch``:
 
-* typed rows go to ``<out>/typed/_batch=<id>``;
+* typed rows go to ``<out>/typed/_bucket=<bucket of the person>/_batch=<id>``, so that
+  the tests of a few people can be read without those of all others;
 * rows failing the validity rule also go to ``<out>/rejected/_batch=<id>``
   with the first reason.
 
-Each batch replaces exactly its own partition (dynamic partition overwrite),
+Each batch replaces exactly its own partitions (dynamic partition overwrite),
 so a batch replayed after a failure or a restart rewrites the same rows and
 never duplicates them. Progress and de-duplication state live in the
 checkpoint folder; no lateness limit applies, so no late record is dropped.
@@ -22,13 +23,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from testtrail.operators import cleaning
 from testtrail.sources import tables
 
-BATCH = "_batch"
+BATCH, BUCKET = "_batch", "_bucket"
+N_BUCKETS = 64
+
+
+def person_bucket(n_buckets: int = N_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col("PERSON_ID")), F.lit(n_buckets)).cast("int")
+
+
+def write_tests(typed: DataFrame, path: str, batch: int, n_buckets: int = N_BUCKETS) -> None:
+    """Store typed tests by bucket of the person and batch; the same batch again replaces itself."""
+    by_bucket = typed.withColumns({BUCKET: person_bucket(n_buckets), BATCH: F.lit(batch).cast("long")}).repartition(BUCKET)
+    by_bucket.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(path)
+
+
+def read_tests(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """Stored typed tests, of the given buckets only or of all."""
+    tests = spark.read.parquet(path)
+    if buckets is not None:
+        tests = tests.filter(F.col(BUCKET).isin(buckets))
+    return tests.drop(BATCH, BUCKET)
 
 
 def typed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,13 +74,18 @@ def batch_writer(out_dir: str, on_batch=None):
     rejected_path = os.path.join(out_dir, "rejected")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch.drop("DATE_COLLECTED_raw"), typed_path, batch_id)
-        rejected = cleaning.rejected_tests(batch).select(
-            "src_order", "PERSON_ID", "reason", "RESULT", "ASSAY", "DATE_COLLECTED_raw",
-        )
-        _write_partition(rejected, rejected_path, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        # Several writes use the batch; kept, it passes through the de-duplication once.
+        batch = batch.persist()
+        try:
+            write_tests(batch.drop("DATE_COLLECTED_raw"), typed_path, batch_id)
+            rejected = cleaning.rejected_tests(batch).select(
+                "src_order", "PERSON_ID", "reason", "RESULT", "ASSAY", "DATE_COLLECTED_raw",
+            )
+            _write_partition(rejected, rejected_path, batch_id)
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -80,8 +105,8 @@ def run_ingest(
     query.awaitTermination()
 
 
-def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "typed")).drop(BATCH)
+def read_typed(spark: SparkSession, out_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    return read_tests(spark, os.path.join(out_dir, "typed"), buckets)
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
