@@ -88,13 +88,17 @@ def _windows(docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     return docs.join(parts, same).select("id", F.col("_text_hash").alias("text_hash"), F.explode(each).alias("w")).select("id", "text_hash", "w.*")
 
 
-def _later(found: DataFrame, min_words: int) -> DataFrame:
+def _earliest(found: DataFrame, *more: Column) -> DataFrame:
+    """For each content its first row ``e`` and the number of rows ``n``; written, so that joins can split frequent contents."""
+    return materialize(found.groupBy("content").agg(F.min(F.struct("id", "text_hash", "first", "last")).alias("e"), F.count("*").alias("n"), *more))
+
+
+def _later(found: DataFrame, earliest: DataFrame, min_words: int) -> DataFrame:
     """What repeats an earlier row of equal content, without words of that row's first window."""
-    earliest = found.groupBy("content").agg(F.min(F.struct("id", "text_hash", "first")).alias("e"), F.count("*").alias("n")).where("n > 1")
     same_text = F.col("id").eqNullSafe(F.col("e.id")) & (F.col("text_hash") == F.col("e.text_hash"))
     start = F.when(same_text, F.greatest("first", F.col("e.first") + min_words)).otherwise(F.col("first"))
     return (
-        found.join(earliest, "content").where(~same_text | (F.col("first") > F.col("e.first")))
+        found.join(earliest.where("n > 1").hint("shuffle_hash"), "content").where(~same_text | (F.col("first") > F.col("e.first")))
         .select("id", "text_hash", start.alias("first"), "last").where("first <= last")
     )
 
@@ -103,15 +107,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """For each (id, text_hash) with repeats: ``runs``, its disjoint runs of words that occurred before, in order."""
     found = materialize(stretches(docs, min_words))
     place = F.xxhash64("id", "text_hash", "first")
-    shared = found.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("fingerprint")
-    near = materialize(found.join(shared, "fingerprint", "left_semi").select("id", "text_hash", "first", "last", "fingerprint", "content"))
-    differing = near.groupBy("fingerprint").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("fingerprint")
-    # a window's first occurrence lies in the first occurrence of its stretch
-    once = (
-        near.join(differing, "fingerprint", "left_semi")
-        .groupBy("content").agg(F.min(F.struct("id", "text_hash", "first", "last")).alias("e")).select("e.*")
+    # written before the join, so that a fingerprint with a large share of all rows can be split among tasks
+    shared = materialize(
+        found.groupBy("fingerprint")
+        .agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("content") != F.max("content")).alias("differs"))
+        .where("a <> b").select("fingerprint", "differs")
     )
-    later = _later(near, min_words).union(_later(materialize(_windows(docs, once, min_words)), min_words))
+    near = materialize(found.join(shared.hint("shuffle_hash"), "fingerprint").drop("fingerprint"))
+    whole = _earliest(near, F.bool_or("differs").alias("differs"))
+    # a window's first occurrence lies in the first occurrence of its stretch
+    windows = materialize(_windows(docs, whole.where("differs").select("e.*"), min_words))
+    later = _later(near, whole, min_words).union(_later(windows, _earliest(windows), min_words))
     document = Window.partitionBy("id", "text_hash").orderBy("first", "last")
     reached = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
     return (
