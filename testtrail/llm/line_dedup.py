@@ -49,20 +49,22 @@ def _over_runs(values: Column, n: int, combine: Callable[..., Column]) -> Column
 def _stretches(words: Column, min_words: int) -> Column:
     """Runs of windows with one fingerprint: first and last word, fingerprint, hash of all words."""
     gram = min(GRAM, min_words)
-    longest = 2 * min_words - gram
+    reach = min_words - gram + 1
     n_windows = F.size(words) - (min_words - 1)
+    place = lambda least: least.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
 
     def cut(grams: Column) -> Column:
         # the place in the low half tells equal hashes apart, so a stretch never holds a window twice
         placed = F.transform(grams, lambda g, i: F.shiftleft(g, 32) + i)
-        return let(F.slice(_over_runs(placed, min_words - gram + 1, F.least), 1, n_windows), lambda least: let(
-            F.array_compact(F.transform(least, lambda x, i: F.when(~x.eqNullSafe(F.get(least, i - 1)), i))),
-            lambda starts: F.transform(starts, lambda first, k: let(
-                F.coalesce(F.get(starts, k + 1), n_windows) + (min_words - 2),
+        # the smallest changes when a smaller one comes in on the right or the old one falls out on the left
+        first = lambda x, before: F.when(before.isNull(), 0).when(x < before, place(x) - (reach - 1)).otherwise(place(before) + 1)
+        return let(F.array_distinct(_over_runs(placed, reach, F.least)), lambda least: let(
+            F.filter(F.transform(least, lambda x, k: F.struct(first(x, F.get(least, k - 1)).alias("first"), place(x).alias("at"))), lambda x: x["first"] < n_windows),
+            lambda starts: F.transform(starts, lambda x, k: let(
+                F.coalesce(F.get(starts, k + 1)["first"], n_windows) + (min_words - 2),
                 lambda last: F.struct(
-                    first.alias("first"), last.alias("last"),
-                    F.get(grams, F.get(least, first).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("fingerprint"),
-                    F.xxhash64(last - first, *(F.get(grams, F.least(first + at, last - (gram - 1))) for at in range(0, longest, gram))).alias("content"),
+                    x["first"].alias("first"), last.alias("last"), F.get(grams, x["at"]).alias("fingerprint"),
+                    F.xxhash64(F.slice(words, x["first"] + 1, last - x["first"] + 1)).alias("content"),
                 ),
             )),
         ))
@@ -73,7 +75,9 @@ def _stretches(words: Column, min_words: int) -> Column:
 def stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every stretch of (id, text_hash): first and last word, fingerprint, hash of all words."""
     found = let(_word_hashes(F.col("text")), lambda w: F.when(F.size(w) >= min_words, _stretches(w, min_words)))
-    return docs.select("id", F.xxhash64("text").alias("text_hash"), F.explode(found).alias("s")).select("id", "text_hash", "s.*")
+    # the text is hashed before there is a row for each stretch
+    each = docs.select("id", F.xxhash64("text").alias("text_hash"), found.alias("found"))
+    return each.select("id", "text_hash", F.explode_outer("found").alias("s")).where("s is not null").select("id", "text_hash", "s.*")
 
 
 def _windows(docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
