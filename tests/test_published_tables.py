@@ -5,7 +5,7 @@ import os
 import pytest
 
 from testtrail import config
-from testtrail.plans import matching, report
+from testtrail.plans import matching, report, repositivity, surveillance
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,32 @@ def test_matched_cohort_with_stand_in_entry_dates(spark, folder):
         assert (treated.RESULT_num, control.RESULT_num) == (p.result_t, p.result_c)
         assert p.difference == pytest.approx(abs(p.score_t - p.score_c))
         assert p.result_t == p.result_c or p.score_t == pytest.approx(p.score_c)
+
+
+def test_cohort_flow_ends_with_the_published_tables(spark, folder):
+    """Each step leaves what the job of that name publishes, and no count rises."""
+    steps = {r.name: r for r in surveillance.cohort_flow(spark, folder).collect()}
+    assert list(steps) == list(surveillance.FLOW_STEPS)
+    published = {
+        "records": repositivity.typed_lab_tests, "part_files": repositivity.part_file_tests, "three_tests": repositivity.repositive_long_table,
+    }
+    assert {name: steps[name].n_tests for name in published} == {name: job(spark, folder).count() for name, job in published.items()}
+    people = {"three_tests": repositivity.repositive_index_table, "adults": repositivity.cohort_table, "concordant": report.concordant_cohort}
+    assert {name: steps[name].n_people for name in people} == {name: job(spark, folder).count() for name, job in people.items()}
+    in_order = list(steps.values())
+    assert in_order[0].tests_lost is None and in_order[0].people_lost is None
+    for before, after in zip(in_order, in_order[1:]):
+        assert after.tests_lost == before.n_tests - after.n_tests >= 0 and after.people_lost == before.n_people - after.n_people >= 0
+
+
+def test_subgroup_prevalence_counts_each_level(spark, folder):
+    cov = report._covariates(spark, folder)
+    found = report.subgroup_prevalence_from(cov).collect()
+    frames = {name: df.collect() for name, df in report.comparison_frames(cov).items()}
+    for r in found:
+        labels = [p[report.GROUP_OF[r.definition]] for p in frames[r.definition] if str(p[r.variable]) == r.level]
+        assert (r.n, r.n_abnormal) == (len(labels), labels.count("Abnormal"))
+        assert 0 <= r.lower <= r.prevalence == r.n_abnormal / r.n <= r.upper <= 1
+    widths = {(r.definition, r.variable, r.level, r.confidence): r.upper - r.lower for r in found}
+    assert all(widths[(*key, 0.95)] < widths[(*key, 0.99)] for *key, _ in widths)
+    assert {r.variable: r.label for r in found}.items() <= config.SUBGROUP_LABELS.items()

@@ -67,6 +67,8 @@ CASES = [
     ("vaccination_outcome_curves", O.vaccination_outcome_curves, O.VACCINATION_OUTCOME_CURVES_SQL),
     ("weekly_surveillance", W.weekly_surveillance, W.WEEKLY_SURVEILLANCE_SQL),
     ("coding_sensitivity", W.coding_sensitivity, W.CODING_SENSITIVITY_SQL),
+    ("reinfection_episodes", W.reinfection_episodes, W.REINFECTION_EPISODES_SQL),
+    ("lab_turnaround", W.lab_turnaround, W.LAB_TURNAROUND_SQL),
 ]
 
 

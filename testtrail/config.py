@@ -45,6 +45,11 @@ VARIABLE_LABELS = {
     "age": "Age", "gender": "Gender", "DM": "Diabetes", "HTN": "Hypertention", "CAD": "CAD", "CKD": "CKD", "ESRD": "ESRD",
     "Ischemic": "Ischemic", "number_comorbid_num": "Number of commorbidities", "number_comorbid_cat3": "Commorbidity categories",
 }
+# Groups for which the share of abnormal histories is reported, with their names.
+SUBGROUP_LABELS = {
+    "age_cat": "Age", "gender": "Gender", "bmi_cat3": "BMI", "DM": "Diabetes", "HTN": "Hypertention", "number_comorbid_cat3": "Commorbidity categories",
+    "CAD": "CAD", "CKD": "CKD", "ESRD": "ESRD", "Ischemic": "Ischemic",
+}
 # Level order of the comorbidity-count band.
 COMORBID_BAND_LEVELS = ("0", "1", ">= 2")
 
@@ -55,6 +60,8 @@ PART_FILE_PATTERN = r"_[0-9]\.csv$"
 MIN_ANCHORED_TESTS = 3
 # Consecutive negatives needed before a positive under the conservative label.
 CONSERVATIVE_RUN = 2
+# Days without a positive after which the next one counts as a new infection.
+EPISODE_DAYS = 90
 # First study year for the matching panel and the earliest accepted entry date.
 PANEL_FIRST_YEAR = 2020
 ENTRY_AFTER = "2020-01-01"

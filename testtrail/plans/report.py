@@ -215,6 +215,34 @@ def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence_from(index, cohort)
 
 
+def subgroup_prevalence_from(
+    cov: DataFrame, confidences: tuple[float, ...] = (0.95, 0.99), display: dict[str, str] = config.SUBGROUP_LABELS,
+) -> DataFrame:
+    """Share labelled Abnormal per definition, variable and level, with a Wilson interval for each confidence."""
+    groups = F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(d).alias("label"), F.col(v).cast("string").alias("level")) for v, d in display.items()])
+    people = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("definition"), F.col(GROUP_OF[name]).alias("_group"), F.inline(groups)) for name, df in comparison_frames(cov).items()
+    ])
+    counts = people.filter("level is not null").groupBy("definition", "variable", "label", "level").agg(
+        F.count("_group").alias("n"), F.count_if(F.col("_group") == "Abnormal").alias("n_abnormal"),
+    ).withColumn("prevalence", F.col("n_abnormal") / F.col("n"))
+    intervals = []
+    for confidence in confidences:
+        lower, upper = S.wilson_interval(F.col("n_abnormal"), F.col("n"), S.NormalDist().inv_cdf((1 + confidence) / 2))
+        # rounding must not put a share of 0 or 1 outside its interval
+        intervals.append(F.struct(
+            F.lit(confidence).alias("confidence"), F.least(lower, "prevalence").alias("lower"), F.greatest(upper, "prevalence").alias("upper"),
+        ))
+    return counts.select("*", F.inline(F.array(*intervals))).select(
+        "definition", "variable", "label", "level", "confidence", "n", "n_abnormal", "prevalence", "lower", "upper",
+    )
+
+
+def subgroup_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share labelled Abnormal in each demographic and comorbidity group, at 95% and 99% confidence."""
+    return subgroup_prevalence_from(_covariates(spark, data_dir))
+
+
 def comparison_table_from(cov: DataFrame, display: dict[str, str] = config.VARIABLE_LABELS) -> DataFrame:
     """Labelled comparison table per comparison.
 
