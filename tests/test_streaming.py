@@ -138,3 +138,13 @@ def test_last_person_of_a_bucket_leaves_the_index(spark):
     index.merge_through_day(spark, raw, table, (DAY + dt.timedelta(days=1)).date(), n_buckets=4)
     assert index.index_rows(tables.type_lab_tests(raw)).count() == 0
     assert index.read_index(spark, table).count() == 0
+
+
+def test_keys_of_seen_records_are_kept_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="testtrail-stream-")
+    before = dict(spark.conf.getAll)
+    progress = os.path.join(root, "progress")
+    ingest.run_ingest(spark, _landing(spark, _records(), root), os.path.join(root, "out"), progress)
+    assert dict(spark.conf.getAll) == before
+    kept = [f for _, _, files in os.walk(os.path.join(progress, "state")) for f in files]
+    assert any(f.endswith((".changelog", ".zip")) for f in kept) and not any(f.endswith(".delta") for f in kept)
