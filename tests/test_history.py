@@ -139,3 +139,16 @@ def test_stray_dates_and_missing_times_leave_slices_balanced(spark):
     assert sum(by_time.values()) == 250_000
     assert max(dated) == 60 and len(dated) > 800
     assert max(by_time.values()) <= E.LINES_PER_SLICE
+
+
+def test_signatures_of_any_length(spark):
+    lengths = [0, 1, 2, 3, 1023, 1024, 1025, 1026, 5001]
+    rows = spark.createDataFrame([(n,) for n in lengths], "n long").select("n", H.signature_from_runs(F.col("n"))).collect()
+    assert dict(map(tuple, rows)) == {n: ("10" * n)[:n] or None for n in lengths}
+
+
+def test_signatures_are_made_after_slices_are_joined(spark):
+    hist = H.histories(valid_rows(spark, {1: [1, 0, 1], 2: [0, 1]}))
+    lines = hist._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    made = [i for i, line in enumerate(lines) if "AS flag_seq" in line]
+    assert made and max(made) < min(i for i, line in enumerate(lines) if "Join" in line)
