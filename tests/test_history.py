@@ -152,3 +152,9 @@ def test_signatures_are_made_after_slices_are_joined(spark):
     lines = hist._jdf.queryExecution().optimizedPlan().toString().splitlines()
     made = [i for i, line in enumerate(lines) if "AS flag_seq" in line]
     assert made and max(made) < min(i for i, line in enumerate(lines) if "Join" in line)
+
+
+def test_slices_are_summed_in_sorted_order(spark):
+    first = H.first_positives(valid_rows(spark, {1: [1, 0, 1], 2: [0, 1]})).select("src_order", "flag_seq", "diff_max")
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
