@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from testtrail.operators import matching as M
+from testtrail.plans import matching as plans
+from tests.helpers import raw_lab_rows
 
 
 def _ckpt(df):
@@ -183,3 +185,12 @@ def test_no_sort_covers_a_whole_period(spark):
     plan = M.near_control_scores(frame.filter("treat = 1"), frame.filter("treat = 0"), 0.3)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window " in f" {line}"]
     assert windows and all("_cell" in line.rsplit("], [", 2)[-2] for line in windows)
+
+
+def test_stand_in_entry_dates_are_computed_once(spark, scratch, monkeypatch):
+    pcr = "CoViD19 RT-PCR"
+    raw_lab_rows(spark, [(i, "a_1.csv", i % 4, i, f"3/{i}/2020 8:00:00", "NEG", pcr) for i in range(1, 13)]).write.parquet(f"{scratch}/lab_tests.parquet")
+    monkeypatch.setattr(plans, "matched_cohort", lambda spark, data_dir, entry: entry)
+    entry = plans.matched_cohort_mock_entry(spark, scratch)
+    assert entry.count() == 2
+    assert not any("lab_tests" in f for f in entry.inputFiles())

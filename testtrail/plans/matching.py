@@ -187,7 +187,8 @@ def matched_cohort(spark: SparkSession, data_dir: str, entry: DataFrame | None =
 
 def matched_cohort_mock_entry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The matching job with stand-in entry dates instead of the dose registry."""
-    return matched_cohort(spark, data_dir, _mock_arm(spark, data_dir, seed))
+    # The panel reads the dates for the study origin, the periods and both arms; they take three passes over the tests.
+    return matched_cohort(spark, data_dir, _checkpoint(_mock_arm(spark, data_dir, seed)))
 
 
 
