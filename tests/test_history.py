@@ -158,3 +158,9 @@ def test_slices_are_summed_in_sorted_order(spark):
     first = H.first_positives(valid_rows(spark, {1: [1, 0, 1], 2: [0, 1]})).select("src_order", "flag_seq", "diff_max")
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
+def test_only_slices_with_positives_or_changes_carry_their_details(spark):
+    rows = H._counted_in_slices(H.first_per_time(valid_rows(spark, {1: [0, 1, 0]})))
+    slices = H._slice_summary(rows, 2, ["src_order"]).select("_r1", "_first", "_inner").collect()
+    assert sorted((r["_r1"], r["_first"] is None, r["_inner"] is None) for r in slices) == [(0, True, True), (0, True, True), (1, False, True)]
