@@ -148,3 +148,27 @@ def test_keys_of_seen_records_are_kept_on_disk(spark):
     assert dict(spark.conf.getAll) == before
     kept = [f for _, _, files in os.walk(os.path.join(progress, "state")) for f in files]
     assert any(f.endswith((".changelog", ".zip")) for f in kept) and not any(f.endswith(".delta") for f in kept)
+
+
+def test_a_batch_is_computed_once_and_not_kept_in_memory(spark):
+    """A hook gets the batch as it was stored; a batch without rows, and one that comes again, are fine too."""
+    out = tempfile.mkdtemp()
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            passes.add(b.num_rows)
+            yield b
+
+    typed = tables.type_lab_tests(_raw(spark, [r for r in _records() if r[-1] == 0]), keep_raw_time=True)
+    batch = typed.mapInArrow(counted, typed.schema)
+    seen = []
+    write = ingest.batch_writer(out, lambda b, n: seen.append((n, b.storageLevel.useMemory, sorted(r["src_order"] for r in b.collect()))))
+    write(batch.filter("src_order < 0"), 0)
+    passes.value = 0
+    write(batch, 1)
+    assert passes.value == 5
+    write(batch, 1)
+    assert seen == [(0, False, []), (1, False, [1, 2, 5, 10, 13]), (1, False, [1, 2, 5, 10, 13])]
+    assert [tuple(r) for r in ingest.read_rejected(spark, out).select("src_order", "reason", "DATE_COLLECTED_raw").collect()] == [(13, "time", "13/45/2020 1:00")]
+    assert "DATE_COLLECTED_raw" not in ingest.read_typed(spark, out).columns

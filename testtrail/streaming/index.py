@@ -52,7 +52,7 @@ def touched_buckets(people: DataFrame, n_buckets: int = N_BUCKETS) -> list[int]:
 
 def index_rows(typed: DataFrame) -> DataFrame:
     """Index rows from typed tests: part files, valid, de-duplicated, anchored, 3+ tests."""
-    valid = cleaning.valid_tests(tables.part_files_only(typed))
+    valid = cleaning.valid_tests(tables.part_files_only(typed)).select("PERSON_ID", "src_order", "DATE_COLLECTED", "RESULT_num")
     return R.long_table_from(H.first_positives(valid)).select(*INDEX_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def index_batch_hook(spark: SparkSession, ingest_out_dir: str, table_dir: str):
     """A ``foreachBatch`` companion: after a batch is ingested, merge the people it touched."""
 
     def hook(batch: DataFrame, batch_id: int) -> None:
-        people = batch.select("PERSON_ID").distinct()
+        people = materialize(batch.select("PERSON_ID").distinct())
         merge_people(spark, table_dir, ingest.read_typed(spark, ingest_out_dir, touched_buckets(people)), people)
 
     return hook
