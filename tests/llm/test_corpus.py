@@ -189,6 +189,17 @@ def test_ids_of_odd_texts_are_those_of_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == library_ids(texts)
 
 
+def test_words_are_learned_once_whatever_their_case_and_punctuation():
+    """Made-up texts of all Latin-1 characters, with contractions and runs of marks."""
+    rng, signs = np.random.default_rng(6), [*map(chr, range(1, 256)), *"aBcÉß.,;'" * 20, "'s", "'LL", " ", "\n", "<|endoftext|>"]
+    texts = ["it's, It'store; ('s) a.,b é,È!", *("".join(rng.choice(signs, rng.integers(1, 30))) for _ in range(5000))]
+    encoder = word_tokens.PieceEncoder(word_tokens.default_tokenizer())
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts)] == library_ids(texts)
+    encoder = word_tokens.PieceEncoder(word_tokens.default_tokenizer())
+    encoder.encode("Élan, élan. ÉLAN! Word; word, WORD.")
+    assert set(encoder.known) == {"", "élan", "word", *",.!;"}
+
+
 def test_packing_cuts_each_document_into_powers_of_two(docs, none, rows):
     pieces = packing.pack(docs, word_tokens.default_tokenizer()).collect()
     assert all(p.length & (p.length - 1) == 0 and len(p.ids) == 4 * p.length for p in pieces)
