@@ -125,6 +125,13 @@ def test_repeated_passages_are_cut_to_their_last_word(spark):
     assert left == [(texts[0], 0), ("", 4), (prose(77, 30) + "\n" + prose(78, 30), 5)]
 
 
+def test_any_white_space_separates_the_words_of_a_passage(spark):
+    words = prose(79, 60).split()
+    texts = [" ".join(words), " \t" + "".join(w + " \t\x0b\f\r"[i % 5] * (1 + i % 2) for i, w in enumerate(words)), "\u00a0".join(words)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.without_repeats(frame).orderBy("doc_id").collect()] == [texts[0], "", texts[2]]
+
+
 def test_passages_inside_lines_are_cut_word_by_word(spark):
     """Made-up texts that share runs of words, against a search over all windows."""
     rng, shared = np.random.default_rng(80), [prose(81 + i, n).split() for i, n in enumerate((49, 50, 51, 90, 200))]

@@ -31,8 +31,15 @@ GRAM = 16
 _SPACE = " \t\n\x0b\f\r"
 
 
+def _words(text: Column) -> Column:
+    # splitting at one character needs no regular expression
+    for c in _SPACE[1:]:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.btrim(text, F.lit(_SPACE)), f"[{_SPACE}]+"), lambda w: F.xxhash64(w))
+    return F.transform(_words(text), lambda w: F.xxhash64(w))
 
 
 def _over_runs(values: Column, n: int, combine: Callable[..., Column]) -> Column:
@@ -58,13 +65,16 @@ def _stretches(words: Column, min_words: int) -> Column:
         placed = F.transform(grams, lambda g, i: F.shiftleft(g, 32) + i)
         # the smallest changes when a smaller one comes in on the right or the old one falls out on the left
         first = lambda x, before: F.when(before.isNull(), 0).when(x < before, place(x) - (reach - 1)).otherwise(place(before) + 1)
+        # a stretch has at most min_words + reach - 1 words; runs of GRAM words that cover it stand for all of them
+        content = lambda first, last: F.xxhash64(
+            last - first, *(F.get(grams, F.least(first + i, last - (gram - 1))) for i in range(0, min_words + reach - 1, gram)),
+        )
         return let(F.array_distinct(_over_runs(placed, reach, F.least)), lambda least: let(
             F.filter(F.transform(least, lambda x, k: F.struct(first(x, F.get(least, k - 1)).alias("first"), place(x).alias("at"))), lambda x: x["first"] < n_windows),
             lambda starts: F.transform(starts, lambda x, k: let(
                 F.coalesce(F.get(starts, k + 1)["first"], n_windows) + (min_words - 2),
                 lambda last: F.struct(
-                    x["first"].alias("first"), last.alias("last"), F.get(grams, x["at"]).alias("fingerprint"),
-                    F.xxhash64(F.slice(words, x["first"] + 1, last - x["first"] + 1)).alias("content"),
+                    x["first"].alias("first"), last.alias("last"), F.get(grams, x["at"]).alias("fingerprint"), content(x["first"], last).alias("content"),
                 ),
             )),
         ))
